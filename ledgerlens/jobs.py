@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashflow
+from ledgerlens.operators import cashflow, evaluation, scores
 from ledgerlens.sources import ledger, tables
 
 
@@ -109,3 +109,82 @@ def clv_heuristic(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline portfolio figures over the customer features."""
     return cashflow.portfolio_kpis(customer_features(spark, root))
+
+
+# ----------------------------------------------------------------- scores
+
+
+def latest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's latest score per model version."""
+    from ledgerlens.plans.scores import upsert_latest_scores
+
+    return upsert_latest_scores(spark, tables.risk_scores(spark, root))
+
+
+def score_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    """Approve, Review or Reject for every score."""
+    return scores.score_recommendation(tables.risk_scores(spark, root))
+
+
+def credit_score_decision(spark: SparkSession, root: str) -> DataFrame:
+    """0 to 1000 credit score and score-band decision for every score."""
+    return scores.credit_score_decision(tables.risk_scores(spark, root))
+
+
+def risk_gauge(spark: SparkSession, root: str) -> DataFrame:
+    """Profile gauge value and risk band for every score."""
+    return scores.risk_gauge(scores.credit_score_decision(tables.risk_scores(spark, root)))
+
+
+def top_by_credit_score(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n customers with the highest credit score on their latest score."""
+    return scores.top_by_credit_score(tables.risk_scores(spark, root), n)
+
+
+# ------------------------------------------------------------- evaluation
+
+
+def evaluation_set(spark: SparkSession, root: str, model_version: str = evaluation.DEFAULT_MODEL_VERSION) -> DataFrame:
+    return evaluation.evaluation_set(tables.risk_scores(spark, root), tables.borrowers(spark, root), model_version)
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of the latest scores of a model version."""
+    return evaluation.roc_auc(evaluation_set(spark, root))
+
+
+def roc_auc_binned(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC from binned scores, for very large evaluation sets."""
+    return evaluation.roc_auc_binned(evaluation_set(spark, root))
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Empirical ROC curve at every distinct threshold."""
+    return evaluation.roc_curve(evaluation_set(spark, root))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Actual versus predicted counts with empty cells kept."""
+    return evaluation.confusion_matrix(evaluation_set(spark, root))
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support."""
+    return evaluation.classification_report(evaluation_set(spark, root))
+
+
+def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and default-class precision, recall and F1."""
+    return evaluation.binary_metrics(evaluation_set(spark, root))
+
+
+def fairness_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Approval and default rates per protected attribute value; written as a table."""
+    from ledgerlens.plans.audit import write_fairness_audit
+
+    return write_fairness_audit(spark, evaluation.fairness_audit(evaluation_set(spark, root)))
+
+
+def fairness_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Approval-rate gap per protected attribute, with an alert above ten points."""
+    return evaluation.fairness_alert(evaluation.fairness_audit(evaluation_set(spark, root)))
