@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashflow, evaluation, scores
+from ledgerlens.operators import cashflow, evaluation, profiles, scores, segments
 from ledgerlens.sources import ledger, tables
 
 
@@ -188,3 +188,84 @@ def fairness_audit(spark: SparkSession, root: str) -> DataFrame:
 def fairness_alert(spark: SparkSession, root: str) -> DataFrame:
     """Approval-rate gap per protected attribute, with an alert above ten points."""
     return evaluation.fairness_alert(evaluation.fairness_audit(evaluation_set(spark, root)))
+
+
+# --------------------------------------------------------------- segments
+
+
+def segmented_features(spark: SparkSession, root: str, model_id: str = segments.DEFAULT_SEGMENT_MODEL) -> DataFrame:
+    """Customer features with cluster, distance and segment of a saved model."""
+    model = segments.load_segment_model(tables.segment_models(spark, root), model_id)
+    return segments.segment_assign(customer_features(spark, root), model)
+
+
+def feature_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Z-scores of the eight customer features."""
+    return segments.standardize(customer_features(spark, root))
+
+
+def segment_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest saved centre and segment name for every customer with income."""
+    return segmented_features(spark, root).select("customer_id", "cluster", "distance", "segment")
+
+
+def segment_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Segment name of every cluster with members."""
+    model = segments.load_segment_model(tables.segment_models(spark, root))
+    clustered = segments.assign_clusters(customer_features(spark, root), model)
+    return segments.label_clusters(segments.cluster_means(clustered))
+
+
+def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per cluster: size and mean savings ratio and volatilities."""
+    return segments.cluster_profile(segmented_features(spark, root))
+
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: customers, mean income, mean savings ratio, default rate."""
+    return segments.segment_summary(segmented_features(spark, root))
+
+
+def formatted_segment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Segment summary formatted for display."""
+    return segments.formatted_segment_report(segments.segment_summary(segmented_features(spark, root)))
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per segment and per employment type."""
+    return segments.category_counts(segmented_features(spark, root))
+
+
+def segment_labels_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy naming of clusters by mean expense ratio."""
+    spending = cashflow.spending_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    return segments.segment_labels_by_spend(spending, segmented_features(spark, root))
+
+
+def proxy_default_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every spending customer's label, with proxies where the outcome is unknown."""
+    spending = cashflow.spending_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    return segments.proxy_default_label(spending, segmented_features(spark, root))
+
+
+def feature_histogram(spark: SparkSession, root: str, column: str = "avg_monthly_income", bins: int = 50) -> DataFrame:
+    """Equal-width histogram of a customer feature or lifetime-value column."""
+    if column in ("clv", "retention_probability", "predicted_purchases", "expected_avg_spend"):
+        source = clv_scores(spark, root)
+    else:
+        source = customer_features(spark, root)
+    return segments.feature_histogram(source, column, bins)
+
+
+def customer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One scored row per customer with income; written as a table."""
+    from ledgerlens.plans.scorecard import write_scorecard
+
+    card = profiles.customer_scorecard(segmented_features(spark, root), tables.risk_scores(spark, root))
+    return write_scorecard(spark, card)
+
+
+def customer_profile_lookup(spark: SparkSession, root: str, customer_id: str = "C0000000000") -> DataFrame:
+    """The scorecard row of one customer."""
+    card = profiles.customer_scorecard(segmented_features(spark, root), tables.risk_scores(spark, root))
+    return profiles.customer_lookup(card, customer_id)
