@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashflow, evaluation, profiles, scores, segments
+from ledgerlens.operators import cashflow, evaluation, lifetime, profiles, scores, segments
 from ledgerlens.sources import ledger, tables
+from ledgerlens.workspace import shared_dir
 
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -19,6 +20,12 @@ def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.current_ledger(tables.ledger_rows(spark, root))
 
 
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder for plans that read it several times."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """The customer features table (not persisted)."""
     return cashflow.customer_features(current_ledger(spark, root), tables.borrowers(spark, root))
@@ -269,3 +276,58 @@ def customer_profile_lookup(spark: SparkSession, root: str, customer_id: str = "
     """The scorecard row of one customer."""
     card = profiles.customer_scorecard(segmented_features(spark, root), tables.risk_scores(spark, root))
     return profiles.customer_lookup(card, customer_id)
+
+
+# ---------------------------------------------------------- lifetime value
+
+
+def clv_model(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> dict:
+    return lifetime.load_clv_model(tables.clv_models(spark, root), model_id)
+
+
+def clv_scores(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
+    """Predicted purchases, retention, expected spend and six-month CLV per customer."""
+    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    return lifetime.clv_scores(summary, clv_model(spark, root, model_id))
+
+
+def clv_undiscounted(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
+    """Legacy 180-day value on the span summary."""
+    span = cashflow.span_summary(current_ledger(spark, root))
+    return lifetime.clv_undiscounted(span, clv_model(spark, root, model_id))
+
+
+def purchase_model_likelihood(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
+    """Per-customer log-likelihood of the saved purchase and spend models."""
+    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    return lifetime.purchase_model_likelihood(summary, clv_model(spark, root, model_id))
+
+
+def clv_leaderboard(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """Top customers by lifetime value."""
+    return lifetime.clv_leaderboard(clv_scores(spark, root), n)
+
+
+def at_risk_customers(spark: SparkSession, root: str, threshold: float = 0.35) -> DataFrame:
+    """Lowest-retention customers below a threshold, with the true total."""
+    return lifetime.at_risk_customers(checkpointed(spark, clv_scores(spark, root)), threshold)
+
+
+def clv_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline lifetime-value figures with an exact median."""
+    return lifetime.clv_kpis(checkpointed(spark, clv_scores(spark, root)))
+
+
+def clv_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles of CLV and retention."""
+    return lifetime.clv_quantiles_approx(clv_scores(spark, root))
+
+
+def features_with_clv(spark: SparkSession, root: str) -> DataFrame:
+    """Customer features with retention and CLV attached."""
+    return lifetime.features_with_clv(customer_features(spark, root), clv_scores(spark, root))
+
+
+def clv_with_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime-value scores with each customer's segment."""
+    return lifetime.clv_with_segment(clv_scores(spark, root), segmented_features(spark, root))

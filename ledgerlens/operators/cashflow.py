@@ -4,8 +4,8 @@ All of them are keyed aggregations on ``customer_id``.  Spark aggregates
 partially before the shuffle, so a customer who owns a large share of the
 rows is collapsed on the map side and never lands whole in one task.  The
 ledger-wide reference dates (latest transaction, latest expense) are scalar
-subqueries: one small aggregate the optimizer runs once and inlines, with no
-join against the customer table.
+subqueries over the per-customer aggregate, so they reuse its shuffle and
+need no join against the customer table.
 """
 
 from __future__ import annotations
@@ -46,10 +46,14 @@ def savings_ratio(income: Column, expense: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (income - expense) / denominator))
 
 
-def latest_date(ledger: DataFrame, kind: str | None = None) -> Column:
-    """Latest transaction date of the whole ledger (optionally of one type)."""
-    rows = ledger if kind is None else ledger.where(_is(kind))
-    return rows.agg(F.max("transaction_date")).scalar()
+def latest_of(aggregated: DataFrame, column: str) -> Column:
+    """Ledger-wide maximum of a per-group latest date, as a scalar subquery.
+
+    Taking it from the already aggregated table (rather than the ledger)
+    gives the subquery the same plan as the main query up to that point, so
+    Spark reuses the shuffle instead of versioning the feed a second time.
+    """
+    return aggregated.agg(F.max(column)).scalar()
 
 
 def ledger_enrich(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -99,21 +103,18 @@ def cash_flow_stability(monthly: DataFrame) -> DataFrame:
 
 def expense_rfm(ledger: DataFrame) -> DataFrame:
     """Days since last expense (to the ledger's latest date), expense count and sum."""
-    as_of = latest_date(ledger)
-    return (
-        ledger.where(_is(EXPENSE))
-        .groupBy("customer_id")
-        .agg(
-            F.max("transaction_date").alias("last"),
-            F.count(F.lit(1)).alias("frequency"),
-            F.sum("transaction_amount").cast("decimal(28,2)").alias("monetary"),
-        )
-        .select(
-            "customer_id",
-            F.datediff(as_of, F.col("last")).alias("recency"),
-            "frequency",
-            "monetary",
-        )
+    agg = ledger.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_any"),
+        F.max(F.when(_is(EXPENSE), F.col("transaction_date"))).alias("last"),
+        F.count_if(_is(EXPENSE)).alias("frequency"),
+        F.sum(F.when(_is(EXPENSE), F.col("transaction_amount"))).cast("decimal(28,2)").alias("monetary"),
+    )
+    as_of = latest_of(agg, "last_any")
+    return agg.where(F.col("frequency") > 0).select(
+        "customer_id",
+        F.datediff(as_of, F.col("last")).alias("recency"),
+        F.col("frequency").cast("long").alias("frequency"),
+        "monetary",
     )
 
 
@@ -125,9 +126,9 @@ def customer_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
     side is absent, so that month is skipped on that side), then per
     customer.  Customers without expenses get 0 for the six expense columns.
     """
-    as_of = latest_date(ledger)
     amount = F.col("transaction_amount")
     months = ledger.groupBy("customer_id", F.last_day("transaction_date").alias("month_end")).agg(
+        F.max("transaction_date").alias("last_any"),
         F.sum(F.when(_is(INCOME), amount)).alias("inc"),
         F.sum(F.when(_is(EXPENSE), amount)).alias("exp"),
         F.count_if(_is(EXPENSE)).alias("exp_n"),
@@ -147,9 +148,11 @@ def customer_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
             F.sum("exp_n").alias("exp_n"),
             F.sum("exp").alias("exp_sum"),
             F.max("last_exp").alias("last_exp"),
+            F.max("last_any").alias("last_any"),
         )
-        .where(F.col("inc_months") > 0)
     )
+    as_of = latest_of(per_customer, "last_any")
+    per_customer = per_customer.where(F.col("inc_months") > 0)
     has_exp = F.col("exp_months") > 0
     avg_income = F.col("inc_mean")
     avg_expense = F.when(has_exp, F.col("exp_mean")).otherwise(F.lit(0.0))
@@ -176,12 +179,12 @@ def spending_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
     One keyed aggregation gives the expense RFM and the income totals
     (over income transactions, not months).
     """
-    as_of = latest_date(ledger)
     amount = F.col("transaction_amount")
     income = F.when(_is(INCOME), amount.cast("double"))
     agg = (
         ledger.groupBy("customer_id")
         .agg(
+            F.max("transaction_date").alias("last_any"),
             F.max(F.when(_is(EXPENSE), F.col("transaction_date"))).alias("last_exp"),
             F.count_if(_is(EXPENSE)).alias("frequency"),
             F.sum(F.when(_is(EXPENSE), amount)).alias("monetary"),
@@ -189,8 +192,9 @@ def spending_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
             F.var_samp(income).alias("income_var"),
             F.count(income).alias("income_freq"),
         )
-        .where(F.col("frequency") > 0)
     )
+    as_of = latest_of(agg, "last_any")
+    agg = agg.where(F.col("frequency") > 0)
     total_income = F.coalesce(F.col("total_income").cast("double"), F.lit(0.0))
     monetary = F.col("monetary").cast("double")
     recency = F.datediff(as_of, F.col("last_exp"))
@@ -217,7 +221,6 @@ def purchase_summary(ledger: DataFrame) -> DataFrame:
     mean day total excluding the first day (0 without repeat days).
     """
     expenses = ledger.where(_is(EXPENSE))
-    end = latest_date(ledger, EXPENSE)
     days = expenses.groupBy("customer_id", "transaction_date").agg(
         F.sum("transaction_amount").alias("day_total")
     )
@@ -228,6 +231,7 @@ def purchase_summary(ledger: DataFrame) -> DataFrame:
         F.sum("day_total").alias("sum_total"),
         F.min_by("day_total", "transaction_date").alias("first_total"),
     )
+    end = latest_of(per_customer, "last")
     repeat_mean = (F.col("sum_total") - F.col("first_total")).cast("double") / (F.col("n") - 1)
     return per_customer.select(
         "customer_id",
@@ -241,12 +245,12 @@ def purchase_summary(ledger: DataFrame) -> DataFrame:
 def span_summary(ledger: DataFrame) -> DataFrame:
     """Legacy summary: expense span in days and 30-day months, age T, mean expense."""
     expenses = ledger.where(_is(EXPENSE))
-    end = latest_date(ledger, EXPENSE)
     per_customer = expenses.groupBy("customer_id").agg(
         F.min("transaction_date").alias("first"),
         F.max("transaction_date").alias("last"),
         F.avg(F.col("transaction_amount").cast("double")).alias("monetary_value"),
     )
+    end = latest_of(per_customer, "last")
     span = F.datediff("last", "first").cast("double")
     return per_customer.select(
         "customer_id",

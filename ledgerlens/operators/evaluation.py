@@ -34,7 +34,8 @@ def evaluation_set(
 
 
 def preceding_totals(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64) -> DataFrame:
-    """Add ``<c>_before``: the sum of ``c`` over rows with a smaller ``order_col``.
+    """Add ``<c>_before`` (sum of ``c`` over rows with a smaller ``order_col``)
+    and ``<c>_total`` (sum over all rows).
 
     ``order_col`` must be unique in ``df``.  Bucket bounds are approximate
     quantiles (a scalar subquery), so buckets hold similar numbers of rows;
@@ -50,8 +51,11 @@ def preceding_totals(df: DataFrame, order_col: str, value_cols: list[str], bucke
     tagged = df.withColumn("_bounds", bounds).withColumn("_bucket", bucket).drop("_bounds")
     totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in value_cols])
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    all_buckets = Window.partitionBy(F.lit(0))
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(c).over(earlier_buckets), F.lit(0)).alias(f"_off_{c}") for c in value_cols]
+        "_bucket",
+        *[F.coalesce(F.sum(c).over(earlier_buckets), F.lit(0)).alias(f"_off_{c}") for c in value_cols],
+        *[F.sum(c).over(all_buckets).alias(f"{c}_total") for c in value_cols],
     )
     earlier_rows = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = tagged.select(
@@ -59,7 +63,9 @@ def preceding_totals(df: DataFrame, order_col: str, value_cols: list[str], bucke
     )
     joined = within.join(F.broadcast(offsets), "_bucket")
     return joined.select(
-        *df.columns, *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"{c}_before") for c in value_cols]
+        *df.columns,
+        *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).alias(f"{c}_before") for c in value_cols],
+        *[F.col(f"{c}_total") for c in value_cols],
     )
 
 
