@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import cashflow, evaluation, lifetime, profiles, scores, segments
+from ledgerlens.operators import cashflow, evaluation, lifetime, profiles, scores, segments, trees
 from ledgerlens.sources import ledger, tables
 from ledgerlens.workspace import shared_dir
 
@@ -331,3 +331,55 @@ def features_with_clv(spark: SparkSession, root: str) -> DataFrame:
 def clv_with_segment(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime-value scores with each customer's segment."""
     return lifetime.clv_with_segment(clv_scores(spark, root), segmented_features(spark, root))
+
+
+# ------------------------------------------------------------ tree models
+
+
+def model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The 17-column model matrix with the label, one row per customer with income."""
+    return trees.model_matrix(segmented_features(spark, root))
+
+
+def tree_model(spark: SparkSession, root: str, model_id: str = trees.DEFAULT_TREE_MODEL):
+    return trees.load_tree_model(tables.tree_models(spark, root), model_id)
+
+
+def tree_model_predict(spark: SparkSession, root: str, model_id: str = trees.DEFAULT_TREE_MODEL) -> DataFrame:
+    """Margin, P(default) and class from a saved boosted-tree model."""
+    return trees.tree_model_predict(model_matrix(spark, root), tree_model(spark, root, model_id))
+
+
+def feature_importance(spark: SparkSession, root: str, model_id: str = trees.DEFAULT_TREE_MODEL) -> DataFrame:
+    """Normalised gain importance of each model-matrix feature."""
+    return trees.feature_importance(tables.tree_models(spark, root), model_id)
+
+
+def shap_wide(spark: SparkSession, root: str, model_id: str = trees.DEFAULT_TREE_MODEL) -> DataFrame:
+    return trees.shap_wide(model_matrix(spark, root), tree_model(spark, root, model_id))
+
+
+def shap_values(spark: SparkSession, root: str) -> DataFrame:
+    """Exact TreeSHAP attribution per customer and feature."""
+    return trees.shap_values(shap_wide(spark, root))
+
+
+def mean_abs_shap(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen features with the largest mean absolute attribution."""
+    return trees.mean_abs_shap(trees.shap_values(shap_wide(spark, root)))
+
+
+def shap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Values and attributions of the top-ranked features for every customer."""
+    values = trees.shap_values(checkpointed(spark, shap_wide(spark, root)))
+    return trees.shap_summary(values, trees.mean_abs_shap(values))
+
+
+def top_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's three most influential features."""
+    return trees.top_reasons(shap_wide(spark, root))
+
+
+def decision_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """One-sentence explanation of each customer's decision."""
+    return trees.decision_explanations(shap_wide(spark, root))
