@@ -9,8 +9,20 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlens.operators import cashflow, evaluation, lifetime, profiles, scores, segments, trees
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import (
+    cashflow,
+    clustering,
+    evaluation,
+    fitting,
+    lifetime,
+    profiles,
+    scores,
+    segments,
+    training,
+    trees,
+)
 from ledgerlens.sources import ledger, tables
 from ledgerlens.workspace import shared_dir
 
@@ -383,3 +395,88 @@ def top_reasons(spark: SparkSession, root: str) -> DataFrame:
 def decision_explanations(spark: SparkSession, root: str) -> DataFrame:
     """One-sentence explanation of each customer's decision."""
     return trees.decision_explanations(shap_wide(spark, root))
+
+
+# ------------------------------------------------------------------- fits
+
+
+def bgnbd_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Penalised maximum-likelihood BG/NBD parameters; saved as a model row."""
+    from ledgerlens.plans import clv
+
+    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    shared_dir(spark)
+    fit = fitting.fit_purchase_model(fitting.purchase_fit_input(summary).checkpoint(eager=True))
+    clv.save_model_row(spark, clv.ClvFits(fit, None), None)
+    return clv.purchase_fit_row(spark, fit)
+
+
+def gamma_gamma_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Penalised maximum-likelihood Gamma-Gamma parameters on returning customers."""
+    from ledgerlens.plans import clv
+
+    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    shared_dir(spark)
+    returning = fitting.spend_fit_input(summary).checkpoint(eager=True)
+    fit = fitting.fit_spend_model(returning) if returning.limit(1).count() else None
+    return clv.spend_fit_row(spark, fit)
+
+
+def clv_build(spark: SparkSession, root: str) -> DataFrame:
+    """Fit both lifetime-value models and write every customer's scores."""
+    from ledgerlens.plans.clv import clv_build as build
+
+    return build(spark, current_ledger(spark, root))
+
+
+# ------------------------------------------------------------- clustering
+
+
+def segment_build(spark: SparkSession, root: str) -> DataFrame:
+    """Fit three k-means segments, save the model and write the assignment."""
+    from ledgerlens.plans.segments import segment_build as build
+
+    return build(spark, customer_features(spark, root))
+
+
+def feature_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Projections on the top three principal components of the standardised features."""
+    return clustering.pca_projection(checkpointed(spark, feature_standardize(spark, root)))
+
+
+def segment_confidence_gmm(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian-mixture confidence per customer."""
+    shared_dir(spark)
+    return clustering.gmm_confidence(feature_standardize(spark, root))
+
+
+def silhouette_points(spark: SparkSession, root: str) -> DataFrame:
+    z = feature_standardize(spark, root)
+    points = z.select("customer_id", F.array(*[F.col(c) for c in cashflow.FEATURE_COLUMNS]).alias("z"))
+    return points.join(segment_assign(spark, root).select("customer_id", "cluster"), "customer_id")
+
+
+def segment_silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Exact mean silhouette of the saved segmentation's partition."""
+    return clustering.silhouette_exact(checkpointed(spark, silhouette_points(spark, root)))
+
+
+def segment_silhouette_sampled(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled mean silhouette for large customer counts."""
+    return clustering.silhouette_sampled(checkpointed(spark, silhouette_points(spark, root)))
+
+
+# ------------------------------------------------------------- training
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Reproducible stratified 80/20 split of labelled customers."""
+    labelled = model_matrix(spark, root).where(F.col("loan_default").isNotNull())
+    return training.train_test_split(labelled)
+
+
+def credit_model_build(spark: SparkSession, root: str) -> DataFrame:
+    """Train the default model with hold-out and oversampling; score the hold-out."""
+    from ledgerlens.plans.credit import credit_model_build as build
+
+    return build(spark, model_matrix(spark, root))
