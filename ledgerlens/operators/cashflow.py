@@ -118,13 +118,14 @@ def expense_rfm(ledger: DataFrame) -> DataFrame:
     )
 
 
-def customer_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
+def customer_features(ledger: DataFrame, borrowers: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The customer features table: one row per customer with income.
 
     Two keyed aggregations replace the self-joins of a per-side approach:
     first per customer and month (income and expense sums left NULL when a
     side is absent, so that month is skipped on that side), then per
     customer.  Customers without expenses get 0 for the six expense columns.
+    ``as_of`` overrides the ledger's latest date (for partial rebuilds).
     """
     amount = F.col("transaction_amount")
     months = ledger.groupBy("customer_id", F.last_day("transaction_date").alias("month_end")).agg(
@@ -151,7 +152,8 @@ def customer_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
             F.max("last_any").alias("last_any"),
         )
     )
-    as_of = latest_of(per_customer, "last_any")
+    if as_of is None:
+        as_of = latest_of(per_customer, "last_any")
     per_customer = per_customer.where(F.col("inc_months") > 0)
     has_exp = F.col("exp_months") > 0
     avg_income = F.col("inc_mean")
