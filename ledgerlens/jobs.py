@@ -517,3 +517,36 @@ def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
     merge.refresh_features(spark, table, borrowers, features)
     merge.merge_batches(table, rows, groups[half:])
     return merge.refresh_features(spark, table, borrowers, features)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def ledger_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into an upserted current-ledger table."""
+    from ledgerlens.streaming.ledger import stream_ledger
+
+    return stream_ledger(spark, tables.table_path(root, "ledger_rows"), new_run_dir(spark, "ledger_stream")).current()
+
+
+def streaming_monthly_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals kept up to date from the streamed feed."""
+    from ledgerlens.streaming.ledger import stream_monthly_cash_flow
+
+    return stream_monthly_cash_flow(spark, tables.table_path(root, "ledger_rows"), new_run_dir(spark, "monthly_stream"))
+
+
+def streaming_score_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions for every score as scores arrive, one row per score_id."""
+    from ledgerlens.streaming.scores import stream_score_decisions
+
+    return stream_score_decisions(spark, tables.table_path(root, "risk_scores"), new_run_dir(spark, "score_stream"))
+
+
+def streaming_fairness_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Fairness audit and alerts maintained as scores arrive."""
+    from ledgerlens.streaming.scores import stream_fairness_monitor
+
+    return stream_fairness_monitor(
+        spark, tables.table_path(root, "risk_scores"), tables.borrowers(spark, root), new_run_dir(spark, "fairness_stream")
+    )

@@ -175,3 +175,28 @@ SELECT attribute, max(approval_rate) AS max_rate, min(approval_rate) AS min_rate
 FROM audit GROUP BY attribute
 """
 )
+
+STREAMING_FAIRNESS_MONITOR_SQL = (
+    FAIRNESS_AUDIT_SQL.rsplit("SELECT attribute, value, count(*)", 1)[0]
+    + """
+, audit AS (
+  SELECT attribute, value, count(*) AS total_count,
+         avg(CASE WHEN p <= 0.5 THEN 1.0 ELSE 0.0 END) AS approval_rate,
+         avg(CAST(y AS DOUBLE)) AS actual_default_rate
+  FROM long WHERE value IS NOT NULL GROUP BY attribute, value
+), alerts AS (
+  SELECT attribute, round(max(approval_rate) - min(approval_rate), 12) > 0.10 AS alert
+  FROM audit GROUP BY attribute
+)
+SELECT a.*, l.alert FROM audit a JOIN alerts l USING (attribute)
+"""
+)
+
+STREAMING_SCORE_DECISIONS_SQL = f"""
+SELECT score_id, customer_id, scored_at, default_probability,
+  CASE WHEN default_probability < 0.20 THEN 'Approve'
+       WHEN default_probability < 0.50 THEN 'Review' ELSE 'Reject' END AS recommendation,
+  {_SCORE} AS credit_score,
+  CASE WHEN {_SCORE} >= 700 THEN 'Approve' WHEN {_SCORE} >= 550 THEN 'Review' ELSE 'Reject' END AS decision
+FROM risk_scores
+"""

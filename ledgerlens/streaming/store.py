@@ -101,3 +101,11 @@ class CommitLog:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+def split_source(source: str) -> tuple[str, str | None]:
+    """(folder, file pattern) of a stream source given as a folder or a file path."""
+    name = source.rstrip("/").rsplit("/", 1)
+    if len(name) == 2 and (name[1].endswith(".parquet") or any(ch in name[1] for ch in "*?[")):
+        return name[0], name[1]
+    return source, None
