@@ -550,3 +550,28 @@ def streaming_fairness_monitor(spark: SparkSession, root: str) -> DataFrame:
     return stream_fairness_monitor(
         spark, tables.table_path(root, "risk_scores"), tables.borrowers(spark, root), new_run_dir(spark, "fairness_stream")
     )
+
+
+# ------------------------------------------------------------ whole builds
+
+
+def ledger_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the current ledger as ordered header CSV; returns the files read back."""
+    from ledgerlens.sources.export import export_ledger_csv, read_ledger_csv
+
+    folder = new_run_dir(spark, "ledger_csv")
+    export_ledger_csv(current_ledger(spark, root), folder)
+    return read_ledger_csv(spark, folder)
+
+
+def portfolio_build(spark: SparkSession, root: str) -> DataFrame:
+    """The whole pipeline from the raw feed to one scored row per customer."""
+    from ledgerlens.plans.portfolio import portfolio_build as build
+
+    return build(
+        spark,
+        tables.ledger_rows(spark, root),
+        tables.borrowers(spark, root),
+        tables.risk_scores(spark, root),
+        tree_model(spark, root),
+    )

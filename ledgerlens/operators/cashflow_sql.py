@@ -162,3 +162,8 @@ SELECT count(*) AS customers, avg(savings_ratio) AS mean_savings_ratio,
 FROM features
 """
 )
+
+LEDGER_CSV_EXPORT_SQL = (
+    CURRENT_LEDGER_CTE
+    + "SELECT customer_id, transaction_date, transaction_amount, transaction_type FROM current_ledger"
+)

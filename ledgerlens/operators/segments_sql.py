@@ -193,3 +193,33 @@ FROM range(1, 51) r(i) CROSS JOIN b LEFT JOIN c ON c.bin = r.i
 WHERE lo IS NOT NULL
 """
 )
+
+_DIST = " + ".join(f"power(p.z{i} - q.z{i}, 2)" for i in range(8))
+
+SEGMENT_SILHOUETTE_SQL = (
+    SEGMENT_CTE
+    + ", st AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _FEATURES)
+    + " FROM features), zc AS (SELECT customer_id, "
+    + ", ".join(
+        f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS z{i}" for i, c in enumerate(_FEATURES)
+    )
+    + f""" FROM features, st),
+pts AS (SELECT zc.*, a.cluster FROM zc JOIN s_assign a USING (customer_id)),
+d AS (
+  SELECT p.customer_id, p.cluster AS own, q.cluster AS c, sum(sqrt({_DIST})) AS s, count(*) AS n
+  FROM pts p JOIN pts q ON p.customer_id <> q.customer_id GROUP BY 1, 2, 3
+), ab AS (
+  SELECT customer_id, max(CASE WHEN c = own THEN s / n END) AS a, min(CASE WHEN c <> own THEN s / n END) AS b
+  FROM d GROUP BY customer_id
+), sc AS (
+  SELECT pts.customer_id,
+    CASE WHEN ab.a IS NULL THEN 0.0 WHEN ab.a = 0 AND ab.b = 0 THEN 0.0
+         ELSE (ab.b - ab.a) / greatest(ab.a, ab.b) END AS s
+  FROM pts LEFT JOIN ab USING (customer_id)
+)
+SELECT CASE WHEN (SELECT count(DISTINCT cluster) FROM pts) >= 2 THEN avg(s) END AS silhouette,
+       count(*) AS customers
+FROM sc
+"""
+)
