@@ -28,7 +28,12 @@ from ledgerlens.workspace import new_run_dir, shared_dir
 
 
 def current_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The validated current ledger, built from the raw feed."""
+    """The validated current ledger with the columns analytic queries use."""
+    return ledger.current_ledger(tables.ledger_rows(spark, root), ledger.ANALYTIC_COLUMNS)
+
+
+def full_current_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The validated current ledger with every column."""
     return ledger.current_ledger(tables.ledger_rows(spark, root))
 
 

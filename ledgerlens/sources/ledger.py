@@ -64,13 +64,27 @@ def reject_reason(raw_date: Column, amount: Column, kind: Column) -> Column:
     )
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+# Columns the analytic queries need; the long narration text and load
+# bookkeeping stay out of their shuffle.
+ANALYTIC_COLUMNS = [
+    "customer_id",
+    "txn_ref",
+    "transaction_date",
+    "transaction_amount",
+    "transaction_type",
+    "loaded_at",
+]
+
+
+def latest_versions(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``txn_ref``: its version with the greatest ``loaded_at``.
 
     ``max`` over a struct led by ``loaded_at`` is deterministic; ties can only
-    occur between identical copies.
+    occur between identical copies.  ``columns`` limits what the winner
+    carries (Catalyst cannot prune fields inside the struct by itself).
     """
-    rest = [c for c in LEDGER_COLUMNS if c not in ("txn_ref", "loaded_at")]
+    columns = columns or LEDGER_COLUMNS
+    rest = [c for c in columns if c not in ("txn_ref", "loaded_at")]
     winner = F.max(F.struct("loaded_at", *rest)).alias("w")
     return rows.groupBy("txn_ref").agg(winner).select("txn_ref", "w.*")
 
@@ -88,7 +102,7 @@ def to_current(classified: DataFrame) -> DataFrame:
     return (
         classified.where(F.col("reason").isNull())
         .withColumn("transaction_date", F.col("txn_date"))
-        .select(*LEDGER_COLUMNS)
+        .select(*[c for c in LEDGER_COLUMNS if c in classified.columns])
     )
 
 
@@ -105,9 +119,9 @@ def to_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def current_ledger(rows: DataFrame) -> DataFrame:
+def current_ledger(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The typed current ledger: one row per valid winning version."""
-    return to_current(classify_versions(latest_versions(rows)))
+    return to_current(classify_versions(latest_versions(rows, columns)))
 
 
 def ledger_rejects(rows: DataFrame) -> DataFrame:

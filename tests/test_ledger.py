@@ -79,7 +79,7 @@ def test_counts(feed):
 @pytest.mark.parametrize(
     "name, sql",
     [
-        ("current_ledger", ledger_sql.CURRENT_LEDGER_SQL),
+        ("full_current_ledger", ledger_sql.CURRENT_LEDGER_SQL),
         ("ledger_rejects", ledger_sql.LEDGER_REJECTS_SQL),
         ("ledger_counts", ledger_sql.LEDGER_COUNTS_SQL),
         ("ledger_quality_summary", ledger_sql.LEDGER_QUALITY_SUMMARY_SQL),
