@@ -32,6 +32,13 @@ def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.current_ledger(tables.ledger_rows(spark, root), ledger.ANALYTIC_COLUMNS)
 
 
+def dated_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The analytic current ledger, checkpointed for queries that also need a
+    ledger-wide date: the date's subquery then scans the checkpoint instead of
+    versioning the feed a second time."""
+    return checkpointed(spark, current_ledger(spark, root))
+
+
 def full_current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The validated current ledger with every column."""
     return ledger.current_ledger(tables.ledger_rows(spark, root))
@@ -45,7 +52,7 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """The customer features table (not persisted)."""
-    return cashflow.customer_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    return cashflow.customer_features(dated_ledger(spark, root), tables.borrowers(spark, root))
 
 
 # ---------------------------------------------------------------- ledger
@@ -98,36 +105,34 @@ def cash_flow_stability(spark: SparkSession, root: str) -> DataFrame:
 
 def expense_rfm(spark: SparkSession, root: str) -> DataFrame:
     """Expense recency, frequency and monetary value per customer."""
-    return cashflow.expense_rfm(current_ledger(spark, root))
+    return cashflow.expense_rfm(dated_ledger(spark, root))
 
 
 def customer_feature_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the customer features table; fails on duplicate keys."""
     from ledgerlens.plans.features import build_customer_features
 
-    return build_customer_features(
-        spark, current_ledger(spark, root), tables.borrowers(spark, root)
-    )
+    return build_customer_features(spark, dated_ledger(spark, root), tables.borrowers(spark, root))
 
 
 def spending_features(spark: SparkSession, root: str) -> DataFrame:
     """Legacy per-customer spending profile."""
-    return cashflow.spending_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    return cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
 
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-purchase summary, the input of the lifetime-value models."""
-    return cashflow.purchase_summary(current_ledger(spark, root))
+    return cashflow.purchase_summary(dated_ledger(spark, root))
 
 
 def span_summary(spark: SparkSession, root: str) -> DataFrame:
     """Legacy span-based lifetime-value summary."""
-    return cashflow.span_summary(current_ledger(spark, root))
+    return cashflow.span_summary(dated_ledger(spark, root))
 
 
 def clv_heuristic(spark: SparkSession, root: str) -> DataFrame:
     """Fallback lifetime value from expense RFM."""
-    return cashflow.clv_heuristic(cashflow.expense_rfm(current_ledger(spark, root)))
+    return cashflow.clv_heuristic(cashflow.expense_rfm(dated_ledger(spark, root)))
 
 
 def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -262,13 +267,13 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_labels_by_spend(spark: SparkSession, root: str) -> DataFrame:
     """Legacy naming of clusters by mean expense ratio."""
-    spending = cashflow.spending_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    spending = cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
     return segments.segment_labels_by_spend(spending, segmented_features(spark, root))
 
 
 def proxy_default_label(spark: SparkSession, root: str) -> DataFrame:
     """Every spending customer's label, with proxies where the outcome is unknown."""
-    spending = cashflow.spending_features(current_ledger(spark, root), tables.borrowers(spark, root))
+    spending = cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
     return segments.proxy_default_label(spending, segmented_features(spark, root))
 
 
@@ -304,19 +309,19 @@ def clv_model(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_C
 
 def clv_scores(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Predicted purchases, retention, expected spend and six-month CLV per customer."""
-    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    summary = cashflow.purchase_summary(dated_ledger(spark, root))
     return lifetime.clv_scores(summary, clv_model(spark, root, model_id))
 
 
 def clv_undiscounted(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Legacy 180-day value on the span summary."""
-    span = cashflow.span_summary(current_ledger(spark, root))
+    span = cashflow.span_summary(dated_ledger(spark, root))
     return lifetime.clv_undiscounted(span, clv_model(spark, root, model_id))
 
 
 def purchase_model_likelihood(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Per-customer log-likelihood of the saved purchase and spend models."""
-    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    summary = cashflow.purchase_summary(dated_ledger(spark, root))
     return lifetime.purchase_model_likelihood(summary, clv_model(spark, root, model_id))
 
 
@@ -409,7 +414,7 @@ def bgnbd_fit(spark: SparkSession, root: str) -> DataFrame:
     """Penalised maximum-likelihood BG/NBD parameters; saved as a model row."""
     from ledgerlens.plans import clv
 
-    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    summary = cashflow.purchase_summary(dated_ledger(spark, root))
     shared_dir(spark)
     fit = fitting.fit_purchase_model(fitting.purchase_fit_input(summary).checkpoint(eager=True))
     clv.save_model_row(spark, clv.ClvFits(fit, None), None)
@@ -420,7 +425,7 @@ def gamma_gamma_fit(spark: SparkSession, root: str) -> DataFrame:
     """Penalised maximum-likelihood Gamma-Gamma parameters on returning customers."""
     from ledgerlens.plans import clv
 
-    summary = cashflow.purchase_summary(current_ledger(spark, root))
+    summary = cashflow.purchase_summary(dated_ledger(spark, root))
     shared_dir(spark)
     returning = fitting.spend_fit_input(summary).checkpoint(eager=True)
     fit = fitting.fit_spend_model(returning) if returning.limit(1).count() else None

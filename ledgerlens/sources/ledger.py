@@ -13,14 +13,14 @@ Valid winners form the current ledger; invalid winners go to quarantine with
 the first failed check as reason.  An older valid version never stands in for
 an invalid newer one.
 
-Versioning is one aggregation keyed by ``txn_ref``.  References are close to
+Versioning is one shuffle keyed by ``txn_ref``.  References are close to
 unique, so the shuffle is spread evenly even when one customer owns a large
 share of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEDGER_COLUMNS = [
@@ -79,14 +79,20 @@ ANALYTIC_COLUMNS = [
 def latest_versions(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``txn_ref``: its version with the greatest ``loaded_at``.
 
-    ``max`` over a struct led by ``loaded_at`` is deterministic; ties can only
-    occur between identical copies.  ``columns`` limits what the winner
-    carries (Catalyst cannot prune fields inside the struct by itself).
+    A ``row_number() = 1`` filter over a window keyed by ``txn_ref``: Spark
+    plans it as one shuffle by reference with a per-partition group limit
+    before it, and ties can only occur between identical copies, so any of
+    them is the same row.  ``columns`` limits what is carried through the
+    shuffle.
     """
     columns = columns or LEDGER_COLUMNS
-    rest = [c for c in columns if c not in ("txn_ref", "loaded_at")]
-    winner = F.max(F.struct("loaded_at", *rest)).alias("w")
-    return rows.groupBy("txn_ref").agg(winner).select("txn_ref", "w.*")
+    newest = Window.partitionBy("txn_ref").orderBy(F.desc("loaded_at"))
+    return (
+        rows.select(*columns)
+        .withColumn("_version", F.row_number().over(newest))
+        .where(F.col("_version") == 1)
+        .drop("_version")
+    )
 
 
 def classify_versions(versions: DataFrame) -> DataFrame:
@@ -136,8 +142,6 @@ def ledger_quality_summary(rows: DataFrame, late_days: int = 30) -> DataFrame:
     the newest ``loaded_at`` per reference are both computed inside that
     partitioning, so only the small final tally shuffles again.
     """
-    from pyspark.sql import Window
-
     by_ref = rows.repartition("txn_ref")
     versions = by_ref.groupBy("txn_ref", "loaded_at").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -180,15 +184,19 @@ def ledger_quality_summary(rows: DataFrame, late_days: int = 30) -> DataFrame:
 def ledger_counts(rows: DataFrame) -> DataFrame:
     """Raw rows, current transactions, distinct current customers, rejects.
 
-    The raw count rides along in the versioning aggregation (each reference
-    carries its number of delivered rows), so the feed is scanned and
+    Each reference carries its number of delivered rows (a window count in
+    the same partitioning as the versioning), so the feed is scanned and
     shuffled once.
     """
-    rest = [c for c in LEDGER_COLUMNS if c not in ("txn_ref", "loaded_at")]
-    versions = rows.groupBy("txn_ref").agg(
-        F.max(F.struct("loaded_at", *rest)).alias("w"), F.count(F.lit(1)).alias("delivered")
+    by_ref = Window.partitionBy("txn_ref")
+    newest = Window.partitionBy("txn_ref").orderBy(F.desc("loaded_at"))
+    versions = (
+        rows.select(*LEDGER_COLUMNS)
+        .withColumn("delivered", F.count(F.lit(1)).over(by_ref))
+        .withColumn("_version", F.row_number().over(newest))
+        .where(F.col("_version") == 1)
     )
-    classified = classify_versions(versions.select("txn_ref", "delivered", "w.*"))
+    classified = classify_versions(versions)
     valid = F.col("reason").isNull()
     return classified.agg(
         F.sum("delivered").cast("long").alias("raw_rows"),
