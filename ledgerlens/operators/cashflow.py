@@ -57,7 +57,13 @@ def latest_of(aggregated: DataFrame, column: str) -> Column:
 
 
 def ledger_enrich(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Each current-ledger row with its borrower's attributes and label."""
+    """Each current-ledger row with its borrower's attributes and label.
+
+    The borrower table is customer-sized: Spark broadcasts it when its file
+    statistics are under the broadcast threshold; otherwise the join is a
+    sort-merge join on ``customer_id`` in which adaptive execution splits the
+    partition of a very busy customer (``spark.sql.adaptive.skewJoin``).
+    """
     attrs = borrowers.select("customer_id", *ATTRIBUTE_COLUMNS)
     return ledger.join(attrs, "customer_id", "left").select(
         "txn_ref",
