@@ -51,8 +51,10 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
-    """The customer features table (not persisted)."""
-    return cashflow.customer_features(dated_ledger(spark, root), tables.borrowers(spark, root))
+    """The customer features table, checkpointed: segment naming, standardisation
+    and histograms read it more than once, and one customer-sized write is
+    cheaper than aggregating the transaction-sized ledger again."""
+    return checkpointed(spark, cashflow.customer_features(dated_ledger(spark, root), tables.borrowers(spark, root)))
 
 
 # ---------------------------------------------------------------- ledger
