@@ -75,6 +75,23 @@ def ledger_enrich(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
+def customer_attributes(enriched: DataFrame) -> DataFrame:
+    """Distinct (customer, attributes) rows of an enriched ledger.
+
+    A customer whose attributes vary between rows gets one row per distinct
+    combination, which the features build then rejects as a duplicate key.
+    """
+    return enriched.select("customer_id", *ATTRIBUTE_COLUMNS).distinct()
+
+
+def first_attributes(enriched: DataFrame) -> DataFrame:
+    """Employment type and label from each customer's earliest row (ties by reference)."""
+    first = F.min(F.struct("transaction_date", "txn_ref", "employment_type", "loan_default")).alias("f")
+    return enriched.groupBy("customer_id").agg(first).select(
+        "customer_id", "f.employment_type", "f.loan_default"
+    )
+
+
 def monthly_cash_flow(ledger: DataFrame) -> DataFrame:
     """Exact totals per customer, calendar month (labelled by its last day) and type."""
     return ledger.groupBy(

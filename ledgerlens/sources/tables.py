@@ -42,3 +42,21 @@ def segment_models(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_models(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tree_models")
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a header CSV export of one input table with its declared schema.
+
+    Spaces and case are kept as stored and quotes are doubled, so a feed
+    delivered as CSV validates exactly like the Parquet one.
+    """
+    return (
+        spark.read.schema(SCHEMAS[name])
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
+        .csv(path)
+    )

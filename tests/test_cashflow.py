@@ -146,3 +146,39 @@ def test_distinct_customers_approx_within_two_percent(spark):
     exact["all"] = current.select("customer_id").distinct().count()
     for kind, n in exact.items():
         assert abs(approx[kind]["customers"] - n) <= 0.02 * n
+
+
+def test_attribute_operators(spark, edge):
+    from ledgerlens.operators import cashflow as cf
+
+    # Made-up attributes: customer A changes employment type between rows.
+    attrs = spark.createDataFrame(
+        [("A", "gig", "Male", "26-40", 0, None, None), ("C", "salaried", None, None, 1, None, None)],
+        "customer_id string, employment_type string, gender string, age_group string, loan_default int, "
+        "onboarded_on date, updated_at timestamp",
+    )
+    enriched = cf.ledger_enrich(edge, attrs)
+    changed = enriched.withColumn(
+        "employment_type", F.when(F.col("transaction_date") > "2024-02-01", F.lit("salaried")).otherwise(F.col("employment_type"))
+    )
+    distinct = cf.customer_attributes(changed).where(F.col("customer_id") == "A").count()
+    assert distinct == 2
+    first = {r["customer_id"]: r for r in cf.first_attributes(changed).collect()}
+    assert first["A"]["employment_type"] == "gig" and first["C"]["loan_default"] == 1
+
+
+def test_csv_feed_validates_like_parquet(spark, tmp_path):
+    from ledgerlens.sources import ledger, tables
+
+    root = data_dir("odd")
+    raw = tables.ledger_rows(spark, root)
+    out = str(tmp_path / "feed")
+    (
+        raw.write.option("header", "true").option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(out)
+    )
+    again = tables.read_csv_table(spark, out, "ledger_rows")
+    assert sorted(map(tuple, ledger.current_ledger(again).collect())) == sorted(
+        map(tuple, ledger.current_ledger(raw).collect())
+    )
