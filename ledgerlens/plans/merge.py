@@ -23,11 +23,16 @@ from ledgerlens.workspace import new_run_dir
 
 
 class LedgerTable:
-    def __init__(self, spark: SparkSession, folder: str):
+    """``compact_every`` steps after the last snapshot, the winners are written
+    once as a new snapshot; reads use the newest snapshot plus later steps."""
+
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.compact_every = compact_every
         self.log = CommitLog(spark, f"{self.folder}/versions")
         self.quarantine_log = CommitLog(spark, f"{self.folder}/quarantine")
+        self.snapshots = CommitLog(spark, f"{self.folder}/snapshots")
 
     def merge(self, step: int, rows: DataFrame, note: str = "") -> bool:
         """Merge raw feed rows as one step; False when the step was already merged."""
@@ -35,14 +40,32 @@ class LedgerTable:
             return False
         versions = latest_versions(rows).select(*LEDGER_ROWS.fieldNames())
         self.quarantine_log.commit(step, to_rejects(classify_versions(versions)))
-        return self.log.commit(step, versions, note)
+        merged = self.log.commit(step, versions, note)
+        snapshot_steps = self.snapshots.steps()
+        since = [s for s in self.log.steps() if not snapshot_steps or s > snapshot_steps[-1]]
+        if self.compact_every and len(since) >= self.compact_every:
+            self.compact()
+        return merged
+
+    def compact(self) -> None:
+        """Write the current winners (valid or not) as a snapshot at the last step."""
+        steps = self.log.steps()
+        if not steps or self.snapshots.committed(steps[-1]):
+            return
+        self.snapshots.commit(steps[-1], latest_versions(self.versions()).select(*LEDGER_ROWS.fieldNames()))
 
     def steps(self) -> list[int]:
         return self.log.steps()
 
     def versions(self, steps: list[int] | None = None) -> DataFrame:
+        """Stored versions: of the given steps, or everything a read needs."""
         if steps is None:
-            return self.log.read(LEDGER_ROWS)
+            snapshot_steps = self.snapshots.steps()
+            if not snapshot_steps:
+                return self.log.read(LEDGER_ROWS)
+            base = self.snapshots.data_folders()[-1]
+            later = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s > snapshot_steps[-1]]
+            return self.spark.read.schema(LEDGER_ROWS).parquet(base, *later)
         folders = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s in set(steps)]
         if not folders:
             return self.spark.createDataFrame([], LEDGER_ROWS)

@@ -34,17 +34,18 @@ def split_feed(spark, raw):
 
 def test_merging_batches_equals_ingest_and_is_idempotent(spark, raw):
     folder = tempfile.mkdtemp(prefix="ledgerlens-merge-")
-    table = merge.LedgerTable(spark, folder)
+    table = merge.LedgerTable(spark, folder, compact_every=3)
     groups = merge.batch_groups(raw, 40)
     merged = merge.merge_batches(table, raw, groups)
     assert merged and merge.merge_batches(table, raw, groups) == []
+    assert table.snapshots.steps()
     assert _rows(table.current()) == _rows(ledger.current_ledger(raw))
     assert _rows(table.rejects()) == _rows(ledger.ledger_rejects(raw))
 
 
 def test_refresh_equals_rebuild(spark, raw):
     borrowers = tables.borrowers(spark, data_dir("odd"))
-    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"))
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"), compact_every=4)
     features = merge.FeatureTable(spark, tempfile.mkdtemp(prefix="ledgerlens-f-"))
     groups = merge.batch_groups(raw, 60)
     for cut in (len(groups) // 3, 2 * len(groups) // 3, len(groups)):
