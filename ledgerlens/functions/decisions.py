@@ -21,9 +21,10 @@ REVIEW_BELOW = 0.50
 SCORE_APPROVE_FROM = 700
 SCORE_REVIEW_FROM = 550
 
-# The profile gauge divides the score by 8.5 (an 850-point scale); gauge
-# values below 40 are high risk, below 70 medium, otherwise low.
-GAUGE_DIVISOR = 8.5
+# The profile gauge shows the score on a 0-100 dial of an 850-point scale
+# (score / 8.5); gauge values below 40 are high risk, below 70 medium,
+# otherwise low.
+GAUGE_MAX_SCORE = 850
 HIGH_RISK_BELOW = 40
 MEDIUM_RISK_BELOW = 70
 
@@ -52,8 +53,8 @@ def score_decision(score: Column) -> Column:
     )
 
 
-def risk_gauge(score: Column) -> Column:
-    return F.floor(score / F.lit(GAUGE_DIVISOR)).cast("int")
+def risk_gauge(score: Column, max_score: int = GAUGE_MAX_SCORE) -> Column:
+    return F.floor(score / F.lit(max_score / 100.0)).cast("int")
 
 
 def risk_band(gauge: Column) -> Column:

@@ -123,3 +123,32 @@ def test_csv_round_trip_keeps_text_and_order(spark):
     assert [str(r["transaction_amount"]) for r in back] == ["3.00", "2.00", "1.50"]
     header = open(sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv"))[0]).readline()
     assert header.strip() == "customer_id,transaction_date,transaction_amount,transaction_type"
+
+
+def test_stream_restart_picks_up_only_new_files(spark, raw):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-restart-")
+    feed = f"{folder}/feed"
+    ordered = raw.repartitionByRange(6, "loaded_at").sortWithinPartitions("loaded_at")
+    cut = raw.approxQuantile("batch_id", [0.5], 0.0)[0]
+    ordered.where(F.col("batch_id") <= cut).write.parquet(feed)
+    first = stream_ledger_mod.stream_ledger(spark, feed, f"{folder}/sink", max_files_per_trigger=2)
+    steps_before = len(first.steps())
+    ordered.where(F.col("batch_id") > cut).write.mode("append").parquet(feed)
+    table = stream_ledger_mod.stream_ledger(spark, feed, f"{folder}/sink", max_files_per_trigger=2)
+    assert len(table.steps()) > steps_before
+    assert _rows(table.current()) == _rows(ledger.current_ledger(raw))
+
+
+def test_latest_scores_upsert_in_two_halves(spark):
+    from ledgerlens.plans.scores import upsert_latest_scores
+
+    risk = tables.risk_scores(spark, data_dir("odd"))
+    cut = risk.approxQuantile("score_id", [0.5], 0.0)[0]
+    first_half = tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/a"
+    upsert_latest_scores(spark, risk.where(F.col("score_id") <= cut), folder=first_half)
+    merged = upsert_latest_scores(
+        spark, risk.where(F.col("score_id") > cut), previous=first_half, folder=tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/b"
+    )
+    # Merging scores that are already in the table changes nothing.
+    again = upsert_latest_scores(spark, risk, previous=first_half, folder=tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/c")
+    assert _rows(merged) == _rows(scores.latest_scores(risk)) == _rows(again)
