@@ -135,26 +135,30 @@ def ledger_rejects(rows: DataFrame) -> DataFrame:
     return to_rejects(classify_versions(latest_versions(rows)))
 
 
+def _copies(rows: DataFrame, extra: list[str]) -> DataFrame:
+    """Distinct versions with their number of delivered copies.
+
+    Copies are identical, so grouping by the whole version is a hash
+    aggregation that Spark pre-aggregates on the map side: however many
+    times one reference is redelivered, each map task sends one row per
+    version to the shuffle.
+    """
+    keys = ["txn_ref", "loaded_at", "transaction_date", "transaction_amount", "transaction_type", *extra]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def ledger_quality_summary(rows: DataFrame, late_days: int = 30) -> DataFrame:
     """Account for every raw row as current, repeat, superseded or rejected.
 
-    Raw rows are shuffled once by ``txn_ref``; the copy count per version and
-    the newest ``loaded_at`` per reference are both computed inside that
-    partitioning, so only the small final tally shuffles again.
+    Copies are counted per version first (pre-aggregated map-side), then the
+    few versions of each reference are compared by a window keyed by
+    ``txn_ref``; only the small tally shuffles after that.
     """
-    by_ref = rows.repartition("txn_ref")
-    versions = by_ref.groupBy("txn_ref", "loaded_at").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max("transaction_date").alias("transaction_date"),
-        F.max("transaction_amount").alias("transaction_amount"),
-        F.max("transaction_type").alias("transaction_type"),
-    )
+    versions = _copies(rows, [])
     newest = F.max("loaded_at").over(Window.partitionBy("txn_ref"))
     reason = reject_reason(F.col("transaction_date"), F.col("transaction_amount"), F.col("transaction_type"))
     day = parsed_date(F.col("transaction_date"))
-    late = F.coalesce(
-        F.col("loaded_at") > F.to_timestamp(F.date_add(day, late_days)), F.lit(False)
-    )
+    late = F.coalesce(F.col("loaded_at") > F.to_timestamp(F.date_add(day, late_days)), F.lit(False))
     tagged = versions.select(
         "copies",
         (F.col("loaded_at") < newest).alias("superseded"),
@@ -184,19 +188,18 @@ def ledger_quality_summary(rows: DataFrame, late_days: int = 30) -> DataFrame:
 def ledger_counts(rows: DataFrame) -> DataFrame:
     """Raw rows, current transactions, distinct current customers, rejects.
 
-    Each reference carries its number of delivered rows (a window count in
-    the same partitioning as the versioning), so the feed is scanned and
-    shuffled once.
+    Copies are counted per version (pre-aggregated map-side); the newest
+    version per reference is then picked among the few versions.
     """
-    by_ref = Window.partitionBy("txn_ref")
+    versions = _copies(rows, ["customer_id"])
     newest = Window.partitionBy("txn_ref").orderBy(F.desc("loaded_at"))
-    versions = (
-        rows.select(*LEDGER_COLUMNS)
-        .withColumn("delivered", F.count(F.lit(1)).over(by_ref))
+    delivered = F.sum("copies").over(Window.partitionBy("txn_ref"))
+    winners = (
+        versions.withColumn("delivered", delivered)
         .withColumn("_version", F.row_number().over(newest))
         .where(F.col("_version") == 1)
     )
-    classified = classify_versions(versions)
+    classified = classify_versions(winners)
     valid = F.col("reason").isNull()
     return classified.agg(
         F.sum("delivered").cast("long").alias("raw_rows"),

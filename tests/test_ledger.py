@@ -100,3 +100,31 @@ def test_ingest_writes_partitioned_tables(spark, small_root):
     result = ingest_ledger(spark, tables.ledger_rows(spark, small_root))
     assert result.current.count() == ledger.current_ledger(tables.ledger_rows(spark, small_root)).count()
     assert result.rejects.where(F.col("reason").isNull()).count() == 0
+
+
+def test_hot_reference_copies_collapse_before_the_shuffle(spark):
+    # Made-up feed in which one reference is redelivered for a third of all rows.
+    hot = [("C9", "HOT", "2024-01-02", Decimal("4.00"), "expense", None, _ts(1), 1)] * 300
+    rest = [(f"C{i % 7}", f"R{i}", "2024-01-03", Decimal("1.00"), "income", None, _ts(2), 2) for i in range(600)]
+    feed = spark.createDataFrame(hot + rest, schemas.LEDGER_ROWS).repartition(4)
+    summary = {r["outcome"]: r["rows"] for r in ledger.ledger_quality_summary(feed).collect()}
+    assert summary == {"current": 601, "repeat": 299}
+    counts = ledger.ledger_counts(feed).first()
+    assert (counts["raw_rows"], counts["transactions"]) == (900, 601)
+    for df in (ledger.ledger_quality_summary(feed), ledger.ledger_counts(feed)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_count" in plan
+    plan = ledger.current_ledger(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") != plan.rindex("WindowGroupLimit")
+
+
+def test_features_aggregate_partially_before_shuffling(spark, small_root):
+    from ledgerlens.operators import cashflow
+    from ledgerlens.sources import tables
+
+    df = cashflow.customer_features(
+        ledger.current_ledger(tables.ledger_rows(spark, small_root), ledger.ANALYTIC_COLUMNS),
+        tables.borrowers(spark, small_root),
+    )
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "BatchEvalPython" not in plan
