@@ -91,10 +91,18 @@ def stream_score_decisions(spark: SparkSession, source: str, folder: str,
 
 
 def _latest_change(key, batches, state):
-    """Per customer: emit (old p, new p) when a newer score arrives."""
-    frames = list(batches)
-    pdf = pd.concat(frames) if len(frames) > 1 else frames[0]
-    newest = pdf.sort_values(["scored_at", "score_id"]).iloc[-1]
+    """Per customer: emit (old p, new p) when a newer score arrives.
+
+    The customer's rows arrive as Arrow-sized chunks; only the newest row
+    seen so far is kept, so a very busy customer costs no extra memory.
+    """
+    newest = None
+    for pdf in batches:
+        top = pdf.sort_values(["scored_at", "score_id"]).iloc[-1]
+        if newest is None or (top["scored_at"], top["score_id"]) > (newest["scored_at"], newest["score_id"]):
+            newest = top
+    if newest is None:
+        return
     if state.exists:
         old_at, old_id, old_p = state.get
         if (pd.Timestamp(newest["scored_at"]), int(newest["score_id"])) <= (pd.Timestamp(old_at), int(old_id)):
@@ -103,7 +111,7 @@ def _latest_change(key, batches, state):
         old_p = None
     new_p = newest["default_probability"]
     new_p = None if pd.isna(new_p) else float(new_p)
-    state.update((newest["scored_at"].to_pydatetime(), int(newest["score_id"]), new_p))
+    state.update((pd.Timestamp(newest["scored_at"]).to_pydatetime(), int(newest["score_id"]), new_p))
     yield pd.DataFrame({"customer_id": [key[0]], "old_p": [old_p], "new_p": [new_p]})
 
 
