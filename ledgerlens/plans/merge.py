@@ -34,18 +34,27 @@ class LedgerTable:
         self.quarantine_log = CommitLog(spark, f"{self.folder}/quarantine")
         self.snapshots = CommitLog(spark, f"{self.folder}/snapshots")
 
-    def merge(self, step: int, rows: DataFrame, note: str = "") -> bool:
-        """Merge raw feed rows as one step; False when the step was already merged."""
+    def merge(self, step: int, rows: DataFrame, note: str = "", auto_compact: bool = True) -> bool:
+        """Merge raw feed rows as one step; False when the step was already merged.
+
+        With ``auto_compact`` off the caller runs ``maybe_compact`` itself,
+        for example after it has read the versions this step supersedes.
+        """
         if self.log.committed(step):
             return False
         versions = latest_versions(rows).select(*LEDGER_ROWS.fieldNames())
         self.quarantine_log.commit(step, to_rejects(classify_versions(versions)))
         merged = self.log.commit(step, versions, note)
+        if auto_compact:
+            self.maybe_compact()
+        return merged
+
+    def maybe_compact(self) -> None:
+        """Compact when ``compact_every`` steps have been merged since the last snapshot."""
         snapshot_steps = self.snapshots.steps()
         since = [s for s in self.log.steps() if not snapshot_steps or s > snapshot_steps[-1]]
         if self.compact_every and len(since) >= self.compact_every:
             self.compact()
-        return merged
 
     def compact(self) -> None:
         """Write the current winners (valid or not) as a snapshot at the last step."""

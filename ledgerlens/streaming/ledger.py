@@ -74,8 +74,17 @@ def stream_ledger(spark: SparkSession, source: str, folder: str, max_files_per_t
 
 
 class MonthlyTable:
-    def __init__(self, spark: SparkSession, folder: str):
+    """Monthly totals keyed by (customer, month, type), newest epoch wins.
+
+    Every ``compact_every`` epochs the live rows are written once as a
+    snapshot; reads use the newest snapshot plus later epochs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
+        self.spark = spark
         self.log = CommitLog(spark, folder)
+        self.snapshots = CommitLog(spark, f"{folder.rstrip('/')}/_snapshots")
+        self.compact_every = compact_every
 
     def upsert(self, epoch: int, table: LedgerTable, batch: DataFrame) -> None:
         if self.log.committed(epoch):
@@ -102,9 +111,24 @@ class MonthlyTable:
             F.lit(int(epoch)).cast("long").alias("epoch"),
         )
         self.log.commit(epoch, rows)
+        done = self.snapshots.steps()
+        since = [e for e in self.log.steps() if not done or e > done[-1]]
+        if self.compact_every and len(since) >= self.compact_every:
+            last = self.log.steps()[-1]
+            live = self.read().select(
+                *MONTHLY_KEY, "total", "tx_count", F.lit(False).alias("deleted"), F.lit(last).cast("long").alias("epoch")
+            )
+            self.snapshots.commit(last, live)
+
+    def _rows(self) -> DataFrame:
+        done = self.snapshots.steps()
+        if not done:
+            return self.log.read(MONTHLY_SCHEMA)
+        later = [f for e, f in zip(self.log.steps(), self.log.data_folders()) if e > done[-1]]
+        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.snapshots.data_folders()[-1], *later)
 
     def read(self) -> DataFrame:
-        rows = self.log.read(MONTHLY_SCHEMA)
+        rows = self._rows()
         newest = F.row_number().over(Window.partitionBy(*MONTHLY_KEY).orderBy(F.desc("epoch")))
         return (
             rows.withColumn("_n", newest)
@@ -114,15 +138,18 @@ class MonthlyTable:
 
 
 def stream_monthly_cash_flow(spark: SparkSession, source: str, folder: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, compact_every: int = 32) -> DataFrame:
     """Keep monthly totals up to date from the streamed feed; returns the totals."""
-    table = LedgerTable(spark, f"{folder}/table")
-    monthly = MonthlyTable(spark, f"{folder}/monthly")
+    table = LedgerTable(spark, f"{folder}/table", compact_every)
+    monthly = MonthlyTable(spark, f"{folder}/monthly", compact_every)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        table.merge(int(epoch), batch)
+        # Compact only after the monthly step: it needs the versions this
+        # micro-batch supersedes to retract their old totals.
+        table.merge(int(epoch), batch, auto_compact=False)
         monthly.upsert(int(epoch), table, batch)
+        table.maybe_compact()
         batch.unpersist()
 
     _run(ledger_stream(spark, source, max_files_per_trigger), upsert, f"{folder}/checkpoint")

@@ -72,7 +72,7 @@ def test_stream_ingest_survives_restart(spark, raw, split_feed):
 
 def test_stream_monthly_totals(spark, raw, split_feed):
     folder = tempfile.mkdtemp(prefix="ledgerlens-monthly-")
-    got = stream_ledger_mod.stream_monthly_cash_flow(spark, split_feed, folder, max_files_per_trigger=1)
+    got = stream_ledger_mod.stream_monthly_cash_flow(spark, split_feed, folder, max_files_per_trigger=1, compact_every=2)
     assert _rows(got) == _rows(cashflow.monthly_cash_flow(ledger.current_ledger(raw)))
 
 
