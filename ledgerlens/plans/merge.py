@@ -80,6 +80,18 @@ class LedgerTable:
             return self.spark.createDataFrame([], LEDGER_ROWS)
         return self.spark.read.schema(LEDGER_ROWS).parquet(*folders)
 
+    def versions_through(self, step: int) -> DataFrame:
+        """Enough versions to know every winner as of ``step``: the newest
+        snapshot at or before it plus the steps after that snapshot."""
+        snaps = [(s, f) for s, f in zip(self.snapshots.steps(), self.snapshots.data_folders()) if s <= step]
+        after = snaps[-1][0] if snaps else None
+        folders = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s <= step and (after is None or s > after)]
+        if snaps:
+            folders = [snaps[-1][1]] + folders
+        if not folders:
+            return self.spark.createDataFrame([], LEDGER_ROWS)
+        return self.spark.read.schema(LEDGER_ROWS).parquet(*folders)
+
     def classified(self) -> DataFrame:
         return classify_versions(latest_versions(self.versions()))
 
@@ -158,9 +170,8 @@ def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFra
     if meta["step"] == last:
         return old
     new_steps = [s for s in steps if s > meta["step"]]
-    old_steps = [s for s in steps if s <= meta["step"]]
     delta = table.versions(new_steps)
-    earlier = table.versions(old_steps).join(delta.select("txn_ref").distinct(), "txn_ref", "left_semi")
+    earlier = table.versions_through(meta["step"]).join(delta.select("txn_ref").distinct(), "txn_ref", "left_semi")
     touched = delta.select("customer_id").union(earlier.select("customer_id")).distinct()
     affected_ledger = current.join(touched, "customer_id", "left_semi")
     recomputed = customer_features(affected_ledger, borrowers, F.lit(as_of))
