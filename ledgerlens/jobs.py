@@ -77,6 +77,11 @@ def ledger_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_quality_summary(tables.ledger_rows(spark, root))
 
 
+def ledger_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per load batch, rows loaded more than 30 days after their transaction date."""
+    return ledger.late_arrivals(tables.ledger_rows(spark, root))
+
+
 def ledger_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows, current transactions, distinct customers and rejects."""
     return ledger.ledger_counts(tables.ledger_rows(spark, root))

@@ -207,3 +207,24 @@ def ledger_counts(rows: DataFrame) -> DataFrame:
         F.count_distinct(F.when(valid, F.col("customer_id"))).cast("long").alias("customers"),
         F.count_if(~valid).cast("long").alias("rejected"),
     )
+
+
+def late_arrivals(rows: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per load batch: delivered rows, rows loaded more than ``late_days`` after
+    their (valid) transaction date, their share, and the longest delay.
+
+    One keyed aggregation by ``batch_id``, pre-aggregated on the map side, so a
+    batch holding a large share of the feed never lands whole in one task.
+    """
+    day = parsed_date(F.col("transaction_date"))
+    delay = F.datediff(F.to_date("loaded_at"), day)
+    late = F.col("loaded_at") > F.to_timestamp(F.date_add(day, late_days))
+    per_batch = rows.groupBy("batch_id").agg(
+        F.min(F.to_date("loaded_at")).alias("load_day"),
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(F.coalesce(late, F.lit(False))).cast("long").alias("late_rows"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )
+    return per_batch.select(
+        "batch_id", "load_day", "rows", "late_rows", (F.col("late_rows") / F.col("rows")).alias("late_share"), "max_delay_days"
+    )

@@ -83,3 +83,18 @@ SELECT outcome, CAST(sum(n) AS BIGINT) AS rows,
        CAST(sum(CASE WHEN late THEN n ELSE 0 END) AS BIGINT) AS late_rows
 FROM parts GROUP BY outcome
 """
+
+LEDGER_LATE_ARRIVALS_SQL = """
+WITH dated AS (
+  SELECT batch_id, loaded_at,
+    CASE WHEN length(transaction_date) = 10
+          AND strftime(try_strptime(transaction_date, '%Y-%m-%d'), '%Y-%m-%d') = transaction_date
+         THEN CAST(try_strptime(transaction_date, '%Y-%m-%d') AS DATE) END AS d
+  FROM ledger_rows
+)
+SELECT batch_id, min(CAST(loaded_at AS DATE)) AS load_day, count(*) AS rows,
+  count(*) FILTER (WHERE loaded_at > CAST(d + INTERVAL 30 DAY AS TIMESTAMPTZ)) AS late_rows,
+  count(*) FILTER (WHERE loaded_at > CAST(d + INTERVAL 30 DAY AS TIMESTAMPTZ)) / count(*) AS late_share,
+  CAST(max(date_diff('day', d, CAST(loaded_at AS DATE))) AS INTEGER) AS max_delay_days
+FROM dated GROUP BY batch_id
+"""

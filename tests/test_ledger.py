@@ -83,6 +83,7 @@ def test_counts(feed):
         ("ledger_rejects", ledger_sql.LEDGER_REJECTS_SQL),
         ("ledger_counts", ledger_sql.LEDGER_COUNTS_SQL),
         ("ledger_quality_summary", ledger_sql.LEDGER_QUALITY_SUMMARY_SQL),
+        ("ledger_late_arrivals", ledger_sql.LEDGER_LATE_ARRIVALS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
