@@ -1,7 +1,6 @@
 """Builds with no fixed output: quality laws, row laws and recovery of planted structure."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs

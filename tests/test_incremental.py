@@ -6,10 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens import jobs
 from ledgerlens.operators import cashflow, evaluation, scores
 from ledgerlens.plans import merge
-from ledgerlens.sources import export, ledger, schemas, tables
+from ledgerlens.sources import export, ledger, tables
 from ledgerlens.streaming import ledger as stream_ledger_mod
 from ledgerlens.streaming import scores as stream_scores
 from tests.support import data_dir
