@@ -585,10 +585,11 @@ def portfolio_build(spark: SparkSession, root: str) -> DataFrame:
     """The whole pipeline from the raw feed to one scored row per customer."""
     from ledgerlens.plans.portfolio import portfolio_build as build
 
-    return build(
-        spark,
-        tables.ledger_rows(spark, root),
-        tables.borrowers(spark, root),
-        tables.risk_scores(spark, root),
-        tree_model(spark, root),
-    )
+    return build(spark, tables.ledger_rows(spark, root), tables.borrowers(spark, root), tables.risk_scores(spark, root))
+
+
+def credit_model_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Train the default model and explain every customer's score with it."""
+    from ledgerlens.plans.credit import credit_model_explanations as explain
+
+    return explain(spark, model_matrix(spark, root))
