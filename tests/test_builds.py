@@ -64,3 +64,18 @@ def test_portfolio_build_gives_one_row_per_customer(spark):
     features = jobs.customer_features(spark, root)
     assert card.count() == features.count() == card.select("customer_id").distinct().count()
     assert card.where(F.col("explanation").isNull()).count() == 0
+
+
+def test_kmeans_assignment_is_at_nearest_member_mean(spark):
+    root = data_dir("sf0.001")
+    features = jobs.customer_features(spark, root)
+    segmented, model, _ = clustering.kmeans_segments(features, starts=3)
+    means, stds = model[0]["scale_mean"], model[0]["scale_std"]
+    pdf = features.select("customer_id", clustering.z_array(means, stds).alias("z")).join(
+        segmented.select("customer_id", "cluster"), "customer_id"
+    ).toPandas()
+    z = np.array([list(v) for v in pdf["z"]])
+    labels = pdf["cluster"].to_numpy()
+    centroids = np.array([z[labels == c].mean(axis=0) for c in range(3)])
+    nearest = np.argmin(((z[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2), axis=1)
+    assert np.array_equal(nearest, labels)

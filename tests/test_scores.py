@@ -95,3 +95,11 @@ def test_fairness_alert_rounds_the_gap(spark):
 def test_matches_reference_sql(spark, name, sql):
     root = data_dir("odd")
     assert_same(getattr(jobs, name)(spark, root), sql, root)
+
+
+def test_binned_auc_within_stated_error(spark):
+    ev = jobs.evaluation_set(spark, data_dir("sf0.01"))
+    exact = evaluation.roc_auc(ev).first()
+    binned = evaluation.roc_auc_binned(ev).first()
+    assert abs(exact["roc_auc"] - binned["roc_auc"]) <= 0.005
+    assert (exact["positives"], exact["negatives"]) == (binned["positives"], binned["negatives"])
