@@ -113,3 +113,16 @@ def test_smote_rows_lie_between_parents(spark):
     for c in clustering.FEATURE_COLUMNS:
         bounds = synthetic.agg(F.min(c), F.max(c)).first()
         assert lo[c] - 1e-9 <= bounds[0] and bounds[1] <= hi[c] + 1e-9
+
+
+def test_nearest_neighbours_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    # Made-up points on a coarse grid, so equal distances (ties) occur.
+    pts = {f"p{i:03d}": rng.integers(0, 4, size=2).astype(float) for i in range(60)}
+    rows = [(k, float(v[0]), float(v[1])) for k, v in pts.items()]
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double")
+    got = {r["customer_id"]: r["neighbours"] for r in training.nearest_neighbours(df, ["a", "b"], k=5, block_size=16).collect()}
+    ids = sorted(pts)
+    for key in ids:
+        others = sorted((float(np.linalg.norm(pts[key] - pts[o])), o) for o in ids if o != key)
+        assert got[key] == [o for _, o in others[:5]], key
