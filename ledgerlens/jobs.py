@@ -429,13 +429,15 @@ def bgnbd_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gamma_gamma_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Penalised maximum-likelihood Gamma-Gamma parameters on returning customers."""
+    """Penalised maximum-likelihood Gamma-Gamma parameters on returning customers; saved as a model row."""
     from ledgerlens.plans import clv
 
     summary = cashflow.purchase_summary(dated_ledger(spark, root))
     shared_dir(spark)
     returning = fitting.spend_fit_input(summary).checkpoint(eager=True)
     fit = fitting.fit_spend_model(returning) if returning.limit(1).count() else None
+    if fit is not None:
+        clv.save_model_row(spark, clv.ClvFits(None, fit), None)
     return clv.spend_fit_row(spark, fit)
 
 

@@ -32,6 +32,11 @@ def test_purchase_fit_is_a_local_minimum(summary):
     for _ in range(12):
         trial = fit.params * np.exp(rng.normal(scale=1e-2, size=4))
         assert _objective(evaluate, trial, fit.penalty) >= best - 1e-6 * abs(best)
+    for i in range(4):
+        for factor in (0.01, 0.1, 10.0, 100.0):
+            trial = fit.params.copy()
+            trial[i] *= factor
+            assert _objective(evaluate, trial, fit.penalty) >= best - 1e-6 * abs(best)
     assert np.all(fit.params < fitting.PURCHASE_BOUND)
 
 
@@ -44,6 +49,11 @@ def test_spend_fit_is_a_local_minimum(summary):
     for _ in range(12):
         trial = fit.params * np.exp(rng.normal(scale=1e-2, size=3))
         assert _objective(evaluate, trial, fit.penalty) >= best - 1e-6 * abs(best)
+    for i in range(3):
+        for factor in (0.01, 0.1, 10.0, 100.0):
+            trial = fit.params.copy()
+            trial[i] *= factor
+            assert _objective(evaluate, trial, fit.penalty) >= best - 1e-6 * abs(best)
 
 
 def test_silhouette_worked_case(spark):
