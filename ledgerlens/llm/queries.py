@@ -11,14 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontamination import contaminated
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import packed
+from ledgerlens.llm.repeated_passages import repeated_passages
 from ledgerlens.llm.storage import read_corpus_table
+from ledgerlens.llm.subword_classifier import held_out, scored, train
 from ledgerlens.llm.tokenize import token_pieces
 
 WINDOW = 4096
 TOKENIZER = "word_bpe_49k.json"  #: in the folder that TOKENIZER_DIR names
 END_ID = 2
+ACCEPTED = 0.7  #: score from which a text counts as class 1
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +38,29 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed(pieces, WINDOW).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it lies."""
+    return contaminated(read_corpus_table(spark, root, "documents"), read_corpus_table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels of three quarters of the ids."""
+    docs = read_corpus_table(spark, root, "documents").select(F.col("doc_id").alias("id"), "text")
+    labels = read_corpus_table(spark, root, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    model = train(docs, labels.where(~held_out(F.col("id"), 4, 2)))
+    return scored(docs, model).select(
+        F.col("id").alias("doc_id"),
+        held_out(F.col("id"), 4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= ACCEPTED).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier documents."""
+    return repeated_passages(read_corpus_table(spark, root, "documents"), 50).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
