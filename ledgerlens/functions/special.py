@@ -74,7 +74,7 @@ def hyp2f1_np(a, b, c, z, tolerance: float = 1e-17, block: int = 16) -> np.ndarr
             term = term * (a + k) * (b + k) / ((c + k) * (k + 1)) * z
             total = total + term
             k += 1
-        done = np.abs(term) <= tolerance * np.abs(total)
+        done = (np.abs(term) <= tolerance * np.abs(total)) | ~np.isfinite(total)
         result[idx[done]] = total[done]
         keep = ~done
         idx, a, b, c, z, term, total = (v[keep] for v in (idx, a, b, c, z, term, total))

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cashflow import customer_features
+from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features
 from ledgerlens.sources.ledger import classify_versions, latest_versions, to_current, to_rejects
 from ledgerlens.sources.schemas import LEDGER_ROWS
 from ledgerlens.streaming.store import CommitLog, fs_read_text
@@ -167,8 +167,9 @@ def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFra
         rebuilt = customer_features(current, borrowers)
         return features.write(last, rebuilt, {"step": last, "as_of": str(as_of)})
     old, meta = previous
+    attributes = borrowers.select("customer_id", *ATTRIBUTE_COLUMNS)
     if meta["step"] == last:
-        return old
+        return old.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left").select(*old.columns)
     new_steps = [s for s in steps if s > meta["step"]]
     delta = table.versions(new_steps)
     earlier = table.versions_through(meta["step"]).join(delta.select("txn_ref").distinct(), "txn_ref", "left_semi")
@@ -179,5 +180,7 @@ def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFra
     kept = old.join(touched, "customer_id", "left_anti").withColumn(
         "recency", F.when(F.col("frequency") > 0, F.col("recency") + shift).otherwise(F.col("recency")).cast("int")
     )
+    # labels and attributes change without a transaction, so every row takes them afresh
+    kept = kept.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left")
     refreshed = kept.select(*recomputed.columns).unionByName(recomputed)
     return features.write(last, refreshed, {"step": last, "as_of": str(as_of)})

@@ -56,7 +56,7 @@ def ledger_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(LEDGER_ROWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = split_source(source)
+    folder, pattern = split_source(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)

@@ -59,7 +59,7 @@ def score_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(RISK_SCORES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, pattern = split_source(source)
+    folder, pattern = split_source(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
@@ -87,7 +87,7 @@ def stream_score_decisions(spark: SparkSession, source: str, folder: str,
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/decisions")
+    return spark.read.schema(decided.schema).parquet(f"{folder}/decisions")
 
 
 def _latest_change(key, batches, state):

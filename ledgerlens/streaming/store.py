@@ -103,9 +103,13 @@ class CommitLog:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-def split_source(source: str) -> tuple[str, str | None]:
-    """(folder, file pattern) of a stream source given as a folder or a file path."""
-    name = source.rstrip("/").rsplit("/", 1)
-    if len(name) == 2 and (name[1].endswith(".parquet") or any(ch in name[1] for ch in "*?[")):
-        return name[0], name[1]
+def split_source(spark: SparkSession, source: str) -> tuple[str, str | None]:
+    """(folder, file pattern) of a stream source: a folder of part files, one file, or a pattern of files.
+
+    A table written by Spark is a folder even if its name ends in ``.parquet``.
+    """
+    fs, path = _fs(spark, source)
+    if any(ch in source for ch in "*?[") or (fs.exists(path) and fs.getFileStatus(path).isFile()):
+        folder, _, name = source.rstrip("/").rpartition("/")
+        return folder, name
     return source, None

@@ -46,6 +46,7 @@ def test_clv_build_scores_every_summary_customer(spark):
     bounds = built.agg(F.min("retention_probability"), F.max("retention_probability"), F.min("predicted_purchases")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0 and bounds[2] >= 0.0
     assert built.where(F.col("frequency") == 0).where(F.col("retention_probability") != 1.0).count() == 0
+    assert built.where("expected_avg_spend >= 0 and clv >= 0").count() == built.count()
 
 
 def test_segment_build_laws(spark):

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.operators import cashflow, evaluation, scores
 from ledgerlens.plans import merge
 from ledgerlens.sources import export, ledger, tables
@@ -60,6 +61,33 @@ def test_refresh_equals_rebuild(spark, raw):
                 assert a == b or a == pytest.approx(b, rel=1e-12), (key, c)
 
 
+def test_refresh_takes_changed_attributes_of_untouched_customers(spark, raw):
+    borrowers = tables.borrowers(spark, data_dir("odd"))
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"))
+    features = merge.FeatureTable(spark, tempfile.mkdtemp(prefix="ledgerlens-f-"))
+    groups = merge.batch_groups(raw, 300)
+    merge.merge_batches(table, raw, groups[:-1])
+    merge.refresh_features(spark, table, borrowers, features)
+    changed = borrowers.withColumn("loan_default", F.lit(1))
+    for upto in (len(groups) - 1, len(groups)):
+        merge.merge_batches(table, raw, groups[:upto])
+        got = merge.refresh_features(spark, table, changed, features).select("customer_id", "loan_default")
+        assert _rows(got) == _rows(cashflow.customer_features(table.current(), changed).select(*got.columns))
+
+
+@pytest.mark.parametrize("stored", ["folder", "file"])
+def test_stream_queries_read_tables_stored_either_way(spark, stored):
+    root = data_dir("sf0.001")
+    if stored == "folder":
+        root = tempfile.mkdtemp(prefix="ledgerlens-parts-")
+        for name in tables.SCHEMAS:
+            tables.read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    assert _rows(jobs.ledger_stream_ingest(spark, root)) == _rows(jobs.ledger_ingest(spark, root))
+    assert jobs.streaming_monthly_cash_flow(spark, root).count() == jobs.monthly_cash_flow(spark, root).count()
+    assert jobs.streaming_score_decisions(spark, root).count() == jobs.credit_score_decision(spark, root).count()
+    assert jobs.streaming_fairness_monitor(spark, root).count() == jobs.fairness_audit(spark, root).count()
+
+
 def test_stream_ingest_survives_restart(spark, raw, split_feed):
     folder = tempfile.mkdtemp(prefix="ledgerlens-stream-")
     stream_ledger_mod.stream_ledger(spark, split_feed, folder, max_files_per_trigger=2)
