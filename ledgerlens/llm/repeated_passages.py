@@ -7,10 +7,10 @@ digit down, and what has no equal in one pass is out of the next:
 1. A digit is a short gram chosen by content, the one with the smallest hash
    in each ``depth``-byte window, so equal windows choose the same gram.
    Suffixes are dealt out by this digit and sorted by it, then by the stretch
-   up to the next such gram.  A stretch also found in an earlier document is
-   repeated as a whole.
-2. Windows around a shared gram whose stretch is not repeated as a whole, at
-   the ends of a repeated passage, are sorted by all their bytes.
+   that all windows with this gram cover.  A stretch also found in an earlier
+   document is repeated as a whole.
+2. Only where a gram has several different stretches, at the ends of repeated
+   passages, are the windows themselves sorted by all their bytes.
 
 Equal groups that span documents are the repeated windows.  Bytes are compared
 by 64-bit hashes.  Every pass deals its keys into parts whose number grows
@@ -80,14 +80,11 @@ def digits(text: Prefix, bounds: np.ndarray, depth: int) -> tuple[np.ndarray, np
     return starts, np.cumsum(new) - 1, places, grams[places]
 
 
-def stretches(starts: np.ndarray, places: np.ndarray, bounds: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each gram, the window starts from it up to the next gram: from and to (may be none)."""
-    doc = np.searchsorted(bounds, places, "right")
-    upto = np.maximum(bounds[doc] - depth + 1, places)
-    if len(places) > 1:
-        same = doc[1:] == doc[:-1]
-        upto[:-1] = np.where(same, np.minimum(places[1:], upto[:-1]), upto[:-1])
-    return places, upto
+def stretches(starts: np.ndarray, chosen: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the windows of each gram cover: from and to."""
+    first = np.searchsorted(chosen, np.arange(chosen[-1] + 1 if len(chosen) else 0))
+    last = np.append(first[1:], len(chosen))[: len(first)] - 1
+    return starts[first], starts[last] + depth
 
 
 def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, slots: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -108,8 +105,8 @@ def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, slo
 def matches(dealt: DataFrame, shared_digit: bool) -> DataFrame:
     """Columns id and found: 2 * slot, plus 1 where an earlier document has the same key.
 
-    With ``shared_digit``, slots whose upper half of the key occurs in several
-    documents are returned too.
+    With ``shared_digit``, slots are returned too if other documents have the
+    upper half of the key with another lower half.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -129,7 +126,8 @@ def matches(dealt: DataFrame, shared_digit: bool) -> DataFrame:
         hit = earlier
         if shared_digit:
             new, n = spans(keys >> np.uint64(32))
-            hit = np.repeat(np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new), n)
+            several = (np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new)) & (keys[new] != keys[new + n - 1])
+            hit = earlier | np.repeat(several, n)
         ids, values = ids[hit], 2 * slots[hit].astype(np.int64) + earlier[hit]
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], values[order]
@@ -178,9 +176,8 @@ def repeated_passages(
             ids = batch["id"].to_numpy()
             for row, upto, data, bounds in slices(batch["text"]):
                 text = Prefix(data)
-                starts, _, places, grams = digits(text, bounds, depth)
-                begin, end = stretches(starts, places, bounds, depth)
-                whole = text.stretch(begin, np.minimum(end + depth - 1, bounds[-1]))
+                starts, chosen, places, grams = digits(text, bounds, depth)
+                whole = text.stretch(*stretches(starts, chosen, depth))
                 keys = (mix(grams) & np.uint64(0xFFFFFFFF00000000)) | (whole >> np.uint64(32))
                 doc = np.searchsorted(bounds, places, "right") - 1
                 slots = np.arange(len(places)) - np.searchsorted(places, bounds)[doc]
@@ -192,18 +189,12 @@ def repeated_passages(
 
     def settle(text: Prefix, data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Window starts known to be repeated, and those still open."""
-        bounds = np.array([0, len(data)])
-        starts, chosen, places, _ = digits(text, bounds, depth)
-        begin, end = stretches(starts, places, bounds, depth)
-        common, whole = np.zeros(len(places), bool), np.zeros(len(places), bool)
+        starts, chosen, places, _ = digits(text, np.array([0, len(data)]), depth)
+        several, whole = np.zeros(len(places), bool), np.zeros(len(places), bool)
         found = found[found >> 1 < len(places)]
-        common[found >> 1] = True
+        several[found >> 1] = True
         whole[found[found % 2 == 1] >> 1] = True
-        repeated = np.zeros(len(data) + 1, np.int64)
-        np.add.at(repeated, begin[whole & (end > begin)], 1)
-        np.add.at(repeated, end[whole & (end > begin)], -1)
-        repeated = np.cumsum(repeated)[starts] > 0
-        return starts[repeated], starts[~repeated & common[chosen]]
+        return starts[whole[chosen]], starts[(several & ~whole)[chosen]]
 
     def last_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,10 +244,11 @@ def repeated_passages(
                 ["_row", "n_bytes", "left", "spans"],
             )
 
-    joined = marked.join(ends, "id", "left").select("_row", "text", "grams", "windows")
+    joined = marked.where("grams is not null").join(ends, "id", "left").select("_row", "text", "grams", "windows")
+    clean = marked.where("grams is null").select("_row", "text", "grams", F.lit(None).cast("array<binary>").alias("windows"))
     span = StructType().add("start", LongType()).add("end", LongType())
     schema = StructType().add("_row", marked.schema["_row"].dataType).add("n_bytes", LongType()).add("left", BinaryType()).add("spans", ArrayType(span))
-    result = joined.mapInArrow(cut, schema)
+    result = joined.unionByName(clean).mapInArrow(cut, schema)
     left = F.decode("left", "UTF-8") if whole_characters else F.col("left")
     removed = F.col("n_bytes") - F.octet_length("left")
     return result.select(
