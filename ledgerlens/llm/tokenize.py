@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,8 @@ from ledgerlens.llm.wordarrays import slices
 CACHED_UNITS = 1 << 20  #: encodings a worker keeps before it starts afresh
 JOINED_RUNS = 2048
 
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_CLOSING = ".,;:!?*#$%&)-\"/|"  #: split off a unit's end; none of these ends a special token
 
 
 class UnitEncoder:
@@ -25,8 +29,8 @@ class UnitEncoder:
 
     Only for vocabularies that drop white space and mark word ends with
     ``</w>``: there the ids of a text are those of its units in order.  Units
-    of letters and closing punctuation skip the tokenizer's normaliser and
-    split pattern, which leave them as they are but for their case.
+    of letters skip the tokenizer's normaliser and split pattern, which leave
+    them as they are but for their case.
     """
 
     def __init__(self, path: str):
@@ -42,45 +46,61 @@ class UnitEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.runs: dict[str, np.ndarray] = {}
-        self.start = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.units: dict[str, int] = defaultdict(count().__next__)  # numbers new units as they come
+        self.parts: dict[str, int] = defaultdict(count().__next__)
+        self.first, self.second = array("i"), array("i")  # a unit is two parts: its body and closing punctuation
+        self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of each part in ids
+        self.ids = np.zeros(0, np.uint16 if len(self.closes) <= 1 << 16 else np.uint32)
 
     def _learn(self, units: list[str]) -> None:
-        parts = [_PLAIN.fullmatch(u) for u in units]
-        new = list({m[1].lower() for m in parts if m} - self.runs.keys())
-        for k in range(0, len(new), JOINED_RUNS):
-            some = new[k : k + JOINED_RUNS]
-            ids = np.array(self.letters.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            self.runs.update(zip(some, np.split(ids, ends[:-1]), strict=True))
-        other = list({m[2] for m in parts if m and m[2]} | {u for u, m in zip(units, parts, strict=True) if not m})
-        encoded = self.whole.encode_batch(other, add_special_tokens=False)
-        rest = {u: np.array(e.ids, np.uint32) for u, e in zip(other, encoded, strict=True)}
-        found = [
-            np.concatenate([self.runs[m[1].lower()], rest[m[2]]]) if m and m[2]
-            else self.runs[m[1].lower()] if m
-            else rest[unit]
-            for unit, m in zip(units, parts, strict=True)
-        ]
-        self.index.update(zip(units, range(len(self.index), len(self.index) + len(units)), strict=True))
-        self.start = np.append(self.start, self.start[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64))
-        self.ids = np.concatenate([self.ids, *found])
+        bodies, ends = [], []
+        for unit in units:
+            body = unit.rstrip(_CLOSING)
+            if body[-1:].isalnum():
+                ends.append(unit[len(body) :])
+                bodies.append(body.lower() if body.isascii() and body.isalpha() else body)
+            else:
+                ends.append("")
+                bodies.append(unit)
+        known = len(self.parts)
+        self.first.extend(map(self.parts.__getitem__, bodies))
+        self.second.extend(map(self.parts.__getitem__, ends))
+        new = list(islice(reversed(self.parts), len(self.parts) - known))[::-1]
+        simple = np.array([bool(_LETTERS.fullmatch(p)) for p in new], bool)
+        runs = [p for p, s in zip(new, simple, strict=True) if s]
+        others = self.whole.encode_batch([p for p, s in zip(new, simple, strict=True) if not s], add_special_tokens=False)
+        ids = np.array(
+            [i for k in range(0, len(runs), JOINED_RUNS)
+             for i in self.letters.encode(" ".join(runs[k : k + JOINED_RUNS]), add_special_tokens=False).ids],
+            self.ids.dtype,
+        )
+        order = np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])
+        sizes = np.concatenate(
+            [np.diff(np.flatnonzero(self.closes[ids]) + 1, prepend=0), np.array([len(e.ids) for e in others], np.int64)]
+        )
+        begin = np.cumsum(sizes) - sizes + len(self.ids)
+        place = np.argsort(order)
+        self.start, self.size = np.append(self.start, begin[place]), np.append(self.size, sizes[place])
+        self.ids = np.concatenate([self.ids, ids, *(np.array(e.ids, self.ids.dtype) for e in others)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and each text's bounds."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        units = [u for own in split for u in own]
-        if len(self.index) > CACHED_UNITS:
+        if not texts:
+            return self.ids[:0], np.zeros(1, np.int64)
+        counts = [1 + t.count(" ") + t.count("\n") for t in texts]
+        units = "\n".join(texts).replace("\n", " ").split(" ")
+        if len(self.units) > CACHED_UNITS:
             self.forget()
-        if new := list(set(units) - self.index.keys()):
-            self._learn(new)
-        at = np.fromiter(map(self.index.__getitem__, units), np.int64, len(units))
-        start, size = self.start[at], self.start[at + 1] - self.start[at]
+        known = len(self.units)
+        at = np.fromiter(map(self.units.__getitem__, units), np.int32, len(units))
+        if len(self.units) > known:
+            self._learn(list(islice(reversed(self.units), len(self.units) - known))[::-1])
+        both = np.empty(2 * len(at), np.int32)
+        both[::2], both[1::2] = np.frombuffer(self.first, np.int32)[at], np.frombuffer(self.second, np.int32)[at]
+        start, size = self.start[both], self.size[both]
         upto = np.concatenate(([0], np.cumsum(size)))
         ids = self.ids[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
-        return ids, upto[np.concatenate(([0], np.cumsum([len(own) for own in split])))]
+        return ids, upto[2 * np.concatenate(([0], np.cumsum(counts)))]
 
 
 @lru_cache(maxsize=1)
