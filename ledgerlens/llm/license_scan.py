@@ -11,8 +11,6 @@ decides.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ STEP = 4      #: words from one window to the next
 SHINGLE = 3   #: words
 BANDS = 16
 PERCENT = 80
+IN_WINDOW = WINDOW - SHINGLE + 1  #: shingles
 
 #: Public licence statements as they are put on works, by licence.
 STATEMENTS = [
@@ -43,26 +42,35 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    """Distinct hashes of all runs of ``SHINGLE`` words; with fewer words, none."""
+    """A hash of every run of ``SHINGLE`` words, in order; with fewer words, none."""
     at = F.sequence(F.lit(0), F.size(words) - SHINGLE)
     hashed = F.transform(at, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-    return F.when(F.size(words) >= SHINGLE, F.array_distinct(hashed)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(words) >= SHINGLE, hashed).otherwise(F.array().cast("array<bigint>"))
+
+
+def _windows(texts: DataFrame, step: int, around: int) -> DataFrame:
+    """One row per window of the column shingles, with columns near and w0, w1, ...
+
+    near holds the window's shingles and up to ``around`` more on either side,
+    so a row stays small however long its text is.  w0, w1, ... are the
+    window's own shingles; one at a text's end repeats its first.
+    """
+    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(step)))
+
+    def window(start: Column) -> Column:
+        low = F.greatest(start - around, F.lit(0))
+        near = F.slice("shingles", low + 1, start - low + IN_WINDOW + around)
+        return F.struct((start - low).alias("at"), near.alias("near"))
+
+    texts = texts.withColumn("window", F.explode(F.transform(starts, window))).drop("shingles")
+    texts = texts.select("*", "window.near", F.col("window.at").alias("at")).drop("window")
+    own = {f"w{i}": F.coalesce(F.get("near", F.col("at") + i), F.get("near", "at")) for i in range(IN_WINDOW)}
+    return texts.withColumns(own).drop("at")
 
 
-def _windows(texts: DataFrame, step: int) -> DataFrame:
-    """Add start and bands, the smallest shingle hash per hash function, of every window."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE, F.lit(0)), F.lit(step))
-    texts = texts.where(F.size("words") >= SHINGLE).withColumn("start", F.explode(starts))
-    hashes = {
-        f"_h{i}": F.when(
-            F.col("start") + i + SHINGLE <= F.size("words"),
-            F.xxhash64(*[F.get("words", F.col("start") + i + k) for k in range(SHINGLE)]),
-        )
-        for i in range(WINDOW - SHINGLE + 1)
-    }
-    texts = texts.withColumns(hashes)
-    smallest = {f"_b{k}": F.least(*[F.xxhash64(F.lit(k), F.col(h)) if h == "_h0" else F.when(F.col(h).isNotNull(), F.xxhash64(F.lit(k), F.col(h))) for h in hashes]) for k in range(BANDS)}
-    return texts.withColumns(smallest).drop(*hashes)
+def _bands() -> Column:
+    """The smallest of a window's shingles under every hash function."""
+    return F.array(*[F.least(*[F.xxhash64(F.lit(k), f"w{i}") for i in range(IN_WINDOW)]) for k in range(BANDS)])
 
 
 def license_statements(
@@ -76,28 +84,23 @@ def license_statements(
     distinct three-word shingles lie within its length around one window.
     Null and empty texts hold none; a repeated row gives its results once.
     """
-    spark = docs.sparkSession
     known = statements.select("license", "statement", _words(F.col("statement")).alias("words"))
-    bands = [f"_b{k}" for k in range(BANDS)]
-    known = _windows(known, 1).select("license", "statement", *bands).distinct().collect()
-    if not known:
-        return docs.limit(0).select(F.col(id_col), *[F.lit("").alias(c) for c in ("license", "statement")], F.lit(0.0).alias("containment"))
-    docs = docs.select(F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words"))
-    listed = [F.col(b).isin(list({r[b] for r in known})) for b in bands]
-    hits = _windows(docs, STEP).where(reduce(Column.__or__, listed))
-
-    rows = {(k, r[b], r["license"], r["statement"]) for r in known for k, b in enumerate(bands)}
-    index = spark.createDataFrame(sorted(rows), "band int, value long, license string, statement string")
-    longest = max(len(r["statement"].split()) for r in known) * 2 + WINDOW
-    around = F.slice("words", F.greatest(F.col("start") + 1 - longest, F.lit(1)), F.lit(2 * longest + WINDOW))
-    keys = F.explode(F.array(*[F.struct(F.lit(k).alias("band"), F.col(b).alias("value")) for k, b in enumerate(bands)]))
-    found = (
-        hits.select("_id", "start", around.alias("near"), keys.alias("key"))
-        .select("_id", "start", "near", "key.band", "key.value")
-        .join(F.broadcast(index), ["band", "value"])
-        .dropDuplicates(["_id", "start", "license", "statement"])
+    known = known.select("license", "statement", _shingles(F.col("words")).alias("shingles"))
+    longest = known.agg(F.max(F.size("shingles"))).first()[0] or 0
+    index = _windows(known.withColumn("own", F.array_distinct("shingles")), 1, 0)
+    index = index.select("license", "statement", "own", F.explode(_bands()).alias("band")).distinct()
+    rows = index.collect()  # a few for every word of the statements
+    listed = list({row.band for row in rows})
+    index = docs.sparkSession.createDataFrame(rows, index.schema)
+
+    texts = docs.select(F.col(id_col).alias("_id"), _words(F.col(text_col)).alias("words"))
+    texts = _windows(texts.select("_id", _shingles(F.col("words")).alias("shingles")), STEP, longest)
+    texts = texts.select("_id", "near", _bands().alias("bands"))
+    hits = texts.select("_id", "near", F.explode(F.filter("bands", lambda band: band.isin(listed))).alias("band"))
+    return (
+        hits.join(F.broadcast(index), "band")
+        .withColumn("containment", F.size(F.array_intersect("own", "near")) / F.size("own"))
+        .where(100 * F.col("containment") >= PERCENT)
+        .groupBy(F.col("_id").alias(id_col), "license", "statement")
+        .agg(F.max("containment").alias("containment"))
     )
-    own = _shingles(_words(F.col("statement")))
-    share = F.size(F.array_intersect(own, _shingles(F.col("near")))) / F.size(own)
-    found = found.withColumn("containment", share).where(100 * F.col("containment") >= PERCENT)
-    return found.groupBy(F.col("_id").alias(id_col), "license", "statement").agg(F.max("containment").alias("containment"))
