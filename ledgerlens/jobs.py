@@ -68,8 +68,10 @@ def ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Transactions whose latest version fails validation, with the reason."""
-    return ledger.ledger_rejects(tables.ledger_rows(spark, root))
+    """Write the quarantine: transactions whose latest version fails validation, with the reason."""
+    from ledgerlens.plans.ingest import write_quarantine
+
+    return write_quarantine(spark, tables.ledger_rows(spark, root))
 
 
 def ledger_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -151,10 +153,10 @@ def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Each customer's latest score per model version."""
-    from ledgerlens.plans.scores import upsert_latest_scores
+    """Each customer's latest score per model version, with the newest day merged into the table before it."""
+    from ledgerlens.plans.scores import daily_latest_scores
 
-    return upsert_latest_scores(spark, tables.risk_scores(spark, root))
+    return daily_latest_scores(spark, tables.risk_scores(spark, root))
 
 
 def score_recommendation(spark: SparkSession, root: str) -> DataFrame:

@@ -179,3 +179,34 @@ def test_latest_scores_upsert_in_two_halves(spark):
     # Merging scores that are already in the table changes nothing.
     again = upsert_latest_scores(spark, risk, previous=first_half, folder=tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/c")
     assert _rows(merged) == _rows(scores.latest_scores(risk)) == _rows(again)
+
+
+def test_newest_day_is_merged_into_the_table_before_it(spark):
+    from ledgerlens.plans.scores import daily_latest_scores
+
+    log = spark.sql(
+        """select * from values
+            ('a', 'v1', 1L, timestamp'2024-03-01 09:00:00', 0.1D),
+            ('a', 'v1', 2L, timestamp'2024-03-02 00:00:00', null),
+            ('b', 'v1', 3L, timestamp'2024-03-01 23:59:59', 0.3D),
+            ('c', 'v1', 4L, null, 0.4D),
+            ('c', 'v2', 5L, timestamp'2024-03-02 10:00:00', 0.5D)
+        as t(customer_id, model_version, score_id, scored_at, default_probability)"""
+    )
+    for _ in range(2):
+        folder = tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/table"
+        merged = daily_latest_scores(spark, log, folder)
+        assert {r.score_id for r in spark.read.parquet(f"{folder}/before").collect()} == {1, 3, 4}
+        assert {r.score_id for r in spark.read.parquet(f"{folder}/current").collect()} == {2, 3, 4, 5}
+        assert _rows(merged) == _rows(scores.latest_scores(log))
+    empty = daily_latest_scores(spark, log.limit(0), tempfile.mkdtemp(prefix="ledgerlens-ls-") + "/table")
+    assert empty.count() == 0
+
+
+def test_quarantine_is_written(spark, raw):
+    from ledgerlens.plans.ingest import write_quarantine
+
+    want = _rows(ledger.ledger_rejects(raw))
+    for _ in range(2):
+        folder = tempfile.mkdtemp(prefix="ledgerlens-q-") + "/quarantine"
+        assert _rows(write_quarantine(spark, raw, folder)) == want == _rows(spark.read.parquet(folder))
