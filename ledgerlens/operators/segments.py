@@ -212,14 +212,23 @@ def proxy_default_label(spending: DataFrame, segments: DataFrame, expense_ratio_
 
 
 def feature_histogram(values: DataFrame, column: str, bins: int = 50) -> DataFrame:
-    """Equal-width histogram over [min, max] with every bin present (empty ones as 0)."""
+    """Equal-width histogram over [min, max] with every bin present (empty ones as 0).
+
+    A value lies in the bin whose printed bounds hold it: the quotient can be
+    off by one at a bound, and comparing with the bounds settles it.
+    """
     x = F.col(column).cast("double")
     present = values.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
     bounds = present.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
     tagged = present.withColumn("_b", bounds)
     lo, hi = F.col("_b.lo"), F.col("_b.hi")
-    width = (hi - lo) / bins
-    index = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.floor((F.col("x") - lo) / width) + 1, F.lit(bins)))
+    below = F.floor((F.col("x") - lo) / ((hi - lo) / bins))
+    below = (
+        F.when(F.col("x") < lo + below * (hi - lo) / bins, below - 1)
+        .when(F.col("x") >= lo + (below + 1) * (hi - lo) / bins, below + 1)
+        .otherwise(below)
+    )
+    index = F.when(hi == lo, F.lit(1)).otherwise(F.least(below + 1, F.lit(bins)))
     counts = tagged.groupBy(index.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spark = values.sparkSession
     axis = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).withColumn("_b", bounds)

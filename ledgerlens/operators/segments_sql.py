@@ -183,14 +183,13 @@ FEATURE_HISTOGRAM_SQL = (
     + """
 , v AS (SELECT avg_monthly_income AS x FROM features WHERE avg_monthly_income IS NOT NULL),
 b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
-t AS (
-  SELECT CAST(CASE WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 50)) + 1, 50) END AS INTEGER) AS bin
-  FROM v, b
-), c AS (SELECT bin, count(*) AS n FROM t GROUP BY bin)
-SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 50 AS lower, lo + i * (hi - lo) / 50 AS upper,
-       coalesce(n, 0) AS count
-FROM range(1, 51) r(i) CROSS JOIN b LEFT JOIN c ON c.bin = r.i
-WHERE lo IS NOT NULL
+edges AS (
+  SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 50 AS lower, lo + i * (hi - lo) / 50 AS upper, hi = lo AS flat
+  FROM range(1, 51) r(i) CROSS JOIN b WHERE lo IS NOT NULL
+)
+SELECT bin, lower, upper, count(x) AS count
+FROM edges LEFT JOIN v ON CASE WHEN flat THEN bin = 1 ELSE x >= lower AND (x < upper OR bin = 50) END
+GROUP BY bin, lower, upper
 """
 )
 
