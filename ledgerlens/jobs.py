@@ -505,23 +505,12 @@ def credit_model_build(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ incremental builds
 
-# Merge steps used by the registered queries: batches are merged in
-# ascending order, several consecutive batches per step, so a whole feed
-# takes a bounded number of Spark jobs.
-MERGE_STEPS = 24
-
-
-def _batches_per_step(rows: DataFrame) -> int:
-    batches = rows.select(F.countDistinct("batch_id")).first()[0] or 1
-    return max(1, -(-batches // MERGE_STEPS))
-
 
 def ledger_merge_batches(spark: SparkSession, root: str) -> DataFrame:
     """Merge load batches in ascending order into a persisted ledger table."""
     from ledgerlens.plans.merge import ledger_merge_batches as merge
 
-    rows = tables.ledger_rows(spark, root)
-    return merge(spark, rows, batches_per_step=_batches_per_step(rows))
+    return merge(spark, tables.ledger_rows(spark, root))
 
 
 def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -529,14 +518,13 @@ def incremental_feature_refresh(spark: SparkSession, root: str) -> DataFrame:
     from ledgerlens.plans import merge
 
     rows = tables.ledger_rows(spark, root)
-    groups = merge.batch_groups(rows, _batches_per_step(rows))
-    half = len(groups) // 2
+    batches = merge.batch_ids(rows)
     table = merge.LedgerTable(spark, new_run_dir(spark, "ledger_table"))
     features = merge.FeatureTable(spark, new_run_dir(spark, "features_table"))
     borrowers = tables.borrowers(spark, root)
-    merge.merge_batches(table, rows, groups[:half] or groups)
+    merge.merge_batches(table, rows, batches[: (len(batches) + 1) // 2])
     merge.refresh_features(spark, table, borrowers, features)
-    merge.merge_batches(table, rows, groups[half:])
+    merge.merge_batches(table, rows, batches)
     return merge.refresh_features(spark, table, borrowers, features)
 
 

@@ -11,6 +11,7 @@ transaction.  Repeating or restarting a step leaves the table unchanged.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features
 from ledgerlens.sources.ledger import classify_versions, latest_versions, to_current, to_rejects
 from ledgerlens.sources.schemas import LEDGER_ROWS
-from ledgerlens.streaming.store import CommitLog, fs_read_text
+from ledgerlens.streaming.store import CommitLog, fs_list_names, fs_read_text
 from ledgerlens.workspace import new_run_dir
 
 
 class LedgerTable:
-    """``compact_every`` steps after the last snapshot, the winners are written
-    once as a new snapshot; reads use the newest snapshot plus later steps."""
+    """Now and then the winners are written as a snapshot (see ``maybe_compact``);
+    reads use the newest snapshot plus later steps."""
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
         self.spark = spark
@@ -50,10 +51,14 @@ class LedgerTable:
         return merged
 
     def maybe_compact(self) -> None:
-        """Compact when ``compact_every`` steps have been merged since the last snapshot."""
-        snapshot_steps = self.snapshots.steps()
-        since = [s for s in self.log.steps() if not snapshot_steps or s > snapshot_steps[-1]]
-        if self.compact_every and len(since) >= self.compact_every:
+        """Compact once ``compact_every`` steps, and as many as the snapshot covers, came after it.
+
+        Snapshots so double in reach: a long table is rewritten a few times
+        only, and a read meets at most as many later steps as the snapshot holds.
+        """
+        steps, snapshot_steps = self.log.steps(), self.snapshots.steps()
+        covered = sum(s <= snapshot_steps[-1] for s in steps) if snapshot_steps else 0
+        if self.compact_every and len(steps) - covered >= max(self.compact_every, covered):
             self.compact()
 
     def compact(self) -> None:
@@ -69,25 +74,19 @@ class LedgerTable:
     def versions(self, steps: list[int] | None = None) -> DataFrame:
         """Stored versions: of the given steps, or everything a read needs."""
         if steps is None:
-            snapshot_steps = self.snapshots.steps()
-            if not snapshot_steps:
-                return self.log.read(LEDGER_ROWS)
-            base = self.snapshots.data_folders()[-1]
-            later = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s > snapshot_steps[-1]]
-            return self.spark.read.schema(LEDGER_ROWS).parquet(base, *later)
-        folders = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s in set(steps)]
-        if not folders:
-            return self.spark.createDataFrame([], LEDGER_ROWS)
-        return self.spark.read.schema(LEDGER_ROWS).parquet(*folders)
-
-    def versions_through(self, step: int) -> DataFrame:
-        """Enough versions to know every winner as of ``step``: the newest
-        snapshot at or before it plus the steps after that snapshot."""
-        snaps = [(s, f) for s, f in zip(self.snapshots.steps(), self.snapshots.data_folders()) if s <= step]
-        after = snaps[-1][0] if snaps else None
-        folders = [f for s, f in zip(self.log.steps(), self.log.data_folders()) if s <= step and (after is None or s > after)]
-        if snaps:
-            folders = [snaps[-1][1]] + folders
+            return self.versions_through(None)
+        return self._read(self.log.data_folders(sorted(set(steps) & set(self.log.steps()))))
+
+    def versions_through(self, step: int | None) -> DataFrame:
+        """Enough versions to know every winner as of ``step`` (None: the last):
+        the newest snapshot at or before it plus the steps after that snapshot."""
+        snapshots = [s for s in self.snapshots.steps() if step is None or s <= step][-1:]
+        later = [
+            s for s in self.log.steps() if (step is None or s <= step) and (not snapshots or s > snapshots[0])
+        ]
+        return self._read(self.snapshots.data_folders(snapshots) + self.log.data_folders(later))
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], LEDGER_ROWS)
         return self.spark.read.schema(LEDGER_ROWS).parquet(*folders)
@@ -102,27 +101,54 @@ class LedgerTable:
         return to_rejects(self.classified())
 
 
-def batch_groups(rows: DataFrame, batches_per_step: int = 1) -> list[list[int]]:
-    """Load batch ids in ascending order, grouped into merge steps."""
-    ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
-    return [ids[i : i + batches_per_step] for i in range(0, len(ids), batches_per_step)]
+def batch_ids(rows: DataFrame) -> list[int]:
+    """Load batches of the feed in ascending order."""
+    return sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+
 
+def _by_batch(rows: DataFrame, folder: str) -> dict[int, str]:
+    """Write rows into one sub-folder for each load batch; returns the folders by batch.
 
-def merge_batches(table: LedgerTable, rows: DataFrame, groups: list[list[int]]) -> list[int]:
-    """Merge each group of batches in ascending order; returns the steps newly merged."""
-    merged = []
-    for group in groups:
-        step = int(group[-1])
-        part = rows.where(F.col("batch_id").isin(group))
-        if table.merge(step, part, note=json.dumps({"batches": [int(b) for b in group]})):
-            merged.append(step)
-    return merged
+    Dealing rows out by ranges of batch and reference keeps the files of small
+    batches few and spreads a large batch over several tasks.
+    """
+    dealt = rows.repartitionByRange("batch_id", "txn_ref").withColumn("batch", F.col("batch_id"))
+    dealt.write.partitionBy("batch").parquet(folder)
+    names = [n for n in fs_list_names(rows.sparkSession, folder) if n.startswith("batch=")]
+    return {int(n.removeprefix("batch=")): f"{folder}/{n}" for n in names}
 
 
-def ledger_merge_batches(spark: SparkSession, rows: DataFrame, folder: str | None = None,
-                         batches_per_step: int = 1) -> DataFrame:
+def merge_batches(table: LedgerTable, rows: DataFrame, batches: list[int] | None = None) -> list[int]:
+    """Merge load batches (default: all) one at a time in ascending order; returns those newly merged.
+
+    The feed is written once, split by batch, as each batch's latest versions;
+    its invalid versions go to the quarantine, split likewise.  Merging a batch
+    then only commits its folders, so the number of Spark jobs does not grow
+    with the number of batches.  A run that stops leaves whole batches merged,
+    and the next one goes on with the others.
+    """
+    merged = set(table.steps())
+    new = [b for b in (batch_ids(rows) if batches is None else sorted(batches)) if b not in merged]
+    if not new:
+        return []
+    columns = LEDGER_ROWS.fieldNames()
+    versions = latest_versions(rows.where(F.col("batch_id").isin(new)), columns, keys=("batch_id", "txn_ref"))
+    staged = f"{table.folder}/staged/{uuid.uuid4().hex}"
+    version_folders = _by_batch(versions, f"{staged}/versions")
+    written = table.spark.read.schema(LEDGER_ROWS).parquet(*version_folders.values())
+    invalid = classify_versions(written).where(F.col("reason").isNotNull())
+    reject_folders = _by_batch(to_rejects(invalid, "batch_id"), f"{staged}/quarantine")
+    for batch in new:
+        if batch in reject_folders:
+            table.quarantine_log.adopt(batch, reject_folders[batch])
+        table.log.adopt(batch, version_folders[batch])
+    table.maybe_compact()
+    return new
+
+
+def ledger_merge_batches(spark: SparkSession, rows: DataFrame, folder: str | None = None) -> DataFrame:
     table = LedgerTable(spark, folder or new_run_dir(spark, "ledger_table"))
-    merge_batches(table, rows, batch_groups(rows, batches_per_step))
+    merge_batches(table, rows)
     return table.current()
 
 
@@ -137,7 +163,7 @@ class FeatureTable:
         self.log = CommitLog(spark, folder)
 
     def latest(self) -> tuple[DataFrame, dict] | None:
-        folders = self.log.data_folders()
+        folders = self.log.data_folders(self.log.steps()[-1:])
         if not folders:
             return None
         meta = json.loads(fs_read_text(self.spark, f"{folders[-1]}._note"))

@@ -76,8 +76,10 @@ ANALYTIC_COLUMNS = [
 ]
 
 
-def latest_versions(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``txn_ref``: its version with the greatest ``loaded_at``.
+def latest_versions(
+    rows: DataFrame, columns: list[str] | None = None, keys: tuple[str, ...] = ("txn_ref",)
+) -> DataFrame:
+    """One row per ``keys``: the version with the greatest ``loaded_at``.
 
     A ``row_number() = 1`` filter over a window keyed by ``txn_ref``: Spark
     plans it as one shuffle by reference with a per-partition group limit
@@ -86,7 +88,7 @@ def latest_versions(rows: DataFrame, columns: list[str] | None = None) -> DataFr
     shuffle.
     """
     columns = columns or LEDGER_COLUMNS
-    newest = Window.partitionBy("txn_ref").orderBy(F.desc("loaded_at"))
+    newest = Window.partitionBy(*keys).orderBy(F.desc("loaded_at"))
     return (
         rows.select(*columns)
         .withColumn("_version", F.row_number().over(newest))
@@ -112,8 +114,8 @@ def to_current(classified: DataFrame) -> DataFrame:
     )
 
 
-def to_rejects(classified: DataFrame) -> DataFrame:
-    """Invalid classified versions in the quarantine layout."""
+def to_rejects(classified: DataFrame, *more: str) -> DataFrame:
+    """Invalid classified versions in the quarantine layout, with ``more`` of their columns."""
     return classified.where(F.col("reason").isNotNull()).select(
         "txn_ref",
         "customer_id",
@@ -122,6 +124,7 @@ def to_rejects(classified: DataFrame) -> DataFrame:
         F.col("transaction_date").alias("raw_date"),
         "transaction_amount",
         "transaction_type",
+        *more,
     )
 
 

@@ -124,8 +124,8 @@ class MonthlyTable:
         done = self.snapshots.steps()
         if not done:
             return self.log.read(MONTHLY_SCHEMA)
-        later = [f for e, f in zip(self.log.steps(), self.log.data_folders()) if e > done[-1]]
-        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.snapshots.data_folders()[-1], *later)
+        later = self.log.data_folders([e for e in self.log.steps() if e > done[-1]])
+        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(*self.snapshots.data_folders(done[-1:]), *later)
 
     def read(self) -> DataFrame:
         rows = self._rows()

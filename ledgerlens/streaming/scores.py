@@ -165,7 +165,7 @@ def stream_fairness_monitor(spark: SparkSession, source: str, borrowers: DataFra
     def fold(batch: DataFrame, epoch: int) -> None:
         if totals_log.committed(int(epoch)):
             return
-        folders = totals_log.data_folders()
+        folders = totals_log.data_folders(totals_log.steps()[-1:])
         if folders:
             previous = spark.read.schema(TOTALS_SCHEMA).parquet(folders[-1])
         else:
@@ -184,7 +184,7 @@ def stream_fairness_monitor(spark: SparkSession, source: str, borrowers: DataFra
         .start()
     )
     query.awaitTermination()
-    folders = totals_log.data_folders()
+    folders = totals_log.data_folders(totals_log.steps()[-1:])
     if not folders:
         return monitor_view(spark.createDataFrame([], TOTALS_SCHEMA))
     return monitor_view(spark.read.schema(TOTALS_SCHEMA).parquet(folders[-1]))

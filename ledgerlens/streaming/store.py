@@ -82,8 +82,10 @@ class CommitLog:
     def steps(self) -> list[int]:
         return [int(name) for name in fs_list_names(self.spark, f"{self.folder}/_commits") if name.isdigit()]
 
-    def data_folders(self) -> list[str]:
-        return [fs_read_text(self.spark, self._marker(s)).strip() for s in self.steps()]
+    def data_folders(self, steps: list[int] | None = None) -> list[str]:
+        """Folders of the given committed steps, or of all; opens only their markers."""
+        steps = self.steps() if steps is None else steps
+        return [fs_read_text(self.spark, self._marker(s)).strip() for s in steps]
 
     def commit(self, step: int, rows: DataFrame, note: str = "") -> bool:
         """Write ``rows`` for ``step`` and commit it; False if already committed."""
@@ -93,7 +95,13 @@ class CommitLog:
         rows.write.parquet(target)
         if note:
             fs_write_text(self.spark, f"{target}._note", note)
-        fs_write_text(self.spark, self._marker(step), target)
+        return self.adopt(step, target)
+
+    def adopt(self, step: int, folder: str) -> bool:
+        """Commit rows that ``folder`` already holds; False if already committed."""
+        if self.committed(step):
+            return False
+        fs_write_text(self.spark, self._marker(step), folder)
         return True
 
     def read(self, schema) -> DataFrame:

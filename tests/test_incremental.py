@@ -24,6 +24,12 @@ def raw(spark):
     return tables.ledger_rows(spark, data_dir("odd")).cache()
 
 
+@pytest.fixture(scope="module")
+def batched(spark, raw):
+    """The feed with its daily load batches folded into about a dozen, in the same order."""
+    return raw.withColumn("batch_id", F.floor(F.col("batch_id") / 60).cast("long")).cache()
+
+
 @pytest.fixture(scope="module")
 def split_feed(spark, raw):
     """The feed written as several files in load order, so streams see several micro-batches."""
@@ -32,24 +38,37 @@ def split_feed(spark, raw):
     return f"{folder}/feed"
 
 
-def test_merging_batches_equals_ingest_and_is_idempotent(spark, raw):
-    folder = tempfile.mkdtemp(prefix="ledgerlens-merge-")
-    table = merge.LedgerTable(spark, folder, compact_every=3)
-    groups = merge.batch_groups(raw, 40)
-    merged = merge.merge_batches(table, raw, groups)
-    assert merged and merge.merge_batches(table, raw, groups) == []
+def test_merging_stops_after_any_batch_and_goes_on(spark, batched):
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-merge-"), compact_every=3)
+    batches = merge.batch_ids(batched)
+    done = []
+    for upto in (1, 2, len(batches) // 2, len(batches)):
+        assert merge.merge_batches(table, batched, batches[:upto]) == batches[len(done):upto]
+        done = batches[:upto]
+        assert table.steps() == done
+        so_far = batched.where(F.col("batch_id") <= done[-1])
+        assert _rows(table.current()) == _rows(ledger.current_ledger(so_far))
+        assert _rows(table.rejects()) == _rows(ledger.ledger_rejects(so_far))
+    assert merge.merge_batches(table, batched) == []
     assert table.snapshots.steps()
-    assert _rows(table.current()) == _rows(ledger.current_ledger(raw))
-    assert _rows(table.rejects()) == _rows(ledger.ledger_rejects(raw))
 
 
-def test_refresh_equals_rebuild(spark, raw):
+def test_each_batch_leaves_its_own_invalid_versions_in_quarantine(spark, batched):
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-merge-"))
+    merge.merge_batches(table, batched)
+    batch = table.quarantine_log.steps()[0]
+    stored = spark.read.parquet(*table.quarantine_log.data_folders([batch]))
+    want = ledger.ledger_rejects(batched.where(F.col("batch_id") == batch))
+    assert _rows(stored.select(*want.columns)) == _rows(want)
+
+
+def test_refresh_equals_rebuild(spark, batched):
     borrowers = tables.borrowers(spark, data_dir("odd"))
     table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"), compact_every=4)
     features = merge.FeatureTable(spark, tempfile.mkdtemp(prefix="ledgerlens-f-"))
-    groups = merge.batch_groups(raw, 60)
-    for cut in (len(groups) // 3, 2 * len(groups) // 3, len(groups)):
-        merge.merge_batches(table, raw, groups[:cut])
+    batches = merge.batch_ids(batched)
+    for cut in (len(batches) // 3, 2 * len(batches) // 3, len(batches)):
+        merge.merge_batches(table, batched, batches[:cut])
         refreshed = merge.refresh_features(spark, table, borrowers, features)
         rebuilt = cashflow.customer_features(table.current(), borrowers)
         got = {r["customer_id"]: r for r in refreshed.collect()}
@@ -61,16 +80,16 @@ def test_refresh_equals_rebuild(spark, raw):
                 assert a == b or a == pytest.approx(b, rel=1e-12), (key, c)
 
 
-def test_refresh_takes_changed_attributes_of_untouched_customers(spark, raw):
+def test_refresh_takes_changed_attributes_of_untouched_customers(spark, batched):
     borrowers = tables.borrowers(spark, data_dir("odd"))
     table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"))
     features = merge.FeatureTable(spark, tempfile.mkdtemp(prefix="ledgerlens-f-"))
-    groups = merge.batch_groups(raw, 300)
-    merge.merge_batches(table, raw, groups[:-1])
+    batches = merge.batch_ids(batched)
+    merge.merge_batches(table, batched, batches[:-1])
     merge.refresh_features(spark, table, borrowers, features)
     changed = borrowers.withColumn("loan_default", F.lit(1))
-    for upto in (len(groups) - 1, len(groups)):
-        merge.merge_batches(table, raw, groups[:upto])
+    for upto in (len(batches) - 1, len(batches)):
+        merge.merge_batches(table, batched, batches[:upto])
         got = merge.refresh_features(spark, table, changed, features).select("customer_id", "loan_default")
         assert _rows(got) == _rows(cashflow.customer_features(table.current(), changed).select(*got.columns))
 
