@@ -102,11 +102,24 @@ def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, slo
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "ids", "counts", "keys", "slots"])
 
 
-def matches(dealt: DataFrame, shared_digit: bool) -> DataFrame:
+def runs_of(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal values."""
+    new = np.flatnonzero(np.concatenate(([True], x[1:] != x[:-1]))[: len(x)])
+    return new, np.diff(np.append(new, len(x)))
+
+
+def _table(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [[]] * len(types)
+    return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(types.items(), columns, strict=True)})
+
+
+def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
     """Columns id and found: 2 * slot, plus 1 where an earlier document has the same key.
 
     With ``shared_digit``, slots are returned too if other documents have the
-    upper half of the key with another lower half.
+    upper half of the key with another lower half.  What a part finds goes
+    back in one row for each block of documents, as a row for each document
+    would multiply the documents by the parts.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -117,32 +130,35 @@ def matches(dealt: DataFrame, shared_digit: bool) -> DataFrame:
         order = np.argsort(keys)
         keys, ids, slots = keys[order], ids[order], slots[order]
 
-        def spans(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            new = np.flatnonzero(np.concatenate(([True], x[1:] != x[:-1])))
-            return new, np.diff(np.append(new, len(x)))
-
-        new, n = spans(keys)
+        new, n = runs_of(keys)
         earlier = ids > np.repeat(np.minimum.reduceat(ids, new), n)
         hit = earlier
         if shared_digit:
-            new, n = spans(keys >> np.uint64(32))
+            new, n = runs_of(keys >> np.uint64(32))
             several = (np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new)) & (keys[new] != keys[new + n - 1])
             hit = earlier | np.repeat(several, n)
         ids, values = ids[hit], 2 * slots[hit].astype(np.int64) + earlier[hit]
+        block = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        block, ids, values = block[order], ids[order], values[order]
+        new, n = runs_of(block)
+        cells = [(int(block[i]), ids[i : i + k].tobytes(), values[i : i + k].tobytes()) for i, k in zip(new, n, strict=True)]
+        return _table(cells, {"block": pa.int32(), "ids": pa.binary(), "found": pa.binary()})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, values = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("ids", "found"))
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], values[order]
-        new, n = spans(ids) if len(ids) else (np.zeros(0, np.int64),) * 2
-        cells = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(new), [None, pa.py_buffer(np.append(new, len(ids)).astype(np.int64) * 8), pa.py_buffer(values)]
-        )
-        return pa.table({"id": ids[new], "found": cells.cast(pa.binary())})
+        new, n = runs_of(ids)
+        cells = [(int(ids[i]), values[i : i + k].tobytes()) for i, k in zip(new, n, strict=True)]
+        return _table(cells, {"id": pa.int64(), "found": pa.binary()})
 
-    found = dealt.groupBy("part").applyInArrow(run, "id long, found binary")
-    return found.groupBy("id").agg(F.collect_list("found").alias("found"))
+    found = dealt.groupBy("part").applyInArrow(run, "block int, ids binary, found binary")
+    return found.groupBy("block").applyInArrow(gather, "id long, found binary")
 
 
-def _values(cells: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(cells or []), np.int64)
+def _values(cell: bytes | None) -> np.ndarray:
+    return np.frombuffer(cell or b"", np.int64)
 
 
 def repeated_passages(
@@ -184,7 +200,7 @@ def repeated_passages(
                 yield deal(ids[row:upto], doc, keys, grams, slots, parts)
 
     numbered = rows.where("id is not null").select("id", "text")
-    shared = matches(numbered.mapInArrow(first_digits, _DEALT), True).withColumnRenamed("found", "grams")
+    shared = matches(numbered.mapInArrow(first_digits, _DEALT), True, parts).withColumnRenamed("found", "grams")
     marked = kept(rows.join(shared, "id", "left"), "shared-grams")
 
     def settle(text: Prefix, data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,10 +217,10 @@ def repeated_passages(
             data, bounds = text_bytes(batch["text"])
             ids = batch["id"].to_numpy()
             held: list[tuple[int, np.ndarray, np.ndarray]] = []
-            for i, cells in enumerate(batch["grams"].to_pylist()):
+            for i, cell in enumerate(batch["grams"].to_pylist()):
                 own = data[bounds[i] : bounds[i + 1]]
                 text = Prefix(own)
-                _, open_ = settle(text, own, _values(cells))
+                _, open_ = settle(text, own, _values(cell))
                 held.append((i, text.stretch(open_, open_ + depth), open_))
                 if sum(len(x[2]) for x in held) > 1 << 18 or i + 1 == len(ids):
                     keys, slots = (np.concatenate([x[k] for x in held]) for k in (1, 2))
@@ -213,7 +229,7 @@ def repeated_passages(
                     held = []
 
     open_windows = marked.where("grams is not null").select("id", "text", "grams").mapInArrow(last_digits, _DEALT)
-    ends = matches(open_windows, False).withColumnRenamed("found", "windows")
+    ends = matches(open_windows, False, parts).withColumnRenamed("found", "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,7 +261,7 @@ def repeated_passages(
             )
 
     joined = marked.where("grams is not null").join(ends, "id", "left").select("_row", "text", "grams", "windows")
-    clean = marked.where("grams is null").select("_row", "text", "grams", F.lit(None).cast("array<binary>").alias("windows"))
+    clean = marked.where("grams is null").select("_row", "text", "grams", F.lit(None).cast("binary").alias("windows"))
     span = StructType().add("start", LongType()).add("end", LongType())
     schema = StructType().add("_row", marked.schema["_row"].dataType).add("n_bytes", LongType()).add("left", BinaryType()).add("spans", ArrayType(span))
     result = joined.unionByName(clean).mapInArrow(cut, schema)

@@ -63,3 +63,9 @@ def test_whole_characters_rows_without_id_and_empty_table(spark):
     assert got == {1: passage, 2: "ab", None: passage}
     assert repeated_passages(docs.limit(0)).count() == 0
     assert dict(repeated_passages(docs).select(F.col("text")).dtypes) == {"text": "binary"}
+
+
+def test_many_parts_give_the_same_result(spark, rows, monkeypatch):
+    monkeypatch.setattr("ledgerlens.llm.repeated_passages.BYTES_PER_PART", 1000)
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.text)) for r in got} == brute_force(rows, 50)
