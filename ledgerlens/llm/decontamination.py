@@ -1,14 +1,15 @@
 """Find benchmark items copied into documents, by SimHash fingerprints of windows.
 
-Every benchmark item is covered by windows of at most half its words, each
-with a 64-bit SimHash: the majority of its words' hash bits.  Documents are
-fingerprinted at every position, once for each window size in use.  Cutting a
-fingerprint into one block more than the search radius means that two within
-the radius agree in at least one whole block, so block lookups find them all.
-The item-sized stretch around a hit is then compared shingle by shingle.
-
-An edited copy that is still similar enough has fewer edits than its item has
-windows, so at least one window is found unchanged.
+Every benchmark item is known by some of its shingles, each with a 64-bit
+SimHash: the majority of its words' hash bits.  Documents are fingerprinted at
+every position.  Cutting a fingerprint into one block more than the search
+radius means that two within the radius agree in at least one whole block, so
+block lookups find them all.  The item-sized stretch around a hit is then
+compared shingle by shingle.
+
+The shingles in the index weigh more than an edited copy may lack while it is
+similar enough, so at least one of them is in every such copy, wherever and
+however the copy was edited.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from ledgerlens.llm.wordarrays import Words, find_words, runs, slices, word_hash
 
 RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
-SIZES = (1, 2, 3, 4, 5, 7, 10, 14, 20, 28)
 ITEMS_PER_PASS = 20_000  #: bound on the items that tasks hold at once; more are searched in further passes
 
 _LANES = np.uint64(0x0101010101010101)
@@ -48,28 +48,36 @@ class Item(NamedTuple):
     item_id: object
     n_words: int
     shingles: np.ndarray  #: sorted, distinct
+    places: np.ndarray    #: where each shingle first is in the item
     weights: np.ndarray
 
 
 class Index:
-    """Fingerprints of benchmark windows, by window size and block value."""
+    """Fingerprints of benchmark shingles, by window size and block value."""
 
-    def __init__(self, rows: list[tuple[object, str]], words: int):
-        self.words, self.items = words, []
+    def __init__(self, rows: list[tuple[object, str]], words: int, percent: int):
+        self.words, self.percent, self.items = words, percent, []
         found = []
         for item_id, text in rows:
             data = np.frombuffer((text or "").encode(), np.uint8)
             hashes = word_hashes(find_words(data, np.array([0, len(data)]))) if len(data) else np.zeros(0, np.uint64)
             if len(hashes):
-                found.append((item_id, hashes, np.unique(runs(hashes, min(words, len(hashes))))))
-        every, used = np.unique(np.concatenate([s for _, _, s in found] or [np.zeros(0, np.uint64)]), return_counts=True)
-        windows = defaultdict(list)
-        for k, (item_id, hashes, shingles) in enumerate(found):
-            self.items.append(Item(item_id, len(hashes), shingles, 1 / used[np.searchsorted(every, shingles)]))
-            size = max(s for s in SIZES if s <= max(min(words, len(hashes)), len(hashes) // 2))
+                found.append((item_id, hashes, *np.unique(runs(hashes, min(words, len(hashes))), return_index=True, return_inverse=True)))
+        self.known, used = np.unique(np.concatenate([x[2] for x in found] or [np.zeros(0, np.uint64)]), return_counts=True)
+        windows, least = defaultdict(list), []
+        for k, (item_id, hashes, shingles, places, which) in enumerate(found):
+            weights = 1 / used[np.searchsorted(self.known, shingles)]
+            self.items.append(Item(item_id, len(hashes), shingles, places, weights))
+            order = np.argsort(-weights, kind="stable")
+            sums = np.cumsum(weights[order])
+            least.append(np.searchsorted(sums, sums[-1] * percent / 100 - 1e-6) + 1 if len(hashes) >= words else 0)
+            indexed = np.zeros(len(shingles), bool)
+            indexed[order[: np.searchsorted(sums, sums[-1] * (1 - percent / 100) + 1e-6, "right") + 1]] = True
+            size = min(words, len(hashes))
             own = fingerprints(hashes, size)
-            for at in {*range(0, len(own), size), len(own) - 1}:
-                windows[size].append((own[at], k, at))
+            windows[size] += [(own[at], k, at) for at in np.flatnonzero(indexed[which])]
+        self.n_words = np.array([x.n_words for x in self.items], int)
+        self.least = np.array(least, int)  #: shingles that a similar stretch shares with each item at least
         self.windows = {}
         for size, own in windows.items():
             prints, item, at = (np.array(x, kind) for x, kind in zip(zip(*own, strict=True), (np.uint64, int, int), strict=True))
@@ -80,9 +88,9 @@ class Index:
                 blocks.append((np.uint64(shift), order, np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))))
             self.windows[size] = prints, item, at, blocks
 
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Distinct (first word, item) of stretches that hold a window within the radius of one of the item's."""
-        found = [np.zeros((0, 2), int)]
+    def candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Distinct (text, item, first word) of stretches that hold a window within the radius of one of the item's."""
+        found = [np.zeros((0, 3), int)]
         for size, (prints, item, at, blocks) in self.windows.items():
             own = fingerprints(hashes, size)
             for shift, order, edges in blocks:
@@ -93,28 +101,51 @@ class Index:
                 first = np.repeat(edges[value[hit]] - np.cumsum(n[hit]) + n[hit], n[hit])
                 which = order[first + np.arange(len(where))]
                 near = np.bitwise_count(own[where] ^ prints[which]) <= RADIUS
-                found.append(np.stack([where[near] - at[which[near]], item[which[near]]], axis=1))
+                where, which = where[near], which[near]
+                text = np.searchsorted(words.first, where, "right") - 1
+                inside = where + size <= words.first[text + 1]
+                found.append(np.stack([text, item[which], where - at[which]], axis=1)[inside])
         return np.unique(np.concatenate(found), axis=0)
 
-    def similar(self, words: Words, hashes: np.ndarray, percent: int) -> list[tuple[int, object, float, int, int]]:
+    def similar(self, words: Words, hashes: np.ndarray) -> list[tuple[int, object, float, int, int]]:
         """Confirmed matches: text, item id, similarity, first word in the text, words."""
-        every, out = runs(hashes, self.words), {}
-        for start, k in self.candidates(hashes).tolist():
-            item = self.items[k]
-            inside = min(max(start, 0) + item.n_words // 2, len(hashes) - 1)
-            text = int(np.searchsorted(words.first, inside, "right")) - 1
-            start, end = max(start, words.first[text]), min(start + item.n_words, words.first[text + 1])
-            if end - start >= self.words and item.n_words >= self.words:
-                own = np.unique(every[start : end - self.words + 1])
-            else:
-                own = runs(hashes[start:end], max(1, end - start))
-            at = np.minimum(np.searchsorted(item.shingles, own), len(item.shingles) - 1)
-            both = item.shingles[at] == own
-            common = item.weights[at[both]].sum()
-            share = common / (item.weights.sum() + (~both).sum())
-            if 100 * share >= percent - 1e-9 and share > out.get((text, k), (0,))[0]:
-                out[text, k] = float(share), int(start - words.first[text]), int(end - start)
-        return [(text, self.items[k].item_id, *found) for (text, k), found in out.items()]
+        every, out, tried = runs(hashes, self.words), {}, set()
+        found = self.candidates(words, hashes)
+        if not len(found):
+            return []
+        # inserted or left out words move a similar stretch by at most a quarter of the item
+        text, k, start = found.T
+        n, low, high = self.n_words[k], words.first[text], words.first[text + 1]
+        begin = np.maximum(start - n // 4 - 1, low)
+        end = np.maximum(np.minimum(start + n + n // 4 + 1, high) - self.words + 1, begin)
+        at = np.minimum(np.searchsorted(self.known, every), len(self.known) - 1)
+        shared = np.concatenate(([0], np.cumsum(self.known[at] == every)))
+        shared = np.append(shared, np.full(len(hashes) + 1 - len(every), shared[-1]))
+        enough = shared[end] - shared[begin] >= self.least[k]
+        for text, k, start, begin, end in np.column_stack([found, begin, end])[enough].tolist():
+            item, starts = self.items[k], [start]
+            if item.n_words >= self.words:
+                at = np.minimum(np.searchsorted(item.shingles, every[begin:end]), len(item.shingles) - 1)
+                both = np.flatnonzero(item.shingles[at] == every[begin:end])
+                starts += np.unique(begin + both - item.places[at[both]]).tolist()
+            for first in starts:
+                if abs(first - start) > item.n_words // 4 + 1 or (text, k, first) in tried:
+                    continue
+                tried.add((text, k, first))
+                a, b = max(first, int(words.first[text])), min(first + item.n_words, int(words.first[text + 1]))
+                share = self.similarity(item, every, hashes, a, b)
+                if 100 * share >= self.percent - 1e-9 and share > out.get((text, k), (0,))[0]:
+                    out[text, k] = share, a - int(words.first[text]), b - a
+        return [(text, self.items[k].item_id, *match) for (text, k), match in out.items()]
+
+    def similarity(self, item: Item, every: np.ndarray, hashes: np.ndarray, start: int, end: int) -> float:
+        if end - start >= self.words and item.n_words >= self.words:
+            own = np.unique(every[start : end - self.words + 1])
+        else:
+            own = runs(hashes[start:end], max(1, end - start))
+        at = np.minimum(np.searchsorted(item.shingles, own), len(item.shingles) - 1)
+        both = item.shingles[at] == own
+        return float(item.weights[at[both]].sum() / (item.weights.sum() + (~both).sum()))
 
 
 def contaminated(
@@ -141,7 +172,7 @@ def contaminated(
     found = spark.createDataFrame([], schema)
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        index = spark.sparkContext.broadcast(Index([(r["item"], r["text"]) for r in own], words))
+        index = spark.sparkContext.broadcast(Index([(r["item"], r["text"]) for r in own], words, percent))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -149,7 +180,7 @@ def contaminated(
                     text = find_words(data, bounds)
                     if not len(text.start):
                         continue
-                    hits = index.value.similar(text, word_hashes(text), percent)
+                    hits = index.value.similar(text, word_hashes(text))
                     if hits:
                         doc, item, share, first, n = zip(*hits, strict=True)
                         yield pa.RecordBatch.from_arrays(

@@ -39,3 +39,33 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert all(0.8 <= r.similarity <= 1 for r in got)
     assert contaminated(documents, benchmark.limit(0)).count() == 0
     assert contaminated(documents.limit(0), benchmark).count() == 0
+
+
+def jaccard(a, b, size=5):
+    a, b = ({tuple(x[k : k + size]) for k in range(len(x) - size + 1)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_copies_with_any_edits_that_keep_them_similar_are_found(spark):
+    rng = random.Random(5)
+    items, docs = [], []
+    for n in range(22, 91):
+        item = [f"i{n}w{k}" for k in range(n)]
+        items.append((n, " ".join(item)))
+        ends = ["first", *item[1:-1], "last"]
+        copies = [ends, item[: n - (n - 4) // 5], item[(n - 4) // 5 :]]
+        for _ in range(6):  # both ends and as many more words as may change
+            copy = list(ends)
+            for k in rng.sample(range(n), n):
+                more = [*copy[:k], "other", *copy[k + 1 :]]
+                copy = more if jaccard(item, more) >= 0.8 else copy
+            copies.append(copy)
+        cut = rng.randrange(n)
+        longer = [*item[:cut], "put", "in", *item[cut:]]
+        if max(jaccard(item, longer[k : k + n]) for k in range(3)) >= 0.8:
+            copies.append(longer)
+        docs += [(n, " ".join(copy)) for copy in copies]
+        docs += [(n, " ".join(["before"] * 9 + copy + ["after"] * 9)) for copy in (ends, *copies[3:])]
+    documents = spark.createDataFrame([(i, n, text) for i, (n, text) in enumerate(docs)], "doc_id long, n long, text string")
+    got = contaminated(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, n) for i, (n, _) in enumerate(docs)}
