@@ -52,21 +52,46 @@ class Item(NamedTuple):
     weights: np.ndarray
 
 
+def item_words(text: str | None) -> np.ndarray:
+    data = np.frombuffer((text or "").encode(), np.uint8)
+    return word_hashes(find_words(data, np.array([0, len(data)]))) if len(data) else np.zeros(0, np.uint64)
+
+
+def shared_shingles(items: DataFrame, words: int) -> DataFrame:
+    """Shingles that several benchmark items have: shingle, n (items), passes (those that need it)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, text in zip(batch["pass"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                hashes = item_words(text)
+                if len(hashes):
+                    own = np.unique(runs(hashes, min(words, len(hashes)))).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), k)), pa.array(own)], ["pass", "shingle"])
+
+    each = items.select(F.col("pass").cast("long"), "text").mapInArrow(run, "pass long, shingle long")
+    return each.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("pass").alias("passes")).where("n > 1")
+
+
 class Index:
-    """Fingerprints of benchmark shingles, by window size and block value."""
+    """Fingerprints of benchmark shingles, by window size and block value.
+
+    ``shared`` and ``used`` are the shingles, sorted, that several items of the
+    whole benchmark have, and how many.
+    """
 
-    def __init__(self, rows: list[tuple[object, str]], words: int, percent: int):
+    def __init__(self, rows: list[tuple[object, str]], words: int, percent: int, shared: np.ndarray, used: np.ndarray):
         self.words, self.percent, self.items = words, percent, []
         found = []
         for item_id, text in rows:
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            hashes = word_hashes(find_words(data, np.array([0, len(data)]))) if len(data) else np.zeros(0, np.uint64)
+            hashes = item_words(text)
             if len(hashes):
                 found.append((item_id, hashes, *np.unique(runs(hashes, min(words, len(hashes))), return_index=True, return_inverse=True)))
-        self.known, used = np.unique(np.concatenate([x[2] for x in found] or [np.zeros(0, np.uint64)]), return_counts=True)
+        self.known = np.unique(np.concatenate([x[2] for x in found] or [np.zeros(0, np.uint64)]))
         windows, least = defaultdict(list), []
         for k, (item_id, hashes, shingles, places, which) in enumerate(found):
-            weights = 1 / used[np.searchsorted(self.known, shingles)]
+            weights = np.ones(len(shingles))
+            _, own, at = np.intersect1d(shingles, shared, assume_unique=True, return_indices=True)
+            weights[own] = 1 / used[at]
             self.items.append(Item(item_id, len(hashes), shingles, places, weights))
             order = np.argsort(-weights, kind="stable")
             sums = np.cumsum(weights[order])
@@ -145,7 +170,8 @@ class Index:
             own = runs(hashes[start:end], max(1, end - start))
         at = np.minimum(np.searchsorted(item.shingles, own), len(item.shingles) - 1)
         both = item.shingles[at] == own
-        return float(item.weights[at[both]].sum() / (item.weights.sum() + (~both).sum()))
+        foreign = (~both).sum() * item.weights.mean()
+        return float(item.weights[at[both]].sum() / (item.weights.sum() + foreign))
 
 
 def contaminated(
@@ -158,7 +184,8 @@ def contaminated(
     (where the best match lies).  Similarity is the shared part of the union
     of ``words``-word shingles of the item and an equally long stretch of the
     document, case of A-Z aside.  A shingle counts less the more benchmark
-    items have it.  An item with fewer words is one shingle and matches only
+    items have it, and one that the item lacks as much as the item's own do on
+    average.  An item with fewer words is one shingle and matches only
     as a whole.  Null, empty and blank texts and items match nothing; repeated
     documents each give their rows; items that repeat an id each give theirs.
     Empty tables give an empty result.
@@ -167,12 +194,18 @@ def contaminated(
     items = benchmark.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
     spark = docs.sparkSession
     passes = -(-items.count() // ITEMS_PER_PASS) or 1
+    items = items.withColumn("pass", F.pmod(F.xxhash64("item", "text"), F.lit(passes)))
+    shared = shared_shingles(items, words)
     id_type, item_type = docs.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {id_type}, item {item_type}, similarity double, first_word long, n_words long"
     found = spark.createDataFrame([], schema)
     for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        index = spark.sparkContext.broadcast(Index([(r["item"], r["text"]) for r in own], words, percent))
+        own = items.where(F.col("pass") == k).collect()
+        uses = shared.where(F.array_contains("passes", F.lit(k).cast("long"))).select("shingle", "n").toPandas()
+        shingles = uses["shingle"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(shingles)
+        rows = [(r["item"], r["text"]) for r in own]
+        index = spark.sparkContext.broadcast(Index(rows, words, percent, shingles[order], uses["n"].to_numpy()[order]))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -69,3 +69,18 @@ def test_copies_with_any_edits_that_keep_them_similar_are_found(spark):
     documents = spark.createDataFrame([(i, n, text) for i, (n, text) in enumerate(docs)], "doc_id long, n long, text string")
     got = contaminated(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(i, n) for i, (n, _) in enumerate(docs)}
+
+
+def test_passages_of_several_items_are_found_however_many_passes_search(spark, monkeypatch):
+    passage = [f"p{k}" for k in range(40)]
+    items = [(k, " ".join(passage)) for k in range(6)]
+    items += [(k, " ".join([*passage, *(f"q{k}w{n}" for n in range(12))])) for k in (6, 7)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    text = " ".join(["before", "first", *passage[1:-1], "last", "after"])
+    docs = spark.createDataFrame([(1, text), (2, items[6][1])], "doc_id long, text string")
+    found = lambda: {(r.doc_id, r.item_id): round(r.similarity, 9) for r in contaminated(docs, benchmark).collect()}
+    once = found()
+    assert set(once) == {(d, k) for d in (1, 2) for k in range(6)} | {(2, 6)}
+    assert once[1, 0] == round(34 / 38, 9)
+    monkeypatch.setattr("ledgerlens.llm.decontamination.ITEMS_PER_PASS", 3)
+    assert found() == once
