@@ -38,7 +38,8 @@ _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
-_DEALT = "part int, ids array<long>, counts binary, keys binary, slots binary"
+_DEALT = "part int, ids array<long>, counts binary, keys binary, digits binary"
+_FLAG = np.uint64(1)
 
 
 class Prefix:
@@ -87,7 +88,7 @@ def stretches(starts: np.ndarray, chosen: np.ndarray, depth: int) -> tuple[np.nd
     return starts[first], starts[last] + depth
 
 
-def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, slots: np.ndarray, parts: int) -> pa.RecordBatch:
+def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, digits: np.ndarray, parts: int) -> pa.RecordBatch:
     """One row for each part that gets some of the keys; entries stay in document order."""
     part = (by % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
@@ -96,10 +97,10 @@ def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, slo
     for p in np.flatnonzero(np.diff(edges)):
         own = order[edges[p] : edges[p + 1]]
         present, counts = np.unique(doc[own], return_counts=True)
-        rows.append((int(p), ids[present], counts.astype(np.int32).tobytes(), keys[own].tobytes(), slots[own].astype(np.int32).tobytes()))
+        rows.append((int(p), ids[present], counts.astype(np.int32).tobytes(), keys[own].tobytes(), digits[own].tobytes() if len(digits) else b""))
     columns = list(zip(*rows, strict=True)) or [[]] * 5
     types = [pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "ids", "counts", "keys", "slots"])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "ids", "counts", "keys", "digits"])
 
 
 def runs_of(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,30 +115,31 @@ def _table(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.Table:
 
 
 def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
-    """Columns id and found: 2 * slot, plus 1 where an earlier document has the same key.
+    """Columns id and found: keys of each document, with the last bit set where an earlier document has the same key.
 
-    With ``shared_digit``, slots are returned too if other documents have the
-    upper half of the key with another lower half.  What a part finds goes
-    back in one row for each block of documents, as a row for each document
-    would multiply the documents by the parts.
+    With ``shared_digit``, keys are returned too, without that bit, if other
+    documents have the digit with another key.  What a part finds goes back in
+    one row for each block of documents, as a row for each document would
+    multiply the documents by the parts.
     """
 
     def run(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         ids = table["ids"].combine_chunks().flatten().to_numpy()
         ids = np.repeat(ids, join("counts", np.int32))
-        keys, slots = join("keys", np.uint64), join("slots", np.int32)
-        order = np.argsort(keys)
-        keys, ids, slots = keys[order], ids[order], slots[order]
+        keys = join("keys", np.uint64)
+        digit = join("digits", np.uint32) if shared_digit else np.zeros(len(keys), np.uint32)
+        order = np.lexsort((keys, digit)) if shared_digit else np.argsort(keys)
+        keys, ids, digit = keys[order], ids[order], digit[order]
 
         new, n = runs_of(keys)
         earlier = ids > np.repeat(np.minimum.reduceat(ids, new), n)
         hit = earlier
         if shared_digit:
-            new, n = runs_of(keys >> np.uint64(32))
+            new, n = runs_of(digit)
             several = (np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new)) & (keys[new] != keys[new + n - 1])
             hit = earlier | np.repeat(several, n)
-        ids, values = ids[hit], 2 * slots[hit].astype(np.int64) + earlier[hit]
+        ids, values = ids[hit], keys[hit] & ~_FLAG | earlier[hit]
         block = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         block, ids, values = block[order], ids[order], values[order]
@@ -146,7 +148,7 @@ def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
         return _table(cells, {"block": pa.int32(), "ids": pa.binary(), "found": pa.binary()})
 
     def gather(table: pa.Table) -> pa.Table:
-        ids, values = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("ids", "found"))
+        ids, values = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("ids", np.int64), ("found", np.uint64)))
         order = np.argsort(ids, kind="stable")
         ids, values = ids[order], values[order]
         new, n = runs_of(ids)
@@ -158,7 +160,7 @@ def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
 
 
 def _values(cell: bytes | None) -> np.ndarray:
-    return np.frombuffer(cell or b"", np.int64)
+    return np.frombuffer(cell or b"", np.uint64)
 
 
 def repeated_passages(
@@ -194,10 +196,8 @@ def repeated_passages(
                 text = Prefix(data)
                 starts, chosen, places, grams = digits(text, bounds, depth)
                 whole = text.stretch(*stretches(starts, chosen, depth))
-                keys = (mix(grams) & np.uint64(0xFFFFFFFF00000000)) | (whole >> np.uint64(32))
                 doc = np.searchsorted(bounds, places, "right") - 1
-                slots = np.arange(len(places)) - np.searchsorted(places, bounds)[doc]
-                yield deal(ids[row:upto], doc, keys, grams, slots, parts)
+                yield deal(ids[row:upto], doc, whole, grams, mix(grams).astype(np.uint32), parts)
 
     numbered = rows.where("id is not null").select("id", "text")
     shared = matches(numbered.mapInArrow(first_digits, _DEALT), True, parts).withColumnRenamed("found", "grams")
@@ -205,27 +205,26 @@ def repeated_passages(
 
     def settle(text: Prefix, data: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Window starts known to be repeated, and those still open."""
-        starts, chosen, places, _ = digits(text, np.array([0, len(data)]), depth)
-        several, whole = np.zeros(len(places), bool), np.zeros(len(places), bool)
-        found = found[found >> 1 < len(places)]
-        several[found >> 1] = True
-        whole[found[found % 2 == 1] >> 1] = True
-        return starts[whole[chosen]], starts[(several & ~whole)[chosen]]
+        starts, chosen, _, _ = digits(text, np.array([0, len(data)]), depth)
+        whole = text.stretch(*stretches(starts, chosen, depth))
+        repeated = np.isin(whole | _FLAG, found)
+        several = np.isin(whole & ~_FLAG, found)
+        return starts[repeated[chosen]], starts[(several & ~repeated)[chosen]]
 
     def last_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
             ids = batch["id"].to_numpy()
-            held: list[tuple[int, np.ndarray, np.ndarray]] = []
+            held: list[tuple[int, np.ndarray]] = []
             for i, cell in enumerate(batch["grams"].to_pylist()):
                 own = data[bounds[i] : bounds[i + 1]]
                 text = Prefix(own)
                 _, open_ = settle(text, own, _values(cell))
-                held.append((i, text.stretch(open_, open_ + depth), open_))
-                if sum(len(x[2]) for x in held) > 1 << 18 or i + 1 == len(ids):
-                    keys, slots = (np.concatenate([x[k] for x in held]) for k in (1, 2))
-                    doc = np.repeat([x[0] for x in held], [len(x[2]) for x in held])
-                    yield deal(ids, doc, keys, keys, slots, parts)
+                held.append((i, text.stretch(open_, open_ + depth)))
+                if sum(len(x[1]) for x in held) > 1 << 18 or i + 1 == len(ids):
+                    keys = np.concatenate([x[1] for x in held])
+                    doc = np.repeat([x[0] for x in held], [len(x[1]) for x in held])
+                    yield deal(ids, doc, keys, keys, np.zeros(0, np.uint32), parts)
                     held = []
 
     open_windows = marked.where("grams is not null").select("id", "text", "grams").mapInArrow(last_digits, _DEALT)
@@ -239,9 +238,11 @@ def repeated_passages(
                 own = data[bounds[i] : bounds[i + 1]]
                 runs = np.zeros((0, 2), np.int64)
                 if grams:
-                    starts, _ = settle(Prefix(own), own, _values(grams))
-                    starts = np.concatenate([starts, _values(windows) >> 1])
-                    starts = starts[starts + depth <= len(own)]
+                    text = Prefix(own)
+                    starts, open_ = settle(text, own, _values(grams))
+                    if windows:
+                        again = np.isin(text.stretch(open_, open_ + depth) | _FLAG, _values(windows))
+                        starts = np.concatenate([starts, open_[again]])
                     cover = np.zeros(len(own) + 1, np.int64)
                     np.add.at(cover, starts, 1)
                     np.add.at(cover, starts + depth, -1)

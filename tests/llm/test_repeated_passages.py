@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeated_passages import repeated_passages
+from ledgerlens.llm.repeated_passages import Prefix, repeated_passages
 
 
 def brute_force(rows, depth):
@@ -69,3 +70,12 @@ def test_many_parts_give_the_same_result(spark, rows, monkeypatch):
     monkeypatch.setattr("ledgerlens.llm.repeated_passages.BYTES_PER_PART", 1000)
     got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.text)) for r in got} == brute_force(rows, 50)
+
+
+def test_different_stretches_whose_hashes_agree_in_32_bits_stay(spark):
+    # made up: the same 20 letters in different surroundings, chosen so that half of both hashes is equal
+    texts = ["qatnycjruonenrzqznofivarksufdqqcbbcmazicgtbgvkmqhw", "aeltqeqlrvpocdjqznofivarksufdqqcbbcyophyzsudmgidln"]
+    halves = {int(Prefix(np.frombuffer(t.encode(), np.uint8)).stretch(np.array([0]), np.array([50]))[0]) >> 32 for t in texts}
+    assert len(halves) == 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_passages(docs, 50).collect()} == {0: 0, 1: 0}
