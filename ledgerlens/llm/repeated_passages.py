@@ -14,7 +14,9 @@ digit down, and what has no equal in one pass is out of the next:
 
 Equal groups that span documents are the repeated windows.  Bytes are compared
 by 64-bit hashes.  Every pass deals its keys into parts whose number grows
-with the text, so a task's memory stays the same.
+with the text, so a task's memory stays the same.  Of equal keys in one slice
+of the text only the earliest document's is compared with other slices, and
+grams too common for one part are dealt by the whole stretch.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from ledgerlens.llm.wordarrays import mix, powers, slices, text_bytes
 
 GRAM = 20                #: bytes of the first digit
 BYTES_PER_PART = 32 << 20
+SAMPLE_BYTES = 16 << 20  #: text in which common grams are looked for
 
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -40,6 +43,7 @@ _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 _DEALT = "part int, ids array<long>, counts binary, keys binary, digits binary"
 _FLAG = np.uint64(1)
+_COMMON = np.uint32(0)   #: stands for the digit of grams that are dealt by the whole stretch
 
 
 class Prefix:
@@ -88,16 +92,36 @@ def stretches(starts: np.ndarray, chosen: np.ndarray, depth: int) -> tuple[np.nd
     return starts[first], starts[last] + depth
 
 
+def _block(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
 def deal(ids: np.ndarray, doc: np.ndarray, keys: np.ndarray, by: np.ndarray, digits: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row for each part that gets some of the keys; entries stay in document order."""
+    """One row for each part that gets some of the keys; entries stay in document order.
+
+    A document's equal keys are one entry.  Where a smaller id here has the
+    same key, the entry is settled: it goes to a part below 0, by its document.
+    """
+    order = np.argsort(keys, kind="stable")
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (doc[order][1:] != doc[order][:-1])
+    order = order[new]
+    first, n = runs_of(keys[order])
+    own = ids[doc[order]]
+    settled = np.zeros(len(keys), bool)
+    if len(own):
+        settled[order] = own > np.repeat(np.minimum.reduceat(own, first), n)
+    order = np.sort(order)
+    doc, keys, by, settled = doc[order], keys[order], by[order], settled[order]
+    digits = digits[order] if len(digits) else digits
     part = (by % np.uint64(parts)).astype(np.int64)
+    part[settled] = -1 - _block(ids[doc[settled]], parts)
     order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
     rows = []
-    for p in np.flatnonzero(np.diff(edges)):
-        own = order[edges[p] : edges[p + 1]]
+    for start, size in zip(*runs_of(part[order]), strict=True):
+        own = order[start : start + size]
         present, counts = np.unique(doc[own], return_counts=True)
-        rows.append((int(p), ids[present], counts.astype(np.int32).tobytes(), keys[own].tobytes(), digits[own].tobytes() if len(digits) else b""))
+        rows.append((int(part[own[0]]), ids[present], counts.astype(np.int32).tobytes(), keys[own].tobytes(), digits[own].tobytes() if len(digits) else b""))
     columns = list(zip(*rows, strict=True)) or [[]] * 5
     types = [pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["part", "ids", "counts", "keys", "digits"])
@@ -118,7 +142,8 @@ def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
     """Columns id and found: keys of each document, with the last bit set where an earlier document has the same key.
 
     With ``shared_digit``, keys are returned too, without that bit, if other
-    documents have the digit with another key.  What a part finds goes back in
+    documents have the digit with another key, or may have as the digit is
+    common.  What a part finds goes back in
     one row for each block of documents, as a row for each document would
     multiply the documents by the parts.
     """
@@ -133,14 +158,15 @@ def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
         keys, ids, digit = keys[order], ids[order], digit[order]
 
         new, n = runs_of(keys)
-        earlier = ids > np.repeat(np.minimum.reduceat(ids, new), n)
+        settled = table["part"][0].as_py() < 0
+        earlier = np.ones(len(ids), bool) if settled else ids > np.repeat(np.minimum.reduceat(ids, new), n)
         hit = earlier
         if shared_digit:
             new, n = runs_of(digit)
             several = (np.minimum.reduceat(ids, new) != np.maximum.reduceat(ids, new)) & (keys[new] != keys[new + n - 1])
-            hit = earlier | np.repeat(several, n)
+            hit = earlier | np.repeat(several | (digit[new] == _COMMON), n)
         ids, values = ids[hit], keys[hit] & ~_FLAG | earlier[hit]
-        block = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        block = _block(ids, parts)
         order = np.argsort(block, kind="stable")
         block, ids, values = block[order], ids[order], values[order]
         new, n = runs_of(block)
@@ -159,6 +185,34 @@ def matches(dealt: DataFrame, shared_digit: bool, parts: int) -> DataFrame:
     return found.groupBy("block").applyInArrow(gather, "id long, found binary")
 
 
+def entries(text: Prefix, bounds: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, stretch hash, gram hash and digit of all grams that windows choose."""
+    starts, chosen, places, grams = digits(text, bounds, depth)
+    whole = text.stretch(*stretches(starts, chosen, depth))
+    return np.searchsorted(bounds, places, "right") - 1, whole, grams, np.maximum(mix(grams).astype(np.uint32), _COMMON + np.uint32(1))
+
+
+def common_digits(docs: DataFrame, depth: int, size: int, parts: int) -> np.ndarray:
+    """Digits that a sample shows to make up more than a quarter of an average part.
+
+    They decide only where entries are compared, not what is found.
+    """
+    if parts == 1:
+        return np.zeros(0, np.uint32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in slices(batch["text"]):
+                _, whole, _, digit = entries(Prefix(data), bounds, depth)
+                digit, n = np.unique(digit[np.unique(whole, return_index=True)[1]], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(digit.astype(np.int64), -1)), pa.array(np.append(n, n.sum()))], ["digit", "n"])
+
+    sample = docs.select("text").sample(min(1.0, SAMPLE_BYTES / size), seed=1).mapInArrow(run, "digit long, n long")
+    top = sample.groupBy("digit").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "digit").limit(4 * parts + 1).collect()
+    total = max((row["n"] for row in top), default=0)
+    return np.array(sorted(row["digit"] for row in top if row["digit"] >= 0 and 4 * parts * row["n"] > total and row["n"] > 1), np.uint32)
+
+
 def _values(cell: bytes | None) -> np.ndarray:
     return np.frombuffer(cell or b"", np.uint64)
 
@@ -188,16 +242,15 @@ def repeated_passages(
     rows = docs.select(others.alias("_row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil((size + 1) / BYTES_PER_PART)
+    common = common_digits(rows, depth, size, parts)
 
     def first_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for row, upto, data, bounds in slices(batch["text"]):
-                text = Prefix(data)
-                starts, chosen, places, grams = digits(text, bounds, depth)
-                whole = text.stretch(*stretches(starts, chosen, depth))
-                doc = np.searchsorted(bounds, places, "right") - 1
-                yield deal(ids[row:upto], doc, whole, grams, mix(grams).astype(np.uint32), parts)
+                doc, whole, grams, digit = entries(Prefix(data), bounds, depth)
+                spread = np.isin(digit, common)
+                yield deal(ids[row:upto], doc, whole, np.where(spread, whole, grams), np.where(spread, _COMMON, digit), parts)
 
     numbered = rows.where("id is not null").select("id", "text")
     shared = matches(numbered.mapInArrow(first_digits, _DEALT), True, parts).withColumnRenamed("found", "grams")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.repeated_passages import Prefix, repeated_passages
+from ledgerlens.llm.repeated_passages import Prefix, common_digits, deal, entries, repeated_passages
 
 
 def brute_force(rows, depth):
@@ -79,3 +79,22 @@ def test_different_stretches_whose_hashes_agree_in_32_bits_stay(spark):
     assert len(halves) == 1
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in repeated_passages(docs, 50).collect()} == {0: 0, 1: 0}
+
+
+def test_periodic_text_and_common_grams_do_not_fill_one_part(spark, monkeypatch):
+    rng = random.Random(6)
+    dashes = [b"-" * 5000] * 20
+    bounds = np.arange(21) * 5000
+    doc, whole, grams, digit = entries(Prefix(np.frombuffer(b"".join(dashes), np.uint8)), bounds, 50)
+    dealt = deal(np.arange(20), doc, whole, grams, digit, 4).to_pylist()
+    assert sum(len(row["keys"]) // 8 for row in dealt) == 20
+    assert [row["ids"] for row in dealt if row["part"] >= 0] == [[0]]
+
+    monkeypatch.setattr("ledgerlens.llm.repeated_passages.BYTES_PER_PART", 1000)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    phrase = text(49)
+    rows = [(i, text(9) + phrase + rng.choice("xyz") + text(9)) for i in range(200)] + [(200 + i, "-" * (60 + i)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(common_digits(docs, 50, 14000, 15))
+    got = repeated_passages(docs, 50).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.text)) for r in got} == brute_force(rows, 50)
