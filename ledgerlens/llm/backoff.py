@@ -2,96 +2,34 @@
 
 A word pair's score is its count over the count of its first word; a pair seen
 only once falls back to a fraction of the second word's share of all words.
-Pairs are dealt out by their first word, so that one part has every count that
-a pair needs; pairs to fall back on go on to the part of their second word.
-Parts exchange packed arrays of hashes, and their number grows with the text.
-Words too common for one part are dealt by the whole pair, with their counts
-looked up.
+Words and pairs are counted over all texts, every pair gets its score once,
+and the scores are joined to the pairs of every document and summed.  In the
+joins, words and pairs too common for one task are spread over several.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import string
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import kept
-from ledgerlens.llm.wordarrays import find_words, mix, slices, word_hashes
 
 BACKOFF = 0.4
 LEAST_COUNT = 2             #: pairs seen less often count as unseen
-BYTES_PER_PART = 16 << 20
-SKETCH_BITS = 16
+BYTES_PER_PART = 16 << 20   #: text whose words one task should have at most
 
-_DEALT = "part int, ids array<long>, counts binary, keys binary"
-_LOW = np.uint64(0xFFFFFFFF)
 
-
-def _word_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit codes of all words (0 closes every text), and the text that each is in."""
-    words = find_words(data, bounds)
-    codes = np.maximum(word_hashes(words) >> np.uint64(32), np.uint64(1))
-    text = words.text_of
-    return np.insert(codes, words.first[1:], 0), np.insert(text, words.first[1:], np.arange(len(bounds) - 1))
-
-
-def _common_words(docs: DataFrame, parts: int) -> dict[int, int]:
-    """Exact counts of words that make up more than a quarter of an average part; at most 4 * parts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for _, _, data, bounds in slices(batch["text"]):
-                counts += np.bincount((_word_codes(data, bounds)[0] >> np.uint64(32 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["k", "n"])
-
-    cells = docs.select("text").mapInArrow(tally, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
-    cells = kept(cells, "word-tally")
-    total = cells.agg(F.sum("n")).first()[0] or 0
-    least = total / (4 * parts)
-    heavy = np.array([r["k"] for r in cells.where(F.col("n") > least).collect()], np.uint64)
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, bounds in slices(batch["text"]):
-                codes = _word_codes(data, bounds)[0]
-                codes, counts = np.unique(codes[np.isin(codes >> np.uint64(32 - SKETCH_BITS), heavy)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], ["k", "n"])
-
-    words = docs.select("text").mapInArrow(exact, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
-    return {r["k"]: r["n"] for r in words.where((F.col("n") > least) & (F.col("k") > 0)).collect()}
-
-
-def _deal(ids: np.ndarray, text: np.ndarray, keys: np.ndarray, part: np.ndarray) -> Iterator[tuple]:
-    order = np.lexsort((text, part))
-    parts, first = np.unique(part[order], return_index=True)
-    for p, own in zip(parts.tolist(), np.split(order, first[1:]), strict=True):
-        present, counts = np.unique(text[own], return_counts=True)
-        yield p, ids[present], counts.astype(np.int32).tobytes(), keys[own].tobytes()
-
-
-def _rows(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.Table:
-    columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-
-_TYPES = [pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-_NAMES = ["part", "ids", "counts", "keys"]
-
-
-def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids = table["ids"].combine_chunks().flatten().to_numpy()
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
-    return np.repeat(ids, counts), np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-
-
-def _sums(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found, which = np.unique(ids, return_inverse=True)
-    return found, np.bincount(which, values, len(found)), np.bincount(which, minlength=len(found))
+def _joined(rows: DataFrame, counts: DataFrame, key: str, most: int) -> DataFrame:
+    """Inner join on ``key``; keys counted more than ``most`` times go to as many more tasks."""
+    copies = F.ceil(F.col("n") / most)
+    common = counts.where(F.col("n") > most).select(key, copies.alias("_copies"))
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(common), key, "left")
+    rows = rows.withColumn("_salt", F.coalesce(F.pmod("_row", "_copies"), F.lit(0)).cast("long")).drop("_row", "_copies")
+    counts = counts.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (copies - 1).cast("long"))))
+    return rows.join(counts, [key, "_salt"]).drop("_salt")
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -101,84 +39,31 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the first) and per_word (the mean, null with fewer than two words).
     Letters A-Z count without case.  Null and empty texts have no words.  Rows
     that repeat an id are one document; rows without an id are left out, but
-    their words count.  An empty table gives an empty result.  Words are told
-    apart by 32 bits of hash besides those that choose their part.
+    their words count.  An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    parts = math.ceil(((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) + 1) / BYTES_PER_PART)
-    common = _common_words(docs, parts)
-    names, counts_of = np.array(sorted(common), np.uint64), np.array([common[k] for k in sorted(common)])
-    home = lambda word: (mix(word) % np.uint64(parts)).astype(np.int64)
-    nobody = np.iinfo(np.int64).min
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"].fill_null(nobody).to_numpy()
-            for row, upto, data, bounds in slices(batch["text"]):
-                codes, text = _word_codes(data, bounds)
-                first = np.flatnonzero(codes[:-1])
-                keys = codes[first] << np.uint64(32) | codes[first + 1]
-                part = np.where(np.isin(codes[first], names), home(keys), home(codes[first]))
-                yield from _rows(list(_deal(ids[row:upto], text[first], keys, part)), _NAMES, _TYPES).to_batches()
-
-    def score(table: pa.Table) -> pa.Table:
-        ids, keys = _read(table)
-        order = np.argsort(keys, kind="stable")
-        ids, keys = ids[order], keys[order]
-        word, second = keys >> np.uint64(32), keys & _LOW
-        new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        pair_count = np.repeat(np.diff(np.append(new, len(keys))), np.diff(np.append(new, len(keys))))
-        new = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
-        own, n = word[new], np.diff(np.append(new, len(word)))
-        if len(names):
-            at = np.minimum(np.searchsorted(names, own), len(names) - 1)
-            n_all = np.where(names[at] == own, counts_of[at], n)
-        else:
-            n_all = n
-        word_count = np.repeat(n_all, n)
-        follows, seen = second > 0, pair_count >= LEAST_COUNT
-        value = np.where(follows & seen, np.log(pair_count / word_count), 0.0)
-        found, total, words = _sums(ids, value)
-        # what falls back goes to the second word's part
-        open_ = follows & ~seen
-        rows = [(-1, found, words.astype(np.int32).tobytes(), total.tobytes())]
-        if open_.any():
-            text_ids, text = np.unique(ids[open_], return_inverse=True)
-            rows += _deal(text_ids, text, second[open_], home(second[open_]))
-        plain = own if not len(names) else own[~np.isin(own, names)]
-        n_plain = n if not len(names) else n[~np.isin(own, names)]
-        if len(plain):  # the word counts of this part: ids hold them
-            rows.append((int(home(plain[:1])[0]), n_plain, b"", plain.tobytes()))
-        return _rows(rows, _NAMES, _TYPES)
-
-    def fall_back(table: pa.Table) -> pa.Table:
-        is_count = np.array([len(c) == 0 for c in table["counts"].to_pylist()], bool)
-        of_words = table.filter(pa.array(is_count))
-        word = np.concatenate([np.frombuffer(b"".join(of_words["keys"].to_pylist()), np.uint64), names])
-        n = np.concatenate([of_words["ids"].combine_chunks().flatten().to_numpy(), counts_of]).astype(float)
-        order = np.argsort(word)
-        ids, keys = _read(table.filter(pa.array(~is_count)))
-        at = np.searchsorted(word[order], keys)
-        found, total, _ = _sums(ids, np.log(BACKOFF * n[order][at] / total_words))
-        return pa.table({"id": found, "n": np.zeros(len(found), np.int64), "value": total})
-
-    scored = kept(docs.mapInArrow(pairs, _DEALT).groupBy("part").applyInArrow(score, _DEALT), "pair-scores")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, counts, keys in zip(*(batch[c].to_pylist() for c in ("ids", "counts", "keys")), strict=True):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.frombuffer(counts, np.int32).astype(np.int64)), pa.array(np.frombuffer(keys))],
-                    ["id", "n", "value"],
-                )
-
-    settled = scored.where("part = -1").mapInArrow(unpack, "id long, n long, value double")
-    total_words = float(settled.agg(F.sum("n")).first()[0] or 0)
-    rest = scored.where("part >= 0").groupBy("part").applyInArrow(fall_back, "id long, n long, value double")
-    sums = settled.unionByName(rest).groupBy("id").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
-    every = docs.where("id is not null").select("id").distinct().join(sums, "id", "left")
-    n, value = F.coalesce("n", F.lit(0)), F.coalesce("value", F.lit(0.0))
-    return every.select(
-        F.col("id").alias(id_col), n.alias("n_words"), value.alias("log_probability"),
-        F.when(n > 1, value / (n - 1)).alias("per_word"),
+    plain = F.translate(F.coalesce(F.col(text_col), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.array_remove(F.split(plain, r"[\x20\x09-\x0D]+"), "")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), words.alias("words"))
+    of_words = kept(texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    total = of_words.agg(F.sum("n")).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = max(math.ceil((size + 1) / BYTES_PER_PART), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most = max(1, total // (4 * parts))
+
+    # no word has a space, so one between two words makes a pair
+    both = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("b"))
+    pairs = texts.select("id", F.inline(both).alias("a", "b")).where("b is not null").select("id", F.concat_ws(" ", "a", "b").alias("pair"))
+    of_pairs = pairs.groupBy("pair").agg(F.count("*").alias("pair_n"))
+    seen = F.col("pair_n") >= LEAST_COUNT
+    deciding = F.when(seen, F.substring_index("pair", " ", 1)).otherwise(F.substring_index("pair", " ", -1))
+    value = F.when(seen, F.log(F.col("pair_n") / F.col("n"))).otherwise(F.log(BACKOFF * F.col("n") / F.lit(float(total))))
+    scores = _joined(of_pairs.withColumn("word", deciding), of_words, "word", most)
+    scores = kept(scores.select("pair", F.col("pair_n").alias("n"), value.alias("value")), "pair-scores")
+
+    sums = _joined(pairs.where("id is not null"), scores, "pair", most).select("id", F.lit(0).alias("n"), "value")
+    every = texts.where("id is not null").select("id", F.size("words").alias("n"), F.lit(0.0).alias("value"))
+    sums = every.unionByName(sums).groupBy("id").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    return sums.select(
+        F.col("id").alias(id_col), F.col("n").alias("n_words"), F.col("value").alias("log_probability"),
+        F.when(F.col("n") > 1, F.col("value") / (F.col("n") - 1)).alias("per_word"),
     )

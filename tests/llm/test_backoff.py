@@ -32,3 +32,9 @@ def test_scores_equal_plain_counting(spark, monkeypatch, bytes_per_part):
 
 def test_empty_table(spark):
     assert backoff.backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_whose_hashes_agree_in_32_bits_are_counted_apart(spark):
+    docs = spark.createDataFrame([(1, "the w26419"), (2, "the w224579")], "doc_id long, text string")
+    got = {r.doc_id: r.log_probability for r in backoff.backoff_scores(docs).collect()}
+    assert got == {k: pytest.approx(math.log(0.4 / 4)) for k in (1, 2)}
