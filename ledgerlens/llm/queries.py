@@ -15,6 +15,7 @@ from ledgerlens.llm import toxicity
 from ledgerlens.llm.backoff import backoff_scores
 from ledgerlens.llm.decontamination import contaminated
 from ledgerlens.llm.license_scan import STATEMENTS, license_statements
+from ledgerlens.llm.mixing import mixed
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing import packed
 from ledgerlens.llm.quality_rules import base_failed, cheapest_first, first_failed, measures, rules
@@ -23,6 +24,7 @@ from ledgerlens.llm.storage import read_corpus_table
 from ledgerlens.llm.subword_classifier import held_out, scored, train
 from ledgerlens.llm.tokenize import token_pieces
 from ledgerlens.llm.url_filter import judged
+from ledgerlens.llm.whitening import whitened_components
 
 WINDOW = 4096
 TOKENIZER = "word_bpe_49k.json"  #: in the folder that TOKENIZER_DIR names
@@ -119,3 +121,13 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document's word sequence is under the counts of the whole corpus."""
     return backoff_scores(read_corpus_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, repeats included."""
+    return mixed(read_corpus_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def embedding_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the first four whitened principal components."""
+    return whitened_components(read_corpus_table(spark, root, "embeddings"))
