@@ -31,7 +31,7 @@ SET_PAIRS = [*combinations(range(len(LETTER_SETS)), 2)]
 BINS = 32            #: letters are counted in so many bins; sharing a bin never parts near words
 ROWS = 512           #: rows of one matrix product
 PART = 4096          #: words of a block that stay together
-COUNTED = 1 << 19    #: different words a task counts before it passes them on
+COUNTED = 1 << 18    #: different words a task counts before it passes them on
 
 _SET_OF = np.arange(256) % len(LETTER_SETS)
 for _number, _letters in enumerate(LETTER_SETS):
@@ -198,7 +198,7 @@ def spelling_variants(words: DataFrame, dominance: int = 2) -> DataFrame:
     without a form), n, n_near (near words) and form_n.  Null words are left
     out.  An empty table gives an empty result.
     """
-    words = words.where("word is not null").select("word", "n")
+    words = kept(words.where("word is not null").select("word", "n"), "counted-words")
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form"))).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     rows = words.join(near, "word", "left")

@@ -2,10 +2,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import spelling
-from ledgerlens.llm.spelling import near_words, spelling_variants, word_counts
+from ledgerlens.llm.spelling import SET_PAIRS, Words, near_pairs, near_words, spelling_variants, word_counts
 
 
 def one_edit(a, b):
@@ -27,10 +28,21 @@ def made_up_words(seed):
     return {w: rng.choice([1, 3, 3, 10, 40]) for w in sorted(words) if w}
 
 
-@pytest.mark.parametrize(("seed", "part", "rows"), [(1, 4096, 512), (2, 4096, 512), (3, 30, 7), (4, 30, 7), (5, 5, 50)])
-def test_near_words_equal_brute_force(spark, monkeypatch, seed, part, rows):
-    monkeypatch.setattr(spelling, "PART", part)
+@pytest.mark.parametrize("rows", [512, 7])
+def test_pairs_of_blocks_are_found_once(monkeypatch, rows):
     monkeypatch.setattr(spelling, "ROWS", rows)
+    words = [*made_up_words(3)]
+    keys = [Words(words).keys(pair) for pair in range(len(SET_PAIRS))]
+    dealt = sorted((key, len(w), pair, w) for pair, own in enumerate(keys) for key, w in zip(own.tolist(), words))
+    block, _, pair, own = zip(*dealt)
+    i, j = near_pairs(Words([*own]), np.array(block), np.array(pair), np.zeros(len(own), int))
+    got = Counter(frozenset((own[a], own[b])) for a, b in zip(i, j))
+    assert got == Counter(frozenset((a, b)) for a in words for b in words if a < b and one_edit(a, b))
+
+
+@pytest.mark.parametrize(("seed", "part"), [(1, 4096), (2, 4096), (4, 30), (5, 5)])
+def test_near_words_equal_brute_force(spark, monkeypatch, seed, part):
+    monkeypatch.setattr(spelling, "PART", part)
     words = made_up_words(seed)
     frame = spark.createDataFrame([*words.items()], "word string, n long")
     got = Counter(map(tuple, near_words(frame).collect()))
