@@ -54,6 +54,29 @@ def lgamma_np(x: np.ndarray) -> np.ndarray:
     return stirling - shift
 
 
+def digamma_np(x: np.ndarray) -> np.ndarray:
+    """Derivative of ln Gamma(x) for x > 0, by the same shift and the series' derivative."""
+    x = np.asarray(x, dtype=float)
+    y = x + _SHIFT
+    inv2 = 1.0 / (y * y)
+    value = np.log(y) - 0.5 / y - inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    for k in range(_SHIFT):
+        value = value - 1.0 / (x + k)
+    return value
+
+
+def trigamma_np(x: np.ndarray) -> np.ndarray:
+    """Second derivative of ln Gamma(x) for x > 0."""
+    x = np.asarray(x, dtype=float)
+    y = x + _SHIFT
+    inv2 = 1.0 / (y * y)
+    series = 1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * 5 / 66)))
+    value = 1.0 / y + 0.5 * inv2 + series * inv2 / y
+    for k in range(_SHIFT):
+        value = value + 1.0 / (x + k) ** 2
+    return value
+
+
 def hyp2f1_np(a, b, c, z, tolerance: float = 1e-17, block: int = 16) -> np.ndarray:
     """2F1(a, b; c; z) elementwise for 0 <= z < 1.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import (
     cashflow,
     clustering,
+    customers,
     evaluation,
     fitting,
     lifetime,
@@ -94,6 +95,13 @@ def ledger_enrich(spark: SparkSession, root: str) -> DataFrame:
     return cashflow.ledger_enrich(current_ledger(spark, root), tables.borrowers(spark, root))
 
 
+def customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of every ledger customer, ids reconciled with the borrower master, and unmatched borrowers."""
+    borrowers = tables.borrowers(spark, root)
+    matched = checkpointed(spark, customers.exact_matches(current_ledger(spark, root), borrowers))
+    return customers.reconciled_attributes(matched, borrowers)
+
+
 def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers per type and overall."""
     return cashflow.distinct_customers_approx(current_ledger(spark, root))
@@ -124,6 +132,13 @@ def customer_feature_build(spark: SparkSession, root: str) -> DataFrame:
     return build_customer_features(spark, dated_ledger(spark, root), tables.borrowers(spark, root))
 
 
+def feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's features as they were known at each month end; written as a table."""
+    from ledgerlens.plans.features import build_feature_snapshots
+
+    return build_feature_snapshots(spark, tables.ledger_rows(spark, root))
+
+
 def spending_features(spark: SparkSession, root: str) -> DataFrame:
     """Legacy per-customer spending profile."""
     return cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
@@ -179,6 +194,11 @@ def top_by_credit_score(spark: SparkSession, root: str, n: int = 5) -> DataFrame
     return scores.top_by_credit_score(tables.risk_scores(spark, root), n)
 
 
+def default_rate_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual default rate of the scored portfolio, month by month."""
+    return scores.default_rate_trend(tables.risk_scores(spark, root), tables.borrowers(spark, root))
+
+
 # ------------------------------------------------------------- evaluation
 
 
@@ -364,6 +384,13 @@ def clv_with_segment(spark: SparkSession, root: str) -> DataFrame:
     return lifetime.clv_with_segment(clv_scores(spark, root), segmented_features(spark, root))
 
 
+def clv_backtest(spark: SparkSession, root: str, model_id: str = "clv-2024q2") -> DataFrame:
+    """A saved model's predictions against what customers did after its last training date."""
+    cutoff = lifetime.fitted_through(tables.clv_models(spark, root), model_id)
+    summary = checkpointed(spark, cashflow.holdout_summary(current_ledger(spark, root), cutoff))
+    return lifetime.clv_backtest(summary, clv_model(spark, root, model_id), cutoff)
+
+
 # ------------------------------------------------------------ tree models
 
 
@@ -460,6 +487,14 @@ def segment_build(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, customer_features(spark, root))
 
 
+def segment_drift(spark: SparkSession, root: str, model_id: str = segments.DEFAULT_SEGMENT_MODEL) -> DataFrame:
+    """Whether each customer's saved and freshly built segment agree; writes the transition matrix."""
+    from ledgerlens.plans.segments import segment_drift as compare
+
+    model = segments.load_segment_model(tables.segment_models(spark, root), model_id)
+    return compare(spark, customer_features(spark, root), model)
+
+
 def feature_pca(spark: SparkSession, root: str) -> DataFrame:
     """Projections on the top three principal components of the standardised features."""
     return clustering.pca_projection(checkpointed(spark, feature_standardize(spark, root)))
@@ -503,6 +538,13 @@ def credit_model_build(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, model_matrix(spark, root))
 
 
+def credit_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Score every labelled customer with a default model that never saw them."""
+    from ledgerlens.plans.credit import credit_model_cross_validation as validate
+
+    return validate(spark, model_matrix(spark, root))
+
+
 # ------------------------------------------------------ incremental builds
 
 

@@ -10,6 +10,8 @@ need no join against the customer table.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -267,6 +269,42 @@ def purchase_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def holdout_summary(ledger: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """Purchase summary up to ``cutoff`` beside what each customer spent after it.
+
+    Both sides come from the same aggregation over expense days.  T counts to
+    the cutoff.  ``latest`` is the customer's last expense day of all.
+    Customers whose first expense comes after the cutoff are included, with a
+    null frequency: their days still count for how far the ledger reaches.
+    """
+    days = ledger.where(_is(EXPENSE)).groupBy("customer_id", "transaction_date").agg(
+        F.sum("transaction_amount").alias("day_total")
+    )
+    day, total = F.col("transaction_date"), F.col("day_total")
+    before = day <= F.lit(cutoff)
+    per_customer = days.groupBy("customer_id").agg(
+        F.min(day).alias("first"),
+        F.max(F.when(before, day)).alias("last"),
+        F.count_if(before).alias("n"),
+        F.sum(F.when(before, total)).alias("sum_total"),
+        F.min_by(total, day).alias("first_total"),
+        F.count_if(~before).alias("actual_purchases"),
+        F.coalesce(F.sum(F.when(~before, total)), F.lit(0)).cast("decimal(28,2)").alias("actual_spend"),
+        F.max(day).alias("latest"),
+    )
+    repeat_mean = (F.col("sum_total") - F.col("first_total")).cast("double") / (F.col("n") - 1)
+    return per_customer.select(
+        "customer_id",
+        F.when(F.col("n") > 0, F.col("n") - 1).cast("double").alias("frequency"),
+        F.datediff("last", "first").cast("double").alias("recency"),
+        F.datediff(F.lit(cutoff), F.col("first")).cast("double").alias("T"),
+        F.when(F.col("n") > 1, repeat_mean).otherwise(F.lit(0.0)).alias("monetary_value"),
+        F.col("actual_purchases").cast("long").alias("actual_purchases"),
+        "actual_spend",
+        "latest",
+    )
+
+
 def span_summary(ledger: DataFrame) -> DataFrame:
     """Legacy summary: expense span in days and 30-day months, age T, mean expense."""
     expenses = ledger.where(_is(EXPENSE))

@@ -242,3 +242,17 @@ def feature_histogram(values: DataFrame, column: str, bins: int = 50) -> DataFra
             F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         )
     )
+
+
+def segment_transitions(drift: DataFrame) -> DataFrame:
+    """How many customers moved between each two segments, and their share of the saved one.
+
+    All nine pairs are there; a share of a segment without customers is null.
+    """
+    name = F.explode(F.array(*map(F.lit, SEGMENT_NAMES)))
+    pairs = drift.sparkSession.range(1).select(name.alias("saved_segment")).select("saved_segment", name.alias("fresh_segment"))
+    counts = drift.groupBy("saved_segment", "fresh_segment").agg(F.count(F.lit(1)).alias("n"))
+    of_saved = F.sum("customers").over(Window.partitionBy("saved_segment"))
+    return pairs.join(counts, ["saved_segment", "fresh_segment"], "left").select(
+        "saved_segment", "fresh_segment", F.coalesce("n", F.lit(0)).cast("long").alias("customers")
+    ).withColumn("share", F.when(of_saved > 0, F.col("customers") / of_saved))

@@ -4,7 +4,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
-from ledgerlens.operators import clustering, evaluation
+from ledgerlens.operators import clustering, evaluation, segments
+from ledgerlens.operators.training import cross_validation_folds
+from ledgerlens.operators.trees import MATRIX_COLUMNS
+from ledgerlens.plans.credit import credit_model_cross_validation
+from ledgerlens.plans.segments import segment_drift
+from ledgerlens.sources import tables
 from tests.support import data_dir
 
 
@@ -80,3 +85,59 @@ def test_kmeans_assignment_is_at_nearest_member_mean(spark):
     centroids = np.array([z[labels == c].mean(axis=0) for c in range(3)])
     nearest = np.argmin(((z[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert np.array_equal(nearest, labels)
+
+
+def test_segment_drift_writes_every_transition(spark, tmp_path):
+    root = data_dir("sf0.001")
+    features = jobs.customer_features(spark, root)
+    model = segments.load_segment_model(tables.segment_models(spark, root))
+    drift = segment_drift(spark, features, model, str(tmp_path / "drift")).toPandas()
+    saved = jobs.segment_assign(spark, root).toPandas().set_index("customer_id")["segment"]
+    assert len(drift) == features.count() and (drift["customer_id"].map(saved) == drift["saved_segment"]).all()
+    assert (drift["agrees"] == (drift["saved_segment"] == drift["fresh_segment"])).all()
+    matrix = spark.read.parquet(str(tmp_path / "drift" / "transitions")).toPandas()
+    want = drift.groupby(["saved_segment", "fresh_segment"]).size()
+    assert len(matrix) == 9 and matrix["customers"].sum() == len(drift)
+    for row in matrix.itertuples():
+        assert row.customers == want.get((row.saved_segment, row.fresh_segment), 0)
+        assert row.share == row.customers / (drift["saved_segment"] == row.saved_segment).sum()
+
+
+def test_transitions_of_an_empty_segment_have_no_share(spark):
+    names = segments.SEGMENT_NAMES
+    moved = spark.createDataFrame([(names[0], names[1]), (names[0], names[1]), (names[0], names[0])], "saved_segment string, fresh_segment string")
+    got = {(r.saved_segment, r.fresh_segment): (r.customers, r.share) for r in segments.segment_transitions(moved).collect()}
+    assert len(got) == 9 and got[names[0], names[1]] == (2, 2 / 3) and got[names[0], names[2]] == (0, 0.0)
+    assert got[names[1], names[1]] == (0, None)
+
+
+def labelled_matrix(spark, labels):
+    """Made-up customers whose savings ratio tells their label apart."""
+    rows = [
+        (f"C{i}", *[float(label) if c == "savings_ratio" else float((7 * i) % 11) for c in MATRIX_COLUMNS], label)
+        for i, label in enumerate(labels)
+    ]
+    return spark.createDataFrame(rows, ["customer_id", *MATRIX_COLUMNS, "loan_default"])
+
+
+def test_cross_validation_scores_customers_it_has_not_seen(spark, tmp_path):
+    matrix = labelled_matrix(spark, [1] * 13 + [0] * 41)
+    folder = str(tmp_path / "cv")
+    got = credit_model_cross_validation(spark, matrix, folder, n_trees=3).toPandas()
+    assert sorted(got["customer_id"]) == sorted(f"C{i}" for i in range(54))
+    sizes = got.groupby(["loan_default", "fold"]).size().unstack()
+    assert (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all() and list(sizes) == [0, 1, 2, 3, 4]
+    assert (got["predicted_class"] == got["loan_default"]).all()
+    folds = cross_validation_folds(matrix.repartition(5)).toPandas().set_index("customer_id")["fold"]
+    assert (got["customer_id"].map(folds) == got["fold"]).all()
+    assert spark.read.parquet(f"{folder}/roc_auc").where("roc_auc = 1").count() == 5
+    for fold in range(5):
+        rows = spark.read.parquet(f"{folder}/balanced/{fold}")
+        assert rows.where("loan_default = 0").count() == rows.where("loan_default = 1").count()
+        assert not {r[0] for r in rows.select("customer_id").collect()} & set(got.loc[got["fold"] == fold, "customer_id"])
+
+
+def test_cross_validation_with_a_single_label_elsewhere(spark):
+    got = credit_model_cross_validation(spark, labelled_matrix(spark, [0] * 7 + [1]), n_trees=2).toPandas()
+    lone = got[got["fold"] == got.loc[got["loan_default"] == 1, "fold"].iloc[0]]
+    assert (lone["default_probability"] == 0).all() and (lone["predicted_class"] == 0).all()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import clustering, fitting, training
+from ledgerlens.operators.neighbours import nearest_neighbours
 from tests.support import data_dir
 
 
@@ -56,6 +57,35 @@ def test_spend_fit_is_a_local_minimum(summary):
             assert _objective(evaluate, trial, fit.penalty) >= best - 1e-6 * abs(best)
 
 
+@pytest.mark.parametrize(
+    ("ll", "derivatives", "theta", "columns"),
+    [
+        (fitting.purchase_ll_np, fitting.purchase_derivatives_np, [0.4, 7.0, 0.8, 2.5],
+         [[0.0, 1.0, 2.0, 250.0], [0.0, 3.0, 30.0, 355.0], [30.0, 400.0, 40.0, 357.0]]),
+        (fitting.spend_ll_np, fitting.spend_derivatives_np, [6.0, 4.0, 15.0], [[1.0, 3.0, 250.0], [20.0, 900.0, 55.0]]),
+        (fitting.scoring_spend_ll_np, fitting.scoring_spend_derivatives_np, [6.0, 0.3, 1.5], [[1.0, 3.0, 250.0], [0.2, 9.0, 1.0]]),
+    ],
+)
+def test_derivatives_equal_differences(ll, derivatives, theta, columns):
+    theta, columns = np.array(theta), [np.array(c) for c in columns]
+    gradient, hessian = derivatives(theta, *columns)
+    for i, h in enumerate(1e-5 * theta):
+        up, down = theta.copy(), theta.copy()
+        up[i], down[i] = theta[i] + h, theta[i] - h
+        assert gradient[:, i] == pytest.approx((ll(up, *columns) - ll(down, *columns)) / (2 * h), rel=1e-5, abs=1e-6)
+        slopes = (derivatives(up, *columns)[0] - derivatives(down, *columns)[0]) / (2 * h)
+        assert hessian[:, i] == pytest.approx(slopes, rel=1e-5, abs=1e-6)
+
+
+def test_a_fit_that_does_not_settle_fails(spark):
+    """Two equal customers have no best spread: the likelihood rises without end."""
+    returning = spark.createDataFrame([(3.0, 5.0, 1.0), (3.0, 5.0, 1.0)], "x double, m double, w double")
+    objective = fitting.Likelihood(returning, ["x", "m"], fitting.spend_ll_np, fitting.spend_derivatives_np)
+    with pytest.raises(fitting.FitError):
+        fitting.penalised_fit(objective, np.ones(3), fitting.SPEND_BOUND, penalties=(0.0,))
+    assert fitting.fit_spend_model(returning).penalty > 0
+
+
 def test_silhouette_worked_case(spark):
     pts = spark.createDataFrame(
         [("a", 0, [0.0]), ("b", 0, [1.0]), ("c", 1, [4.0]), ("d", 1, [6.0])], "customer_id string, cluster int, z array<double>"
@@ -131,7 +161,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     pts = {f"p{i:03d}": rng.integers(0, 4, size=2).astype(float) for i in range(60)}
     rows = [(k, float(v[0]), float(v[1])) for k, v in pts.items()]
     df = spark.createDataFrame(rows, "customer_id string, a double, b double")
-    got = {r["customer_id"]: r["neighbours"] for r in training.nearest_neighbours(df, ["a", "b"], k=5, block_size=16).collect()}
+    got = {r["customer_id"]: r["neighbours"] for r in nearest_neighbours(df, ["a", "b"], k=5).collect()}
     ids = sorted(pts)
     for key in ids:
         others = sorted((float(np.linalg.norm(pts[key] - pts[o])), o) for o in ids if o != key)

@@ -1,11 +1,16 @@
 """Decision rules at their boundaries, evaluation metrics and fairness."""
 
+import datetime
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.functions import decisions as D
 from ledgerlens.operators import evaluation, scores_sql
+from ledgerlens.operators.scores import default_rate_trend
+from ledgerlens.sources import tables
 from tests.support import assert_same, data_dir
 
 
@@ -103,3 +108,45 @@ def test_binned_auc_within_stated_error(spark):
     binned = evaluation.roc_auc_binned(ev).first()
     assert abs(exact["roc_auc"] - binned["roc_auc"]) <= 0.005
     assert (exact["positives"], exact["negatives"]) == (binned["positives"], binned["negatives"])
+
+
+def trend_by_month(scores, labels):
+    """Month by month over plain rows: the newest score of every customer made by then."""
+    import pandas as pd
+
+    scores = scores.assign(month=scores["scored_at"].dt.to_period("M"))
+    out = []
+    for month in pd.period_range(scores["month"].min(), scores["month"].max(), freq="M"):
+        known = scores[scores["month"] <= month].sort_values(["scored_at", "score_id"]).groupby("customer_id").tail(1)
+        known = known[known["default_probability"].notna()]
+        outcomes = known["customer_id"].map(labels).dropna()
+        out.append((month.end_time.date(), len(known), known["default_probability"].mean(), outcomes.mean()))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_default_rate_trend_equals_a_month_by_month_count(spark, folder):
+    root = data_dir(folder)
+    scores = tables.risk_scores(spark, root)
+    labels = tables.borrowers(spark, root).toPandas().set_index("customer_id")["loan_default"]
+    got = [tuple(r) for r in jobs.default_rate_trend(spark, root).orderBy("month_end").collect()]
+    want = trend_by_month(scores.toPandas(), labels)
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    for g, w in zip(got, want):
+        assert g[2:] == pytest.approx([None if math.isnan(x) else x for x in w[2:]])
+
+
+def test_default_rate_trend_carries_scores_forward(spark):
+    at = datetime.datetime
+    made = [
+        (1, "A", at(2024, 1, 31, 23, 59), 0.2), (2, "A", at(2024, 4, 1), None), (3, "A", at(2024, 6, 2), 0.6),
+        (4, "B", at(2024, 2, 10), 0.4), (6, "B", at(2024, 2, 11), 0.9), (5, "B", at(2024, 2, 11), 0.1),
+        (7, "C", at(2024, 6, 1), 0.3),
+    ]
+    scores = spark.createDataFrame(made, "score_id long, customer_id string, scored_at timestamp, default_probability double")
+    borrowers = spark.createDataFrame([("A", 1), ("B", None)], "customer_id string, loan_default int")
+    trend = lambda frame: [tuple(r)[1:] for r in default_rate_trend(frame, borrowers).orderBy("month_end").collect()]
+    want = [(1, 0.2, 1.0), (2, 0.55, 1.0), (2, 0.55, 1.0), (1, 0.9, None), (1, 0.9, None), (3, 0.6, 1.0)]
+    assert trend(scores) == [pytest.approx(w) for w in want]
+    assert trend(scores.where("scored_at < '2024-05-01'")) == [pytest.approx(w) for w in want[:4]]
+    assert trend(scores.limit(0)) == []
