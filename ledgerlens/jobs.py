@@ -33,13 +33,6 @@ def current_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.current_ledger(tables.ledger_rows(spark, root), ledger.ANALYTIC_COLUMNS)
 
 
-def dated_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The analytic current ledger, checkpointed for queries that also need a
-    ledger-wide date: the date's subquery then scans the checkpoint instead of
-    versioning the feed a second time."""
-    return checkpointed(spark, current_ledger(spark, root))
-
-
 def full_current_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The validated current ledger with every column."""
     return ledger.current_ledger(tables.ledger_rows(spark, root))
@@ -51,11 +44,17 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def customer_features(spark: SparkSession, root: str) -> DataFrame:
+def customer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer totals of the current ledger, checkpointed: the feed is read
+    once, and everything built from them reads one customer-sized table."""
+    return checkpointed(spark, cashflow.customer_totals(current_ledger(spark, root)))
+
+
+def customer_features(spark: SparkSession, root: str, totals: DataFrame | None = None) -> DataFrame:
     """The customer features table, checkpointed: segment naming, standardisation
-    and histograms read it more than once, and one customer-sized write is
-    cheaper than aggregating the transaction-sized ledger again."""
-    return checkpointed(spark, cashflow.customer_features(dated_ledger(spark, root), tables.borrowers(spark, root)))
+    and histograms read it more than once.  ``totals`` are stored customer totals, if the caller has them."""
+    totals = customer_totals(spark, root) if totals is None else totals
+    return checkpointed(spark, cashflow.customer_features_of(totals, tables.borrowers(spark, root)))
 
 
 # ---------------------------------------------------------------- ledger
@@ -122,14 +121,14 @@ def cash_flow_stability(spark: SparkSession, root: str) -> DataFrame:
 
 def expense_rfm(spark: SparkSession, root: str) -> DataFrame:
     """Expense recency, frequency and monetary value per customer."""
-    return cashflow.expense_rfm(dated_ledger(spark, root))
+    return cashflow.expense_rfm_of(customer_totals(spark, root))
 
 
 def customer_feature_build(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the customer features table; fails on duplicate keys."""
     from ledgerlens.plans.features import build_customer_features
 
-    return build_customer_features(spark, dated_ledger(spark, root), tables.borrowers(spark, root))
+    return build_customer_features(spark, customer_totals(spark, root), tables.borrowers(spark, root))
 
 
 def feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -141,22 +140,22 @@ def feature_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_features(spark: SparkSession, root: str) -> DataFrame:
     """Legacy per-customer spending profile."""
-    return cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
+    return cashflow.spending_features_of(customer_totals(spark, root), tables.borrowers(spark, root))
 
 
 def purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """Repeat-purchase summary, the input of the lifetime-value models."""
-    return cashflow.purchase_summary(dated_ledger(spark, root))
+    return cashflow.purchase_summary_of(customer_totals(spark, root))
 
 
 def span_summary(spark: SparkSession, root: str) -> DataFrame:
     """Legacy span-based lifetime-value summary."""
-    return cashflow.span_summary(dated_ledger(spark, root))
+    return cashflow.span_summary_of(customer_totals(spark, root))
 
 
 def clv_heuristic(spark: SparkSession, root: str) -> DataFrame:
     """Fallback lifetime value from expense RFM."""
-    return cashflow.clv_heuristic(cashflow.expense_rfm(dated_ledger(spark, root)))
+    return cashflow.clv_heuristic(cashflow.expense_rfm_of(customer_totals(spark, root)))
 
 
 def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -251,10 +250,12 @@ def fairness_alert(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- segments
 
 
-def segmented_features(spark: SparkSession, root: str, model_id: str = segments.DEFAULT_SEGMENT_MODEL) -> DataFrame:
+def segmented_features(
+    spark: SparkSession, root: str, model_id: str = segments.DEFAULT_SEGMENT_MODEL, totals: DataFrame | None = None
+) -> DataFrame:
     """Customer features with cluster, distance and segment of a saved model."""
     model = segments.load_segment_model(tables.segment_models(spark, root), model_id)
-    return segments.segment_assign(customer_features(spark, root), model)
+    return segments.segment_assign(customer_features(spark, root, totals), model)
 
 
 def feature_standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -296,14 +297,16 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_labels_by_spend(spark: SparkSession, root: str) -> DataFrame:
     """Legacy naming of clusters by mean expense ratio."""
-    spending = cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
-    return segments.segment_labels_by_spend(spending, segmented_features(spark, root))
+    totals = customer_totals(spark, root)
+    spending = cashflow.spending_features_of(totals, tables.borrowers(spark, root))
+    return segments.segment_labels_by_spend(spending, segmented_features(spark, root, totals=totals))
 
 
 def proxy_default_label(spark: SparkSession, root: str) -> DataFrame:
     """Every spending customer's label, with proxies where the outcome is unknown."""
-    spending = cashflow.spending_features(dated_ledger(spark, root), tables.borrowers(spark, root))
-    return segments.proxy_default_label(spending, segmented_features(spark, root))
+    totals = customer_totals(spark, root)
+    spending = cashflow.spending_features_of(totals, tables.borrowers(spark, root))
+    return segments.proxy_default_label(spending, segmented_features(spark, root, totals=totals))
 
 
 def feature_histogram(spark: SparkSession, root: str, column: str = "avg_monthly_income", bins: int = 50) -> DataFrame:
@@ -338,19 +341,19 @@ def clv_model(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_C
 
 def clv_scores(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Predicted purchases, retention, expected spend and six-month CLV per customer."""
-    summary = cashflow.purchase_summary(dated_ledger(spark, root))
+    summary = cashflow.purchase_summary_of(customer_totals(spark, root))
     return lifetime.clv_scores(summary, clv_model(spark, root, model_id))
 
 
 def clv_undiscounted(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Legacy 180-day value on the span summary."""
-    span = cashflow.span_summary(dated_ledger(spark, root))
+    span = cashflow.span_summary_of(customer_totals(spark, root))
     return lifetime.clv_undiscounted(span, clv_model(spark, root, model_id))
 
 
 def purchase_model_likelihood(spark: SparkSession, root: str, model_id: str = lifetime.DEFAULT_CLV_MODEL) -> DataFrame:
     """Per-customer log-likelihood of the saved purchase and spend models."""
-    summary = cashflow.purchase_summary(dated_ledger(spark, root))
+    summary = cashflow.purchase_summary_of(customer_totals(spark, root))
     return lifetime.purchase_model_likelihood(summary, clv_model(spark, root, model_id))
 
 
@@ -376,12 +379,16 @@ def clv_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def features_with_clv(spark: SparkSession, root: str) -> DataFrame:
     """Customer features with retention and CLV attached."""
-    return lifetime.features_with_clv(customer_features(spark, root), clv_scores(spark, root))
+    totals = customer_totals(spark, root)
+    scored = lifetime.clv_scores(cashflow.purchase_summary_of(totals), clv_model(spark, root))
+    return lifetime.features_with_clv(customer_features(spark, root, totals), scored)
 
 
 def clv_with_segment(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime-value scores with each customer's segment."""
-    return lifetime.clv_with_segment(clv_scores(spark, root), segmented_features(spark, root))
+    totals = customer_totals(spark, root)
+    scored = lifetime.clv_scores(cashflow.purchase_summary_of(totals), clv_model(spark, root))
+    return lifetime.clv_with_segment(scored, segmented_features(spark, root, totals=totals))
 
 
 def clv_backtest(spark: SparkSession, root: str, model_id: str = "clv-2024q2") -> DataFrame:
@@ -450,7 +457,7 @@ def bgnbd_fit(spark: SparkSession, root: str) -> DataFrame:
     """Penalised maximum-likelihood BG/NBD parameters; saved as a model row."""
     from ledgerlens.plans import clv
 
-    summary = cashflow.purchase_summary(dated_ledger(spark, root))
+    summary = cashflow.purchase_summary_of(customer_totals(spark, root))
     shared_dir(spark)
     fit = fitting.fit_purchase_model(fitting.purchase_fit_input(summary).checkpoint(eager=True))
     clv.save_model_row(spark, clv.ClvFits(fit, None), None)
@@ -461,7 +468,7 @@ def gamma_gamma_fit(spark: SparkSession, root: str) -> DataFrame:
     """Penalised maximum-likelihood Gamma-Gamma parameters on returning customers; saved as a model row."""
     from ledgerlens.plans import clv
 
-    summary = cashflow.purchase_summary(dated_ledger(spark, root))
+    summary = cashflow.purchase_summary_of(customer_totals(spark, root))
     shared_dir(spark)
     returning = fitting.spend_fit_input(summary).checkpoint(eager=True)
     fit = fitting.fit_spend_model(returning) if returning.limit(1).count() else None
@@ -474,7 +481,7 @@ def clv_build(spark: SparkSession, root: str) -> DataFrame:
     """Fit both lifetime-value models and write every customer's scores."""
     from ledgerlens.plans.clv import clv_build as build
 
-    return build(spark, current_ledger(spark, root))
+    return build(spark, customer_totals(spark, root))
 
 
 # ------------------------------------------------------------- clustering
@@ -507,9 +514,10 @@ def segment_confidence_gmm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silhouette_points(spark: SparkSession, root: str) -> DataFrame:
-    z = feature_standardize(spark, root)
+    segmented = segmented_features(spark, root)
+    z = segments.standardize(segmented)
     points = z.select("customer_id", F.array(*[F.col(c) for c in cashflow.FEATURE_COLUMNS]).alias("z"))
-    return points.join(segment_assign(spark, root).select("customer_id", "cluster"), "customer_id")
+    return points.join(segmented.select("customer_id", "cluster"), "customer_id")
 
 
 def segment_silhouette(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Per-customer cash-flow operators over the current ledger.
 
-All of them are keyed aggregations on ``customer_id``.  Spark aggregates
-partially before the shuffle, so a customer who owns a large share of the
-rows is collapsed on the map side and never lands whole in one task.  The
-ledger-wide reference dates (latest transaction, latest expense) are scalar
-subqueries over the per-customer aggregate, so they reuse its shuffle and
-need no join against the customer table.
+``customer_totals`` reduces the ledger to one row per customer that holds
+everything the per-customer tables need: features, spending profile, RFM and
+purchase summaries are narrow projections of it (the ``*_of`` functions).  A
+job that builds several of them, or that also needs the ledger's latest date,
+stores this customer-sized table and reads the ledger once.
+
+All aggregations are keyed and partial on the map side, so a customer who owns
+a large share of the rows is collapsed there and never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -49,11 +51,10 @@ def savings_ratio(income: Column, expense: Column) -> Column:
 
 
 def latest_of(aggregated: DataFrame, column: str) -> Column:
-    """Ledger-wide maximum of a per-group latest date, as a scalar subquery.
+    """Ledger-wide maximum of a per-customer latest date, as a scalar subquery.
 
-    Taking it from the already aggregated table (rather than the ledger)
-    gives the subquery the same plan as the main query up to that point, so
-    Spark reuses the shuffle instead of versioning the feed a second time.
+    The subquery reads ``aggregated`` once more, so that table should be stored
+    when it comes from a large ledger.
     """
     return aggregated.agg(F.max(column)).scalar()
 
@@ -126,64 +127,74 @@ def cash_flow_stability(monthly: DataFrame) -> DataFrame:
     )
 
 
-def expense_rfm(ledger: DataFrame) -> DataFrame:
-    """Days since last expense (to the ledger's latest date), expense count and sum."""
-    agg = ledger.groupBy("customer_id").agg(
-        F.max("transaction_date").alias("last_any"),
-        F.max(F.when(_is(EXPENSE), F.col("transaction_date"))).alias("last"),
-        F.count_if(_is(EXPENSE)).alias("frequency"),
-        F.sum(F.when(_is(EXPENSE), F.col("transaction_amount"))).cast("decimal(28,2)").alias("monetary"),
+def customer_totals(ledger: DataFrame) -> DataFrame:
+    """One row per customer with its sums and dates over days and months.
+
+    ``inc`` and ``exp`` columns are the two sides.  Days and months count on a
+    side only where it has transactions.  ``first_total`` is what the customer
+    spent on its first day with expenses.
+    """
+    amount, day = F.col("transaction_amount"), F.col("transaction_date")
+    days = ledger.groupBy("customer_id", day).agg(
+        F.sum(F.when(_is(INCOME), amount)).alias("inc"),
+        F.count_if(_is(INCOME)).alias("inc_n"),
+        F.sum(F.when(_is(INCOME), amount * amount)).alias("inc_sq"),
+        F.sum(F.when(_is(EXPENSE), amount)).alias("exp"),
+        F.count_if(_is(EXPENSE)).alias("exp_n"),
     )
-    as_of = latest_of(agg, "last_any")
-    return agg.where(F.col("frequency") > 0).select(
+    spent_on = F.when(F.col("exp").isNotNull(), day)
+    months = days.groupBy("customer_id", F.last_day(day).alias("month_end")).agg(
+        *[F.sum(c).alias(c) for c in ("inc", "inc_n", "inc_sq", "exp", "exp_n")],
+        F.count("exp").alias("exp_days"),
+        F.min_by("exp", spent_on).alias("first_total"),
+        F.min(spent_on).alias("first_exp"),
+        F.max(spent_on).alias("last_exp"),
+        F.max(day).alias("last_any"),
+    )
+    inc, exp = F.col("inc").cast("double"), F.col("exp").cast("double")
+    return months.groupBy("customer_id").agg(
+        F.count("inc").alias("inc_months"),
+        F.avg(inc).alias("inc_mean"),
+        F.stddev_samp(inc).alias("inc_std"),
+        F.count("exp").alias("exp_months"),
+        F.avg(exp).alias("exp_mean"),
+        F.stddev_samp(exp).alias("exp_std"),
+        *[F.sum(c).alias(f"{c}_sum") for c in ("inc", "inc_sq", "exp")],
+        *[F.sum(c).alias(c) for c in ("inc_n", "exp_n", "exp_days")],
+        F.min_by("first_total", "first_exp").alias("first_total"),
+        F.min("first_exp").alias("first_exp"),
+        *[F.max(c).alias(c) for c in ("last_exp", "last_any")],
+    )
+
+
+def expense_rfm_of(totals: DataFrame) -> DataFrame:
+    """Days since last expense (to the ledger's latest date), expense count and sum."""
+    as_of = latest_of(totals, "last_any")
+    return totals.where(F.col("exp_n") > 0).select(
         "customer_id",
-        F.datediff(as_of, F.col("last")).alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        "monetary",
+        F.datediff(as_of, F.col("last_exp")).alias("recency"),
+        F.col("exp_n").cast("long").alias("frequency"),
+        F.col("exp_sum").cast("decimal(28,2)").alias("monetary"),
     )
 
 
-def customer_features(ledger: DataFrame, borrowers: DataFrame, as_of: Column | None = None) -> DataFrame:
+def expense_rfm(ledger: DataFrame) -> DataFrame:
+    return expense_rfm_of(customer_totals(ledger))
+
+
+def customer_features_of(totals: DataFrame, borrowers: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The customer features table: one row per customer with income.
 
-    Two keyed aggregations replace the self-joins of a per-side approach:
-    first per customer and month (income and expense sums left NULL when a
-    side is absent, so that month is skipped on that side), then per
-    customer.  Customers without expenses get 0 for the six expense columns.
-    ``as_of`` overrides the ledger's latest date (for partial rebuilds).
+    A month without transactions on one side is skipped on that side.
+    Customers without expenses get 0 for the six expense columns.  ``as_of``
+    overrides the ledger's latest date (for partial rebuilds).
     """
-    amount = F.col("transaction_amount")
-    months = ledger.groupBy("customer_id", F.last_day("transaction_date").alias("month_end")).agg(
-        F.max("transaction_date").alias("last_any"),
-        F.sum(F.when(_is(INCOME), amount)).alias("inc"),
-        F.sum(F.when(_is(EXPENSE), amount)).alias("exp"),
-        F.count_if(_is(EXPENSE)).alias("exp_n"),
-        F.max(F.when(_is(EXPENSE), F.col("transaction_date"))).alias("last_exp"),
-    )
-    inc = F.col("inc").cast("double")
-    exp = F.col("exp").cast("double")
-    per_customer = (
-        months.groupBy("customer_id")
-        .agg(
-            F.count("inc").alias("inc_months"),
-            F.avg(inc).alias("inc_mean"),
-            F.stddev_samp(inc).alias("inc_std"),
-            F.count("exp").alias("exp_months"),
-            F.avg(exp).alias("exp_mean"),
-            F.stddev_samp(exp).alias("exp_std"),
-            F.sum("exp_n").alias("exp_n"),
-            F.sum("exp").alias("exp_sum"),
-            F.max("last_exp").alias("last_exp"),
-            F.max("last_any").alias("last_any"),
-        )
-    )
     if as_of is None:
-        as_of = latest_of(per_customer, "last_any")
-    per_customer = per_customer.where(F.col("inc_months") > 0)
+        as_of = latest_of(totals, "last_any")
     has_exp = F.col("exp_months") > 0
     avg_income = F.col("inc_mean")
     avg_expense = F.when(has_exp, F.col("exp_mean")).otherwise(F.lit(0.0))
-    features = per_customer.select(
+    features = totals.where(F.col("inc_months") > 0).select(
         "customer_id",
         avg_income.alias("avg_monthly_income"),
         volatility(F.col("inc_std"), avg_income, F.col("inc_months")).alias("income_volatility"),
@@ -200,75 +211,64 @@ def customer_features(ledger: DataFrame, borrowers: DataFrame, as_of: Column | N
     return features.join(attrs, "customer_id", "left")
 
 
-def spending_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
+def customer_features(ledger: DataFrame, borrowers: DataFrame, as_of: Column | None = None) -> DataFrame:
+    return customer_features_of(customer_totals(ledger), borrowers, as_of)
+
+
+def spending_features_of(totals: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Legacy spending profile: one row per customer with an expense.
 
-    One keyed aggregation gives the expense RFM and the income totals
-    (over income transactions, not months).
+    Income figures are over income transactions, not months.  Their variance
+    comes from exact sums.
     """
-    amount = F.col("transaction_amount")
-    income = F.when(_is(INCOME), amount.cast("double"))
-    agg = (
-        ledger.groupBy("customer_id")
-        .agg(
-            F.max("transaction_date").alias("last_any"),
-            F.max(F.when(_is(EXPENSE), F.col("transaction_date"))).alias("last_exp"),
-            F.count_if(_is(EXPENSE)).alias("frequency"),
-            F.sum(F.when(_is(EXPENSE), amount)).alias("monetary"),
-            F.sum(F.when(_is(INCOME), amount)).alias("total_income"),
-            F.var_samp(income).alias("income_var"),
-            F.count(income).alias("income_freq"),
-        )
-    )
-    as_of = latest_of(agg, "last_any")
-    agg = agg.where(F.col("frequency") > 0)
-    total_income = F.coalesce(F.col("total_income").cast("double"), F.lit(0.0))
-    monetary = F.col("monetary").cast("double")
+    as_of = latest_of(totals, "last_any")
+    total_income = F.coalesce(F.col("inc_sum").cast("double"), F.lit(0.0))
+    monetary = F.col("exp_sum").cast("double")
     recency = F.datediff(as_of, F.col("last_exp"))
-    shaped = agg.select(
+    n, income = F.col("inc_n"), F.col("inc_sum").cast("decimal(28,2)")
+    variance = (n * F.col("inc_sq_sum") - income * income).cast("double") / (n * (n - 1))
+    shaped = totals.where(F.col("exp_n") > 0).select(
         "customer_id",
         recency.alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
+        F.col("exp_n").cast("long").alias("frequency"),
         monetary.alias("monetary"),
         total_income.alias("total_income"),
-        F.when(F.col("income_freq") > 1, F.col("income_var")).otherwise(F.lit(0.0)).alias("income_variance"),
-        F.col("income_freq").cast("long").alias("income_freq"),
+        F.when(n > 1, variance).otherwise(F.lit(0.0)).alias("income_variance"),
+        n.cast("long").alias("income_freq"),
         F.when(total_income > 0, monetary / total_income).otherwise(F.lit(1.0)).alias("expense_ratio"),
-        (recency / F.col("frequency")).alias("transaction_consistency"),
+        (recency / F.col("exp_n")).alias("transaction_consistency"),
     )
     attrs = borrowers.select("customer_id", "employment_type", "loan_default")
     return shaped.join(attrs, "customer_id", "left")
 
 
-def purchase_summary(ledger: DataFrame) -> DataFrame:
+def spending_features(ledger: DataFrame, borrowers: DataFrame) -> DataFrame:
+    return spending_features_of(customer_totals(ledger), borrowers)
+
+
+def purchase_summary_of(totals: DataFrame) -> DataFrame:
     """Repeat-purchase summary per customer from expense days.
 
     frequency = purchase days - 1; recency = first to last purchase day;
     T = first purchase day to the ledger's latest expense; monetary_value =
     mean day total excluding the first day (0 without repeat days).
     """
-    expenses = ledger.where(_is(EXPENSE))
-    days = expenses.groupBy("customer_id", "transaction_date").agg(
-        F.sum("transaction_amount").alias("day_total")
-    )
-    per_customer = days.groupBy("customer_id").agg(
-        F.min("transaction_date").alias("first"),
-        F.max("transaction_date").alias("last"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("day_total").alias("sum_total"),
-        F.min_by("day_total", "transaction_date").alias("first_total"),
-    )
-    end = latest_of(per_customer, "last")
-    repeat_mean = (F.col("sum_total") - F.col("first_total")).cast("double") / (F.col("n") - 1)
-    return per_customer.select(
+    end = latest_of(totals, "last_exp")
+    days = F.col("exp_days")
+    repeat_mean = (F.col("exp_sum") - F.col("first_total")).cast("double") / (days - 1)
+    return totals.where(days > 0).select(
         "customer_id",
-        (F.col("n") - 1).cast("double").alias("frequency"),
-        F.datediff("last", "first").cast("double").alias("recency"),
-        F.datediff(end, F.col("first")).cast("double").alias("T"),
-        F.when(F.col("n") > 1, repeat_mean).otherwise(F.lit(0.0)).alias("monetary_value"),
+        (days - 1).cast("double").alias("frequency"),
+        F.datediff("last_exp", "first_exp").cast("double").alias("recency"),
+        F.datediff(end, F.col("first_exp")).cast("double").alias("T"),
+        F.when(days > 1, repeat_mean).otherwise(F.lit(0.0)).alias("monetary_value"),
     )
 
 
+def purchase_summary(ledger: DataFrame) -> DataFrame:
+    return purchase_summary_of(customer_totals(ledger))
+
+
 def holdout_summary(ledger: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Purchase summary up to ``cutoff`` beside what each customer spent after it.
 
@@ -305,25 +305,23 @@ def holdout_summary(ledger: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
 
 
-def span_summary(ledger: DataFrame) -> DataFrame:
+def span_summary_of(totals: DataFrame) -> DataFrame:
     """Legacy summary: expense span in days and 30-day months, age T, mean expense."""
-    expenses = ledger.where(_is(EXPENSE))
-    per_customer = expenses.groupBy("customer_id").agg(
-        F.min("transaction_date").alias("first"),
-        F.max("transaction_date").alias("last"),
-        F.avg(F.col("transaction_amount").cast("double")).alias("monetary_value"),
-    )
-    end = latest_of(per_customer, "last")
-    span = F.datediff("last", "first").cast("double")
-    return per_customer.select(
+    end = latest_of(totals, "last_exp")
+    span = F.datediff("last_exp", "first_exp").cast("double")
+    return totals.where(F.col("exp_n") > 0).select(
         "customer_id",
         (span / 30.0).alias("frequency"),
         span.alias("recency"),
-        F.datediff(end, F.col("first")).cast("double").alias("T"),
-        "monetary_value",
+        F.datediff(end, F.col("first_exp")).cast("double").alias("T"),
+        (F.col("exp_sum").cast("double") / F.col("exp_n")).alias("monetary_value"),
     )
 
 
+def span_summary(ledger: DataFrame) -> DataFrame:
+    return span_summary_of(customer_totals(ledger))
+
+
 def clv_heuristic(rfm: DataFrame) -> DataFrame:
     """Fallback value frequency * monetary / (recency + 1); retention left NULL."""
     value = F.col("frequency") * F.col("monetary").cast("double") / (F.col("recency") + 1)
