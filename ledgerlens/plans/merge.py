@@ -10,17 +10,18 @@ transaction.  Repeating or restarting a step leaves the table unchanged.
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features
+from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features, customer_features_of, customer_totals
 from ledgerlens.sources.ledger import classify_versions, latest_versions, to_current, to_rejects
 from ledgerlens.sources.schemas import LEDGER_ROWS
 from ledgerlens.streaming.store import CommitLog, fs_list_names, fs_read_text
-from ledgerlens.workspace import new_run_dir
+from ledgerlens.workspace import new_run_dir, shared_dir
 
 
 class LedgerTable:
@@ -35,21 +36,47 @@ class LedgerTable:
         self.quarantine_log = CommitLog(spark, f"{self.folder}/quarantine")
         self.snapshots = CommitLog(spark, f"{self.folder}/snapshots")
 
-    def merge(self, step: int, rows: DataFrame, note: str = "", auto_compact: bool = True) -> bool:
+    def merge(self, step: int, rows: DataFrame) -> bool:
         """Merge raw feed rows as one step; False when the step was already merged.
 
-        With ``auto_compact`` off the caller runs ``maybe_compact`` itself,
-        for example after it has read the versions this step supersedes.
+        The rows are read and versioned once; the quarantine comes from what
+        was written.
         """
         if self.log.committed(step):
             return False
-        versions = latest_versions(rows).select(*LEDGER_ROWS.fieldNames())
-        self.quarantine_log.commit(step, to_rejects(classify_versions(versions)))
-        merged = self.log.commit(step, versions, note)
-        if auto_compact:
-            self.maybe_compact()
+        written = self.log.stage(step, latest_versions(rows).select(*LEDGER_ROWS.fieldNames()))
+        self.quarantine_log.commit(step, to_rejects(classify_versions(self._read([written]))))
+        merged = self.log.adopt(step, written)
+        self.maybe_compact()
         return merged
 
+    def changes(self, after: int | None, upto: int) -> DataFrame:
+        """Signed changes that the steps after ``after``, up to ``upto``, made to the current ledger.
+
+        A valid new version has sign 1, the valid one it replaces -1.  Only
+        references that these steps touch are looked up among the older
+        versions and compared; the rest of the table is scanned, not shuffled,
+        as long as the touched references fit a broadcast.
+        """
+        new = latest_versions(self.versions([s for s in self.steps() if (after is None or s > after) and s <= upto]))
+        if after is None:
+            return to_current(classify_versions(new)).withColumn("sign", F.lit(1))
+        touched = self.versions_through(after).join(new.select("txn_ref"), "txn_ref", "left_semi")
+        old = latest_versions(touched)
+        older = old.select("txn_ref", F.col("loaded_at").alias("_before"))
+        new = new.join(older, "txn_ref", "left").where(F.col("_before").isNull() | (F.col("loaded_at") > F.col("_before")))
+        replaced = old.join(new.select("txn_ref"), "txn_ref", "left_semi")
+        signed = [(new.drop("_before"), 1), (replaced, -1)]
+        added, taken = (to_current(classify_versions(part)).withColumn("sign", F.lit(sign)) for part, sign in signed)
+        return added.unionByName(taken)
+
+    def current_of(self, customers: DataFrame) -> DataFrame:
+        """The current ledger of some customers, without versioning anyone else's transactions."""
+        versions = self.versions()
+        references = versions.join(customers, "customer_id", "left_semi").select("txn_ref").distinct()
+        related = latest_versions(versions.join(references, "txn_ref", "left_semi"))
+        return to_current(classify_versions(related)).join(customers, "customer_id", "left_semi")
+
     def maybe_compact(self) -> None:
         """Compact once ``compact_every`` steps, and as many as the snapshot covers, came after it.
 
@@ -174,34 +201,45 @@ class FeatureTable:
         return self.latest()[0]
 
 
+def _latest_date(table: LedgerTable, changes: DataFrame, before: str) -> datetime.date | None:
+    """The ledger's latest transaction date, from the one before and what changed.
+
+    Only if a transaction of that very day was taken back is the ledger read.
+    """
+    sign, day = F.col("sign"), F.col("transaction_date")
+    before = None if before == "None" else datetime.date.fromisoformat(before)
+    added, taken = changes.agg(F.max(F.when(sign > 0, day)), F.max(F.when(sign < 0, day))).first()
+    if taken is not None and taken == before and (added is None or added < before):
+        return table.current().agg(F.max("transaction_date")).first()[0]
+    return max((d for d in (before, added) if d is not None), default=None)
+
+
 def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFrame, features: FeatureTable) -> DataFrame:
     """Bring the features table up to the ledger table's last step.
 
-    Only customers touched by the new steps (including the earlier owner of
-    an amended reference) are recomputed; everyone else keeps their row with
-    recency moved by the shift of the ledger's latest date.  The result
-    equals a full rebuild on the current ledger.
+    Only customers with changes since then (including the earlier owner of an
+    amended reference) are recomputed, from their own transactions; everyone
+    else keeps their row with recency moved by the shift of the ledger's latest
+    date.  The result equals a full rebuild on the current ledger.
     """
     steps = table.steps()
     if not steps:
         raise ValueError("the ledger table has no merged batches")
     last = steps[-1]
-    current = table.current()
-    as_of = current.agg(F.max("transaction_date")).first()[0]
     previous = features.latest()
+    shared_dir(spark)
     if previous is None:
-        rebuilt = customer_features(current, borrowers)
-        return features.write(last, rebuilt, {"step": last, "as_of": str(as_of)})
+        totals = customer_totals(table.current()).checkpoint(eager=True)
+        as_of = totals.agg(F.max("last_any")).first()[0]
+        return features.write(last, customer_features_of(totals, borrowers), {"step": last, "as_of": str(as_of)})
     old, meta = previous
     attributes = borrowers.select("customer_id", *ATTRIBUTE_COLUMNS)
     if meta["step"] == last:
         return old.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left").select(*old.columns)
-    new_steps = [s for s in steps if s > meta["step"]]
-    delta = table.versions(new_steps)
-    earlier = table.versions_through(meta["step"]).join(delta.select("txn_ref").distinct(), "txn_ref", "left_semi")
-    touched = delta.select("customer_id").union(earlier.select("customer_id")).distinct()
-    affected_ledger = current.join(touched, "customer_id", "left_semi")
-    recomputed = customer_features(affected_ledger, borrowers, F.lit(as_of))
+    changes = table.changes(meta["step"], last).select("customer_id", "transaction_date", "sign").checkpoint(eager=True)
+    as_of = _latest_date(table, changes, meta["as_of"])
+    touched = changes.select("customer_id").distinct()
+    recomputed = customer_features(table.current_of(touched), borrowers, F.lit(as_of))
     shift = F.datediff(F.lit(as_of), F.to_date(F.lit(meta["as_of"])))
     kept = old.join(touched, "customer_id", "left_anti").withColumn(
         "recency", F.when(F.col("frequency") > 0, F.col("recency") + shift).otherwise(F.col("recency")).cast("int")

@@ -9,23 +9,21 @@ and an exact repeat in a later micro-batch changes nothing.  Restarting from
 the checkpoint re-runs an unfinished epoch under the same id, which the
 commit log turns into a no-op if it had already been written.
 
-Monthly totals are kept in a second commit-logged table keyed by (customer,
-month, type).  Each micro-batch recomputes only the keys its references
-touch (old and new versions alike) from the current ledger, writing a
-tombstone for a key that no longer has rows.
+Monthly totals are kept as signed changes keyed by (customer, month, type).
+A micro-batch looks up only the references it touches: each new version adds
+its amount to its own total and takes the one it replaces out of the old
+total.  Totals are the sums of the changes, written out now and then.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators.cashflow import monthly_cash_flow
 from ledgerlens.plans.merge import LedgerTable
-from ledgerlens.sources.ledger import parsed_date
 from ledgerlens.sources.schemas import LEDGER_ROWS
-from ledgerlens.streaming.store import CommitLog, split_source
+from ledgerlens.streaming.store import Compacted, split_source
 
 MONTHLY_KEY = ["customer_id", "month_end", "transaction_type"]
 MONTHLY_SCHEMA = T.StructType(
@@ -35,8 +33,6 @@ MONTHLY_SCHEMA = T.StructType(
         T.StructField("transaction_type", T.StringType()),
         T.StructField("total", T.DecimalType(28, 2)),
         T.StructField("tx_count", T.LongType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -74,67 +70,27 @@ def stream_ledger(spark: SparkSession, source: str, folder: str, max_files_per_t
 
 
 class MonthlyTable:
-    """Monthly totals keyed by (customer, month, type), newest epoch wins.
-
-    Every ``compact_every`` epochs the live rows are written once as a
-    snapshot; reads use the newest snapshot plus later epochs.
-    """
+    """Totals by (customer, month, type), kept as signed changes that add up."""
 
     def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32):
-        self.spark = spark
-        self.log = CommitLog(spark, folder)
-        self.snapshots = CommitLog(spark, f"{folder.rstrip('/')}/_snapshots")
-        self.compact_every = compact_every
-
-    def upsert(self, epoch: int, table: LedgerTable, batch: DataFrame) -> None:
-        if self.log.committed(epoch):
-            return
-        refs = batch.select("txn_ref").distinct()
-        related = table.versions().join(refs, "txn_ref", "left_semi")
-        keys = (
-            related.select(
-                "customer_id",
-                F.last_day(parsed_date(F.col("transaction_date"))).alias("month_end"),
-                "transaction_type",
-            )
-            .where(F.col("month_end").isNotNull() & F.col("transaction_type").isin("income", "expense"))
-            .distinct()
-        )
-        current = table.current().withColumn("month_end", F.last_day("transaction_date"))
-        affected = current.join(keys, MONTHLY_KEY, "left_semi").drop("month_end")
-        totals = monthly_cash_flow(affected).join(keys, MONTHLY_KEY, "right")
-        rows = totals.select(
-            *MONTHLY_KEY,
-            "total",
-            "tx_count",
-            F.col("tx_count").isNull().alias("deleted"),
-            F.lit(int(epoch)).cast("long").alias("epoch"),
-        )
-        self.log.commit(epoch, rows)
-        done = self.snapshots.steps()
-        since = [e for e in self.log.steps() if not done or e > done[-1]]
-        if self.compact_every and len(since) >= self.compact_every:
-            last = self.log.steps()[-1]
-            live = self.read().select(
-                *MONTHLY_KEY, "total", "tx_count", F.lit(False).alias("deleted"), F.lit(last).cast("long").alias("epoch")
-            )
-            self.snapshots.commit(last, live)
-
-    def _rows(self) -> DataFrame:
-        done = self.snapshots.steps()
-        if not done:
-            return self.log.read(MONTHLY_SCHEMA)
-        later = self.log.data_folders([e for e in self.log.steps() if e > done[-1]])
-        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(*self.snapshots.data_folders(done[-1:]), *later)
+        self.stored = Compacted(spark, folder, MONTHLY_SCHEMA, compact_every)
+
+    def add(self, epoch: int, changes: DataFrame) -> None:
+        """Add the signed ledger changes of one epoch; repeating an epoch does nothing."""
+        signed = changes.withColumn("total", F.col("sign") * F.col("transaction_amount"))
+        month = F.last_day("transaction_date").alias("month_end")
+        self.stored.log.commit(epoch, _sums(signed.select("customer_id", month, "transaction_type", "total", F.col("sign").alias("tx_count"))))
+        self.stored.compact(lambda rows: _sums(rows).where("tx_count > 0"))
 
     def read(self) -> DataFrame:
-        rows = self._rows()
-        newest = F.row_number().over(Window.partitionBy(*MONTHLY_KEY).orderBy(F.desc("epoch")))
-        return (
-            rows.withColumn("_n", newest)
-            .where((F.col("_n") == 1) & ~F.col("deleted"))
-            .select(*MONTHLY_KEY, "total", "tx_count")
-        )
+        """The totals of keys that have transactions."""
+        return _sums(self.stored.rows()).where("tx_count > 0")
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MONTHLY_KEY).agg(
+        F.sum("total").cast("decimal(28,2)").alias("total"), F.sum("tx_count").cast("long").alias("tx_count")
+    )
 
 
 def stream_monthly_cash_flow(spark: SparkSession, source: str, folder: str,
@@ -144,13 +100,11 @@ def stream_monthly_cash_flow(spark: SparkSession, source: str, folder: str,
     monthly = MonthlyTable(spark, f"{folder}/monthly", compact_every)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        # Compact only after the monthly step: it needs the versions this
-        # micro-batch supersedes to retract their old totals.
-        table.merge(int(epoch), batch, auto_compact=False)
-        monthly.upsert(int(epoch), table, batch)
-        table.maybe_compact()
-        batch.unpersist()
+        epoch = int(epoch)
+        table.merge(epoch, batch)
+        if not monthly.stored.log.committed(epoch):
+            before = [step for step in table.steps() if step < epoch]
+            monthly.add(epoch, table.changes(before[-1] if before else None, epoch))
 
     _run(ledger_stream(spark, source, max_files_per_trigger), upsert, f"{folder}/checkpoint")
     return monthly.read()

@@ -5,27 +5,26 @@ as it arrives.  ``dropDuplicates`` on ``score_id`` keeps the ids seen so far
 in the state store, so a redelivered score never yields a second row; the
 file sink's own commit log makes the output exactly-once across restarts.
 
-Fairness monitor: ``applyInPandasWithState`` keeps each customer's latest
-score of one model version and, when a newer one arrives, emits the old and
-new probability.  Each micro-batch turns those changes into signed
-contributions per (attribute, value) and adds them to running totals, so a
-newer score replaces the older one's contribution without rescanning the
-scores seen so far.  The totals (a row per attribute value) are written as
-a complete snapshot per epoch in a commit log.
+Fairness monitor: a keyed table holds each customer's latest score of one
+model version.  A micro-batch is reduced to its newest score per customer and
+compared with the stored ones of just these customers.  What changed becomes
+signed contributions per (attribute, value), so a newer score replaces the
+older one's without rescanning the scores seen so far.  The totals (a row per
+attribute value) are written as a complete snapshot per epoch in a commit log.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions import decisions as D
 from ledgerlens.operators.evaluation import DEFAULT_MODEL_VERSION, PROTECTED_ATTRIBUTES, fairness_alert
+from ledgerlens.operators.scores import latest_scores
 from ledgerlens.sources.schemas import RISK_SCORES
-from ledgerlens.streaming.store import CommitLog, split_source
+from ledgerlens.streaming.store import CommitLog, Compacted, split_source
+from ledgerlens.workspace import shared_dir
 
 TOTALS_SCHEMA = T.StructType(
     [
@@ -37,19 +36,12 @@ TOTALS_SCHEMA = T.StructType(
     ]
 )
 
-CHANGE_SCHEMA = T.StructType(
+LATEST_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
-        T.StructField("old_p", T.DoubleType()),
-        T.StructField("new_p", T.DoubleType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
         T.StructField("scored_at", T.TimestampType()),
         T.StructField("score_id", T.LongType()),
-        T.StructField("p", T.DoubleType()),
+        T.StructField("default_probability", T.DoubleType()),
     ]
 )
 
@@ -90,29 +82,21 @@ def stream_score_decisions(spark: SparkSession, source: str, folder: str,
     return spark.read.schema(decided.schema).parquet(f"{folder}/decisions")
 
 
-def _latest_change(key, batches, state):
-    """Per customer: emit (old p, new p) when a newer score arrives.
+def _newest(scores: DataFrame) -> DataFrame:
+    return latest_scores(scores, ("customer_id",)).select(*LATEST_SCHEMA.fieldNames())
 
-    The customer's rows arrive as Arrow-sized chunks; only the newest row
-    seen so far is kept, so a very busy customer costs no extra memory.
+
+def changed_scores(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Newest scores of a batch that are newer than the stored ones, with the probability they replace.
+
+    Both are reduced by partial aggregation, so a very busy customer is one
+    row for each task.  Stored scores of other customers are only scanned.
     """
-    newest = None
-    for pdf in batches:
-        top = pdf.sort_values(["scored_at", "score_id"]).iloc[-1]
-        if newest is None or (top["scored_at"], top["score_id"]) > (newest["scored_at"], newest["score_id"]):
-            newest = top
-    if newest is None:
-        return
-    if state.exists:
-        old_at, old_id, old_p = state.get
-        if (pd.Timestamp(newest["scored_at"]), int(newest["score_id"])) <= (pd.Timestamp(old_at), int(old_id)):
-            return
-    else:
-        old_p = None
-    new_p = newest["default_probability"]
-    new_p = None if pd.isna(new_p) else float(new_p)
-    state.update((pd.Timestamp(newest["scored_at"]).to_pydatetime(), int(newest["score_id"]), new_p))
-    yield pd.DataFrame({"customer_id": [key[0]], "old_p": [old_p], "new_p": [new_p]})
+    new = _newest(batch)
+    old = _newest(stored.join(new.select("customer_id"), "customer_id", "left_semi"))
+    old = old.select("customer_id", F.struct("scored_at", "score_id").alias("_at"), F.col("default_probability").alias("old_p"))
+    joined = new.join(old, "customer_id", "left")
+    return joined.where(F.col("_at").isNull() | (F.struct("scored_at", "score_id") > F.col("_at"))).drop("_at")
 
 
 def _contributions(changes: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -156,29 +140,33 @@ def stream_fairness_monitor(spark: SparkSession, source: str, borrowers: DataFra
                             model_version: str = DEFAULT_MODEL_VERSION,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the fairness audit per micro-batch; returns the final audit with alerts."""
+    shared_dir(spark)
     totals_log = CommitLog(spark, f"{folder}/totals")
+    latest = Compacted(spark, f"{folder}/latest", LATEST_SCHEMA)
     scores = score_stream(spark, source, max_files_per_trigger).where(F.col("model_version") == model_version)
-    changes = scores.groupBy("customer_id").applyInPandasWithState(
-        _latest_change, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        if totals_log.committed(int(epoch)):
+        epoch = int(epoch)
+        if totals_log.committed(epoch):
             return
+        changes = changed_scores(latest.rows(before=epoch), batch).checkpoint(eager=True)
+        latest.log.commit(epoch, changes.drop("old_p"))
+        changes = changes.withColumnRenamed("default_probability", "new_p")
         folders = totals_log.data_folders(totals_log.steps()[-1:])
         if folders:
             previous = spark.read.schema(TOTALS_SCHEMA).parquet(folders[-1])
         else:
             previous = spark.createDataFrame([], TOTALS_SCHEMA)
-        merged = previous.unionByName(_contributions(batch, borrowers)).groupBy("attribute", "value").agg(
+        merged = previous.unionByName(_contributions(changes, borrowers)).groupBy("attribute", "value").agg(
             F.sum("n").cast("long").alias("n"),
             F.sum("approved").cast("long").alias("approved"),
             F.sum("defaults").cast("long").alias("defaults"),
         )
-        totals_log.commit(int(epoch), merged.coalesce(1))
+        totals_log.commit(epoch, merged.coalesce(1))
+        latest.compact(_newest)
 
     query = (
-        changes.writeStream.foreachBatch(fold)
+        scores.writeStream.foreachBatch(fold)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -17,6 +17,7 @@ works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,12 +92,17 @@ class CommitLog:
         """Write ``rows`` for ``step`` and commit it; False if already committed."""
         if self.committed(step):
             return False
-        target = f"{self.folder}/data/step={step:020d}/attempt={uuid.uuid4().hex}"
-        rows.write.parquet(target)
+        target = self.stage(step, rows)
         if note:
             fs_write_text(self.spark, f"{target}._note", note)
         return self.adopt(step, target)
 
+    def stage(self, step: int, rows: DataFrame) -> str:
+        """Write ``rows`` for ``step`` without committing them; returns their folder."""
+        target = f"{self.folder}/data/step={step:020d}/attempt={uuid.uuid4().hex}"
+        rows.write.parquet(target)
+        return target
+
     def adopt(self, step: int, folder: str) -> bool:
         """Commit rows that ``folder`` already holds; False if already committed."""
         if self.committed(step):
@@ -111,6 +117,37 @@ class CommitLog:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+class Compacted:
+    """A commit log with snapshots, for tables whose rows are combined when read.
+
+    Every ``compact_every`` steps the combined rows are written once, and reads
+    use the newest snapshot plus the steps after it.  Reading the table as it
+    stood before a step lets an unfinished step be repeated safely.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema, compact_every: int = 32):
+        self.spark = spark
+        self.schema = schema
+        self.log = CommitLog(spark, folder)
+        self.snapshots = CommitLog(spark, f"{folder.rstrip('/')}/_snapshots")
+        self.compact_every = compact_every
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Stored rows of all steps, or of those before one."""
+        snapshots = [s for s in self.snapshots.steps() if before is None or s < before][-1:]
+        later = [s for s in self.log.steps() if (before is None or s < before) and (not snapshots or s > snapshots[0])]
+        folders = self.snapshots.data_folders(snapshots) + self.log.data_folders(later)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Write a snapshot of ``combine(rows)`` if enough steps came after the last one."""
+        done, steps = self.snapshots.steps(), self.log.steps()
+        if self.compact_every and sum(not done or s > done[-1] for s in steps) >= self.compact_every:
+            self.snapshots.commit(steps[-1], combine(self.rows()))
+
+
 def split_source(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """(folder, file pattern) of a stream source: a folder of part files, one file, or a pattern of files.
 

@@ -128,7 +128,7 @@ def test_stream_score_decisions_and_monitor(spark):
     folder = tempfile.mkdtemp(prefix="ledgerlens-scores-")
     feed = f"{folder}/feed"
     # Redeliver some scores in a later file to check they produce no second row.
-    risk.orderBy("scored_at").write.parquet(feed)
+    risk.repartitionByRange(3, "scored_at").write.parquet(feed)
     risk.limit(20).write.mode("append").parquet(feed)
     decided = stream_scores.stream_score_decisions(spark, feed, f"{folder}/out", max_files_per_trigger=1)
     assert decided.count() == risk.select("score_id").distinct().count()
@@ -138,7 +138,12 @@ def test_stream_score_decisions_and_monitor(spark):
     )
     borrowers = tables.borrowers(spark, root)
     monitor = stream_scores.stream_fairness_monitor(spark, feed, borrowers, f"{folder}/monitor", max_files_per_trigger=1)
+    assert len(stream_scores.CommitLog(spark, f"{folder}/monitor/totals").steps()) >= 3
+    # Running again from the same checkpoint finds nothing new and changes nothing.
+    again = stream_scores.stream_fairness_monitor(spark, feed, borrowers, f"{folder}/monitor", max_files_per_trigger=1)
+    assert _rows(again) == _rows(monitor)
     audit = evaluation.fairness_audit(evaluation.evaluation_set(risk, borrowers))
+    alerts = {r["attribute"]: r["alert"] for r in evaluation.fairness_alert(audit).collect()}
     got = {(r["attribute"], r["value"]): r for r in monitor.collect()}
     want = {(r["attribute"], r["value"]): r for r in audit.collect()}
     assert set(got) == set(want)
@@ -146,6 +151,7 @@ def test_stream_score_decisions_and_monitor(spark):
         assert got[key]["total_count"] == row["total_count"]
         assert got[key]["approval_rate"] == pytest.approx(row["approval_rate"])
         assert got[key]["actual_default_rate"] == pytest.approx(row["actual_default_rate"])
+        assert got[key]["alert"] == alerts[key[0]]
 
 
 def test_csv_round_trip_keeps_text_and_order(spark):
@@ -229,3 +235,32 @@ def test_quarantine_is_written(spark, raw):
     for _ in range(2):
         folder = tempfile.mkdtemp(prefix="ledgerlens-q-") + "/quarantine"
         assert _rows(write_quarantine(spark, raw, folder)) == want == _rows(spark.read.parquet(folder))
+
+
+def test_a_small_batch_changes_only_what_it_touches(spark):
+    """Made-up versions: amounts move between months, go invalid and come back; late and repeated ones change nothing."""
+    from datetime import datetime
+    from decimal import Decimal
+
+    from ledgerlens.sources.schemas import LEDGER_ROWS
+
+    def feed(*rows):
+        return spark.createDataFrame(
+            [(c, ref, day, Decimal(n), kind, None, datetime(2024, 5, load), 1) for ref, c, day, n, kind, load in rows], LEDGER_ROWS
+        )
+
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-signed-"))
+    batches = [
+        feed(("1", "A", "2024-01-05", 10, "income", 1), ("2", "A", "2024-01-06", 5, "expense", 1), ("3", "B", "2024-02-01", 7, "income", 1)),
+        feed(("1", "A", "2024-02-05", 12, "income", 3), ("3", "B", "2024-02-01", 7, "refund", 3), ("4", "C", "2024-03-01", 1, "income", 3)),
+        feed(("1", "A", "2024-01-05", 99, "income", 2), ("2", "A", "2024-01-06", 5, "expense", 1), ("3", "D", "2024-02-01", 8, "income", 4)),
+    ]
+    for step, rows in enumerate(batches):
+        table.merge(step, rows)
+    signed = lambda after, upto: sorted((r.txn_ref, r.customer_id, int(r.transaction_amount), r.sign) for r in table.changes(after, upto).collect())
+    assert signed(None, 0) == [("1", "A", 10, 1), ("2", "A", 5, 1), ("3", "B", 7, 1)]
+    assert signed(0, 1) == [("1", "A", 10, -1), ("1", "A", 12, 1), ("3", "B", 7, -1), ("4", "C", 1, 1)]
+    assert signed(1, 2) == [("3", "D", 8, 1)]
+    assert signed(0, 2) == [("1", "A", 10, -1), ("1", "A", 12, 1), ("3", "B", 7, -1), ("3", "D", 8, 1), ("4", "C", 1, 1)]
+    own = table.current_of(spark.createDataFrame([("A",), ("B",)], "customer_id string"))
+    assert sorted((r.txn_ref, int(r.transaction_amount)) for r in own.collect()) == [("1", 12), ("2", 5)]
