@@ -7,11 +7,12 @@ similarity of two sets, so documents that agree in a whole band of registers
 are candidates.  A likelihood estimate over all registers and both set sizes
 discards clear misses, and the full shingle sets decide the rest.
 
-Large buckets are never paired off in full.  A few members of a bucket, the
-leaders, are compared with all the others; once a bucket's members all belong
-to one component nothing is left to find in it.  Buckets that still hold
-several components go on with more leaders, and only pairs across components
-are compared, until every pair is either compared or already connected.
+Pairs of a bucket are never listed in full.  A few members, the leaders, are
+compared with all the others, and once a bucket's members all belong to one
+component nothing is left to find in it.  What remains are buckets whose texts
+are close, but partly too far apart to be linked.  Their members go to shared
+blocks, where one matrix product counts the common shingles of all texts at
+once, and only the links that join components leave the task.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ SCALE = 1.001        #: ratio between neighbouring register values
 RATE = 20.0          #: rate of the exponential variables behind the registers
 TOP = (1 << 16) - 1  #: largest register value
 
-FIRST_LEADERS = 4
-MORE_LEADERS = 8
+LEADERS = 4
 MEMBERS_PER_TASK_KEY = 512
+BLOCK_TEXTS = 1024         #: texts of a block that stay together, about
+BLOCK_SHINGLES = 1 << 20   #: and their shingles
+COLUMNS = 4096             #: shingles of one matrix product
 
 
 def registers(hashes: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -161,6 +164,73 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return rows.mapInArrow(run, f"a {id_type}, b {id_type}")
 
 
+def common_shingles(hashes: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``rows`` shares with every set."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    starts = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    column = np.cumsum(starts) - 1
+    often = np.bincount(column)[column] > 1  # the others are in one set only
+    owner, column = owner[often], np.cumsum(starts[often]) - 1
+    total = np.zeros((len(rows), len(bounds) - 1), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        cells = np.zeros((len(bounds) - 1, COLUMNS), np.float32)
+        cells[owner[a:b], column[a:b] - first] = 1
+        total += cells[rows] @ cells.T
+    return total.astype(np.int64)
+
+
+def linked_groups(similar: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The first text that each one reaches over links; ``similar`` has those of ``rows`` with all texts."""
+    lowest = np.arange(similar.shape[1])
+    while True:
+        reached = lowest.copy()
+        np.minimum.at(reached, rows, np.where(similar, lowest, len(lowest)).min(axis=1, initial=len(lowest)))
+        back = np.where(similar, reached[rows][:, None], len(lowest)).min(axis=0, initial=len(lowest))
+        reached = np.minimum(reached, back)
+        if np.array_equal(reached, lowest):
+            return lowest
+        lowest = reached
+
+
+def joined_in_blocks(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links that join the members of each block as far as they are similar: columns a, b.
+
+    ``members`` has block, id, root and n.  Texts with the block's commonest
+    root are compared only with those of other roots.  Large blocks are cut
+    into parts, and every two parts meet in a task.
+    """
+    id_type = texts.schema["id"].dataType.simpleString()
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    members = members.join(members.groupBy("block").agg(parts.alias("parts")), "block")
+    own = F.pmod(F.xxhash64(F.lit(11), "id"), "parts")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.array("own"))
+    )
+    dealt = members.withColumn("own", own).withColumn("with", F.explode(others))
+    dealt = dealt.select("block", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "id", "root")
+
+    def join(rows: pa.Table) -> pa.Table:
+        ids, roots = rows["id"].combine_chunks(), rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sets, sizes = [], []
+        for _, _, data, bounds in slices(rows["text"].combine_chunks()):
+            found = find_words(data, bounds)
+            hashes, own = shingles(word_hashes(found), found.first, words)
+            sets.append(hashes)
+            sizes.append(np.diff(own))
+        n = np.concatenate(sizes)
+        apart = np.flatnonzero(roots != np.bincount(roots).argmax())
+        both = common_shingles(np.concatenate(sets), np.concatenate(([0], np.cumsum(n))), apart)
+        similar = (both > 0) & (100 * both >= percent * (n[apart][:, None] + n - both))
+        lowest = linked_groups(similar, apart)
+        moved = np.flatnonzero(lowest != np.arange(len(n)))
+        return pa.table({"a": ids.take(pa.array(moved)), "b": ids.take(pa.array(lowest[moved]))})
+
+    return dealt.join(texts, "id").groupBy("block", "low", "high").applyInArrow(join, f"a {id_type}, b {id_type}")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -207,38 +277,27 @@ def near_duplicates(
         )
         for side in ("lead", "member")
     }
-    roots = None
-    low, high = 0, FIRST_LEADERS
-    while True:
-        leaders = active.where((F.col("rank") >= low) & (F.col("rank") < high)).withColumnRenamed("id", "lead")
-        others = active.where(F.col("rank") >= low).select(
-            "bucket", F.col("id").alias("member"), F.col("rank").alias("other_rank"),
-            *([F.col("root").alias("other_root")] if roots is not None else []),
-        )
-        new = (F.col("other_rank") >= high) | (F.col("lead") < F.col("member"))
-        if roots is not None:
-            new &= F.col("root") != F.col("other_root")
-        pairs = leaders.join(others, "bucket").where((F.col("lead") != F.col("member")) & new)
-        pairs = pairs.select("lead", "member").distinct().join(sides["lead"], "lead").join(sides["member"], "member")
-        likely = _likely("registers_lead", "registers_member", "n_lead", "n_member") >= percent / 100 - slack
-        pairs = kept(pairs.where(likely).select("lead", "member"), "candidates")
-        links = confirm(pairs, texts, words, percent)
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = components(links)
-
-        active = active.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left")
-        active = active.withColumn("root", F.coalesce("root", "id"))
-        open_ = (
-            active.where(F.col("size") > high)
-            .groupBy("bucket")
-            .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
-            .where("lowest < highest")
-        )
-        active = kept(active.join(open_.select("bucket"), "bucket", "left_semi"), "buckets")
-        if active.isEmpty():
-            break
-        low, high = high, high * MORE_LEADERS
+    leaders = active.where(F.col("rank") < LEADERS).select("bucket", F.col("id").alias("lead"))
+    others = active.select("bucket", F.col("id").alias("member"), "rank")
+    new = (F.col("rank") >= LEADERS) | (F.col("lead") < F.col("member"))
+    pairs = leaders.join(others, "bucket").where((F.col("lead") != F.col("member")) & new)
+    pairs = pairs.select("lead", "member").distinct().join(sides["lead"], "lead").join(sides["member"], "member")
+    likely = _likely("registers_lead", "registers_member", "n_lead", "n_member") >= percent / 100 - slack
+    pairs = kept(pairs.where(likely).select("lead", "member"), "candidates")
+    roots = components(confirm(pairs, texts, words, percent))
+
+    active = active.where(F.col("size") > LEADERS).join(roots.withColumnRenamed("node", "id"), "id", "left")
+    active = active.withColumn("root", F.coalesce("root", "id"))
+    # buckets of one family mostly have the same first member, and share a block
+    open_ = (
+        active.groupBy("bucket")
+        .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"), F.min_by("id", "rank").alias("block"))
+        .where("lowest < highest")
+    )
+    members = active.join(open_.select("bucket", "block"), "bucket").select("block", "id", "root").distinct()
+    members = kept(members.join(classes.select("id", "n"), "id"), "open-blocks")
+    links = joined_in_blocks(members, texts, words, percent)
+    roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     groups = classes.select(*keys, "id").join(roots.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select(*keys, F.coalesce("root", "id").alias("group"))

@@ -33,7 +33,8 @@ class UnitEncoder:
     them as they are but for their case.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_units: int = CACHED_UNITS):
+        self.cached_units = cached_units
         self.whole = Tokenizer.from_file(path)
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
@@ -89,7 +90,7 @@ class UnitEncoder:
             return self.ids[:0], np.zeros(1, np.int64)
         counts = [1 + t.count(" ") + t.count("\n") for t in texts]
         units = "\n".join(texts).replace("\n", " ").split(" ")
-        if len(self.units) > CACHED_UNITS:
+        if len(self.units) > self.cached_units:
             self.forget()
         known = len(self.units)
         at = np.fromiter(map(self.units.__getitem__, units), np.int32, len(units))
@@ -104,23 +105,25 @@ class UnitEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> UnitEncoder:
+def encoder(path: str, cached_units: int) -> UnitEncoder:
     """One encoder for each worker process, which lives across its tasks."""
-    return UnitEncoder(path)
+    return UnitEncoder(path, cached_units)
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, window: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int, id_col: str = "doc_id", text_col: str = "text",
+    cached_units: int = CACHED_UNITS,
 ) -> DataFrame:
     """Every document's token ids and a closing ``end_id``, cut into full windows and a rest.
 
     Columns: ``id_col``, start (ids of the document before the piece), length,
     doc_tokens (ids of the whole document), ids (binary: unsigned 32-bit
     little-endian).  A null or empty text has only the closing id.
+    ``cached_units`` bounds a worker's memory: about 250 bytes for each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path)
+        own = encoder(tokenizer_path, cached_units)
         for batch in batches:
             for row, upto, data, bounds in slices(batch["text"]):
                 raw = data.tobytes()

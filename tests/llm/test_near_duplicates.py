@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from ledgerlens.llm import near_duplicates as module
 from ledgerlens.llm.components import components
 from ledgerlens.llm.near_duplicates import likely_similarity, near_duplicates, registers
 from ledgerlens.llm.wordarrays import mix
@@ -60,6 +61,38 @@ def test_groups_equal_brute_force(spark, rows, k, percent):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("texts,shingle_count", [(1024, 1 << 20), (25, 1 << 20), (1024, 900)])
+def test_many_texts_just_too_far_apart(spark, monkeypatch, texts, shingle_count):
+    """Copies with so many changes that most are linked with few others, if any."""
+    monkeypatch.setattr(module, "BLOCK_TEXTS", texts)
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", shingle_count)
+    rng = random.Random(9)
+    base = [f"w{n}" for n in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 3, 4, 5])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    want = brute_force(rows, 4, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
+    assert len({root for _, root, _ in want.values()}) > 10
+
+
+def test_common_shingles_and_groups(monkeypatch):
+    monkeypatch.setattr(module, "COLUMNS", 7)
+    rng = np.random.default_rng(4)
+    sets = [np.sort(rng.choice(60, rng.integers(0, 40), replace=False)).astype(np.uint64) for _ in range(30)]
+    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    rows = np.array([0, 3, 4, 29])
+    got = module.common_shingles(np.concatenate(sets), bounds, rows)
+    assert got.tolist() == [[len(np.intersect1d(sets[i], s)) for s in sets] for i in rows]
+    similar = np.zeros((3, 8), bool)
+    similar[[0, 1, 1, 2], [5, 5, 6, 7]] = True  # 1-5, 2-5, 2-6 and 4-7
+    assert module.linked_groups(similar, np.array([1, 2, 4])).tolist() == [0, 1, 1, 3, 4, 1, 1, 4]
+
+
 def test_repeated_rows_rows_without_id_and_empty_table(spark):
     docs = spark.createDataFrame(
         [(2, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string"
