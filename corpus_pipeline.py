@@ -26,6 +26,9 @@ from ledgerlens.llm.tokenize import token_pieces
 #: A passage of more than 50 words has at least 100 bytes: a byte and a space for each word.
 PASSAGE_BYTES = 100
 
+#: Fewer than for packing alone, as token ids also take memory here.
+CACHED_UNITS = 1 << 18
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, takes for junk.
@@ -69,7 +72,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return packed(token_pieces(docs, path, END_ID, WINDOW), WINDOW)
+    return packed(token_pieces(docs, path, END_ID, WINDOW, cached_units=CACHED_UNITS), WINDOW)
 
 
 STAGES = [
