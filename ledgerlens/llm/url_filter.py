@@ -9,13 +9,17 @@ exact membership from a few small bit arrays, without a join.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import kept
+
 BITS_PER_KEY = 12
 PROBES = 4
-MAX_KEYS = 1_000_000  #: bound on a level's keys, whose bits go to every task
+MAX_KEYS = 1_000_000  #: bound on the listed keys, whose bits go to every task
 
 
 def _bits(key: Column, level: int, words: int) -> list[tuple[Column, Column]]:
@@ -32,15 +36,23 @@ class Cascade:
         listed = listed.select("key").where("key is not null").distinct()
         others = universe.select("key").where("key is not null").distinct().join(listed, "key", "left_anti")
         inside, outside = listed, others
-        while n := inside.count():
-            if n > MAX_KEYS:
-                raise ValueError(f"a level of {n} keys is more than the {MAX_KEYS} that tasks may hold")
-            self._encode(inside, n)
+        n, asked = inside.count(), outside.count()
+        if n > MAX_KEYS:
+            raise ValueError(f"{n} listed keys are more than the {MAX_KEYS} that tasks may hold")
+        while n:
+            self._encode(inside, n, asked)
             level = len(self.levels) - 1
             inside, outside = outside.where(self._holds(F.col("key"), level)), inside
+            n, asked = inside.count(), n
+
+    def _encode(self, keys: DataFrame, n: int, asked: int) -> None:
+        """Add a level of ``n`` keys that wrongly holds about ``n`` of ``asked`` others at most.
 
-    def _encode(self, keys: DataFrame, n: int) -> None:
-        level, words = len(self.levels), -(-n * BITS_PER_KEY // 64)
+        About (PROBES / bits per key) ** PROBES of them are held, so the next
+        level stays as small as this one, however many others there are.
+        """
+        bits = max(BITS_PER_KEY, math.ceil(PROBES * (asked / n) ** (1 / PROBES)))
+        level, words = len(self.levels), -(-n * bits // 64)
         places = F.explode(F.array(*[F.struct(w.alias("w"), b.alias("b")) for w, b in _bits(F.col("key"), level, words)]))
         one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("p.b"))
         array = np.zeros(words, np.int64)
@@ -91,7 +103,7 @@ def judged(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: st
         lambda p: p.isNotNull(),
     )
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
-    universe = pages.select(F.explode(keys).alias("key")).distinct()
+    universe = kept(pages.select(F.explode(keys).alias("key")).distinct(), "url-keys")
     cascades = {v: Cascade(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("allow", "block")}
 
     def fitting(verdict: str) -> Column:
