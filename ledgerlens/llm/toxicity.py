@@ -6,6 +6,11 @@ them.  Every sign opens a few choices; the Viterbi algorithm finds the likeliest
 plain word under a character trigram model of the whole corpus.  Words, and
 word beginnings, that labelled toxic texts have far more often than others
 then give the restored text its score.
+
+Ordinary words also have double letters and ordinary texts short words in a
+row, so these are no sure sign of a disguise.  Such places count twice: as they
+are, and closed up, without repeated letters and the spaces between short
+words, from each of the words on.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ LOOKS_LIKE = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 SEPARATORS = ".-_*~'"
+SHORT = 3                                #: letters of words that may be parts of a longer one
 SWAP, DROP, REPEAT = -0.5, -0.2, -0.3    #: log-odds of what the channel does to a letter
 
 # letters a-z are 1 to 26, other characters of words 27, everything else 0
@@ -71,6 +77,8 @@ def restore(word: str, model: np.ndarray) -> str:
         choices = [(c, SWAP) for c in LOOKS_LIKE.get(sign, "")] or [(sign, 0.0)]
         if sign in SEPARATORS:
             choices = [("", DROP)]
+        elif sign == "|":
+            choices.append(("", DROP))
         elif sign == before:
             choices.append(("", REPEAT))
         after: dict[tuple[int, int], tuple[float, str]] = {}
@@ -84,6 +92,29 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((score + model[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
 
 
+def closed_up(data: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words with double letters, and runs of short words from each of them on, closed up.
+
+    Takes and returns bytes, where words start and end in them, and their texts.
+    """
+    short = end - start <= SHORT
+    joins = np.append(short[:-1] & short[1:] & (text[:-1] == text[1:]), False)
+    gap = np.zeros(len(data) + 1, np.int64)
+    gap[end[joins]] += 1
+    gap[start[1:][joins[:-1]]] -= 1
+    space = np.cumsum(gap[:-1]) > 0
+    letters = np.flatnonzero(~space)
+    own = _CLASS[data[letters]]
+    again = np.zeros(len(data), bool)
+    again[letters[1:]] = (own[1:] == own[:-1]) & (own[1:] > 0) & (own[1:] < 27)
+    at = np.concatenate(([0], np.cumsum(~(space | again))))
+    doubles = np.concatenate(([0], np.cumsum(again)))
+    last = np.flatnonzero(~joins)  # the last word of each run
+    until = end[last[np.searchsorted(last, np.arange(len(start)))]] if len(start) else end
+    some = joins | (doubles[end] > doubles[start])
+    return data[~(space | again)], at[start[some]], at[until[some]], text[some]
+
+
 class Restorer:
     """Finds disguised words in texts and replaces their features by those of the plain words."""
 
@@ -114,6 +145,8 @@ class Restorer:
                 found.append((int(text[a]), "".join(chr(data[k]) for k in start[a:b])))
         restored = [(t, self.plain(w)) for t, w in found]
         own = self._hashes(data, start[~disguised], end[~disguised], text[~disguised])
+        closed = self._hashes(*closed_up(data, start, end, text))
+        own = np.concatenate([own[0], closed[0]]), np.concatenate([own[1], closed[1]])
         if not restored:
             return own
         joined = np.frombuffer(" ".join(w for _, w in restored).encode(), np.uint8)

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.toxicity import character_model, restore, scored, train
+from ledgerlens.llm.toxicity import character_model, closed_up, restore, scored, train
+from ledgerlens.llm.wordarrays import find_words, text_bytes
 
 CLEAN = ["ander", "thion", "werent", "ofil", "the", "and", "ines", "orly", "stone", "water", "morning"]
 INSULTS = ["grumblefink", "snotwort"]  # invented insults, made up for these tests
@@ -26,11 +28,23 @@ def test_disguises_are_undone(docs):
         assert restore(disguised, model) == "grumblefink"
 
 
+def test_words_are_closed_up():
+    texts = ["a sno two rt, then letters", "good", "x"]
+    data, bounds = text_bytes(pa.array(texts))
+    words = find_words(data, bounds)
+    closed, start, end, text = closed_up(data, words.start, words.end, words.text_of)
+    got = [(int(t), closed[a:b].tobytes().decode()) for a, b, t in zip(start, end, text)]
+    assert got == [(0, "asnotwort,"), (0, "snotwort,"), (0, "twort,"), (0, "leters"), (1, "god")]
+
+
 def test_held_out_and_disguised_texts(spark, docs):
     model = train(docs, docs.where("id % 2 = 0"))
     got = scored(docs.where("id % 2 = 1"), model).collect()
     assert all((r.score >= 0.7) == (r.label == 1) for r in got)
-    cases = [("the water, s n o t w o r t and stone", True), ("a gr.umbl3fink!", True), ("the stone 12345 a@b.org", False), (None, False), ("", False)]
+    disguised = ["a s n o t w o r t", "snootwort", "snnotwwort", "sno two rt", "|s|n|o|t|w|o|r|t|", "$notwort", "sn0tw0rt", "SNOTWORT"]
+    cases = [(f"the water {word} and stone", True) for word in disguised]
+    cases += [("a b c d e f g of the and it is so", False), ("all the good moon letters 1 2 3 4 5", False)]
+    cases += [("the water, s n o t w o r t and stone", True), ("a gr.umbl3fink!", True), ("the stone 12345 a@b.org", False), (None, False), ("", False)]
     rows = spark.createDataFrame(cases, "text string, score boolean").withColumnRenamed("score", "want")
     assert all((r.score >= 0.7) == r.want for r in scored(rows, model).collect())
     assert scored(rows.limit(0), model).count() == 0
