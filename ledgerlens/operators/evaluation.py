@@ -12,6 +12,9 @@ bucket.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,20 +97,20 @@ def roc_auc(ev: DataFrame) -> DataFrame:
     return _auc_from_counts(_score_counts(ev, F.col("default_probability")))
 
 
-def roc_auc_binned(ev: DataFrame, bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from a fixed number of equal-width score bins.
+def roc_auc_binned(ev: DataFrame, bins: int = 1000) -> DataFrame:
+    """ROC AUC from scores cut into at most ``bins`` bins at approximate quantiles.
 
     Scores sharing a bin count as tied, so the result differs from the exact
-    AUC by at most half the share of (positive, negative) pairs sharing a
-    bin.  The scores reduce to at most ``bins`` rows in one map-side combined
-    aggregation, whatever the size of the evaluation set.
+    AUC by at most half the share of (positive, negative) pairs that share a
+    bin without being equal.  Cuts at the quantiles of each label keep that
+    share near 4 / ``bins``, however the scores crowd.
     """
-    p = F.col("default_probability")
-    lo = ev.agg(F.min(p)).scalar()
-    hi = ev.agg(F.max(p)).scalar()
-    width = (hi - lo) / F.lit(bins)
-    index = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((p - lo) / width), F.lit(bins - 1)))
-    return _auc_from_counts(_score_counts(ev, index.cast("long")))
+    p, label = F.col("default_probability"), F.col("loan_default")
+    steps = [2 * i / bins for i in range(1, bins // 2)]
+    quantiles = [F.percentile_approx(F.when(label == value, p), steps, 20 * bins) for value in (0, 1)]
+    cuts = {cut for row in ev.agg(*quantiles).first() for cut in row or []}
+    binned = Bucketizer(splits=[-math.inf, *sorted(cuts or {0.0}), math.inf], inputCol="default_probability", outputCol="_bin")
+    return _auc_from_counts(_score_counts(binned.transform(ev), F.col("_bin")))
 
 
 def roc_curve(ev: DataFrame) -> DataFrame:

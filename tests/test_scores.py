@@ -110,6 +110,15 @@ def test_binned_auc_within_stated_error(spark):
     assert (exact["positives"], exact["negatives"]) == (binned["positives"], binned["negatives"])
 
 
+def test_binned_auc_of_crowded_scores(spark):
+    """Nearly all made-up scores lie within a millionth of each other, and one lies far off."""
+    scores = [0.5 + (i * 37 % 4000) * 1e-10 for i in range(4000)] + [0.999, 0.5] * 3
+    ev = spark.createDataFrame([(p, int((i * 7) % 10 < 3 + 4 * (p > 0.5 + 2e-7))) for i, p in enumerate(scores)], "default_probability double, loan_default int")
+    exact, binned = evaluation.roc_auc(ev).first(), evaluation.roc_auc_binned(ev).first()
+    assert exact["roc_auc"] > 0.6 and abs(exact["roc_auc"] - binned["roc_auc"]) <= 0.005
+    assert evaluation.roc_auc_binned(ev.limit(0)).first()["roc_auc"] is None
+
+
 def trend_by_month(scores, labels):
     """Month by month over plain rows: the newest score of every customer made by then."""
     import pandas as pd
