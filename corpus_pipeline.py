@@ -56,7 +56,11 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def repeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents with no text left go."""
+    """Cut passages that an earlier document has; documents with no text left go.
+
+    So do null and empty texts.  Rows that repeat an id count as one document
+    and are not compared with each other.
+    """
     cut = repeated_passages(docs, PASSAGE_BYTES, whole_characters=True).where(F.trim("text") != "")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -64,13 +68,20 @@ def repeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, with every row of their id.
+
+    Null and empty texts hold none and stay, as do rows without an id.
+    """
     leaks = contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in training sequences."""
+    """Token ids of all documents, placed in training sequences.
+
+    A null or empty text gives only the closing id.  Repeated rows are packed
+    as often as they occur.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packed(token_pieces(docs, path, END_ID, WINDOW, cached_units=CACHED_UNITS), WINDOW)
 
