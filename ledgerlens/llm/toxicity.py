@@ -233,7 +233,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def scored(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """Add the probability that each whole text is toxic; null and empty texts have no evidence."""
+    """Add the probability that each whole text is toxic; null and empty texts have no evidence.
+
+    Repeated rows get the same score each.  An input column named like
+    ``score_col`` is replaced.  An empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
