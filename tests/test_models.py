@@ -166,3 +166,22 @@ def test_nearest_neighbours_match_brute_force(spark):
     for key in ids:
         others = sorted((float(np.linalg.norm(pts[key] - pts[o])), o) for o in ids if o != key)
         assert got[key] == [o for _, o in others[:5]], key
+
+
+def test_distances_keep_their_digits_between_near_points_and_over_many_blocks(spark):
+    rng = np.random.default_rng(7)
+    z = rng.normal(size=(60, 3)) + 1000.0
+    z[1], z[2] = z[0], z[0] + 1e-7
+    sums, other = np.zeros(3), np.zeros(57)
+    clustering._add_distances(z[:3], z[3:], sums, other)
+    full = np.sqrt(np.square(z[:, None] - z[None]).sum(axis=2))
+    assert sums == pytest.approx(full[:3, 3:].sum(axis=1), rel=1e-9)
+    assert other == pytest.approx(full[3:, :3].sum(axis=1), rel=1e-9)
+    near = np.zeros(1)
+    clustering._add_distances(z[:1], z[1:3], near)
+    assert near[0] == full[0, 1:3].sum() > 0
+    points = spark.createDataFrame(
+        [(str(i), i % 3, [float(v) for v in x]) for i, x in enumerate(z)], "customer_id string, cluster int, z array<double>"
+    )
+    one, many = (clustering.silhouette_exact(points, block_size=size).first() for size in (100, 7))
+    assert many["customers"] == 60 and many["silhouette"] == pytest.approx(one["silhouette"], rel=1e-9)
