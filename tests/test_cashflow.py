@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import cashflow, cashflow_sql
+from ledgerlens.workspace import PARTITION_SIZE
 from tests.support import assert_same, data_dir
 
 # Made-up edge-case ledger: A has a month without income and two identical
@@ -182,3 +183,22 @@ def test_csv_feed_validates_like_parquet(spark, tmp_path):
     assert sorted(map(tuple, ledger.current_ledger(again).collect())) == sorted(
         map(tuple, ledger.current_ledger(raw).collect())
     )
+
+
+def test_customer_totals_are_grouped_in_small_partitions(spark, monkeypatch):
+    seen = []
+
+    def stored(session, df):
+        seen.append(session.conf.get(PARTITION_SIZE))
+        return df
+
+    monkeypatch.setattr(jobs, "checkpointed", stored)
+    jobs.customer_totals(spark, data_dir("sf0.001"))
+    assert spark.conf.get(PARTITION_SIZE, None) is None
+    spark.conf.set(PARTITION_SIZE, "5m")
+    try:
+        jobs.customer_totals(spark, data_dir("sf0.001"))
+        assert spark.conf.get(PARTITION_SIZE) == "5m"
+    finally:
+        spark.conf.unset(PARTITION_SIZE)
+    assert seen == ["16m", "5m"]
