@@ -21,7 +21,7 @@ from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features,
 from ledgerlens.sources.ledger import classify_versions, latest_versions, to_current, to_rejects
 from ledgerlens.sources.schemas import LEDGER_ROWS
 from ledgerlens.streaming.store import CommitLog, fs_list_names, fs_read_text
-from ledgerlens.workspace import new_run_dir, shared_dir
+from ledgerlens.workspace import new_run_dir, shared_dir, small_partitions
 
 
 class LedgerTable:
@@ -78,14 +78,15 @@ class LedgerTable:
         return to_current(classify_versions(related)).join(customers, "customer_id", "left_semi")
 
     def maybe_compact(self) -> None:
-        """Compact once ``compact_every`` steps, and as many as the snapshot covers, came after it.
+        """Compact once ``compact_every`` commits, and as many as the snapshot covers, came after it.
 
         Snapshots so double in reach: a long table is rewritten a few times
-        only, and a read meets at most as many later steps as the snapshot holds.
+        only, and a read meets at most as many later commits as the snapshot
+        holds.  Batches merged together are one commit.
         """
-        steps, snapshot_steps = self.log.steps(), self.snapshots.steps()
-        covered = sum(s <= snapshot_steps[-1] for s in steps) if snapshot_steps else 0
-        if self.compact_every and len(steps) - covered >= max(self.compact_every, covered):
+        commits, snapshot_steps = self.log.commits(), self.snapshots.steps()
+        covered = sum(s <= snapshot_steps[-1] for s in commits) if snapshot_steps else 0
+        if self.compact_every and len(commits) - covered >= max(self.compact_every, covered):
             self.compact()
 
     def compact(self) -> None:
@@ -102,7 +103,7 @@ class LedgerTable:
         """Stored versions: of the given steps, or everything a read needs."""
         if steps is None:
             return self.versions_through(None)
-        return self._read(self.log.data_folders(sorted(set(steps) & set(self.log.steps()))))
+        return self._read(self.log.covering_folders(sorted(set(steps) & set(self.log.steps()))))
 
     def versions_through(self, step: int | None) -> DataFrame:
         """Enough versions to know every winner as of ``step`` (None: the last):
@@ -111,12 +112,12 @@ class LedgerTable:
         later = [
             s for s in self.log.steps() if (step is None or s <= step) and (not snapshots or s > snapshots[0])
         ]
-        return self._read(self.snapshots.data_folders(snapshots) + self.log.data_folders(later))
+        return self._read(self.snapshots.data_folders(snapshots) + self.log.covering_folders(later))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], LEDGER_ROWS)
-        return self.spark.read.schema(LEDGER_ROWS).parquet(*folders)
+        return self.spark.read.schema(LEDGER_ROWS).option("recursiveFileLookup", "true").parquet(*folders)
 
     def classified(self) -> DataFrame:
         return classify_versions(latest_versions(self.versions()))
@@ -133,42 +134,35 @@ def batch_ids(rows: DataFrame) -> list[int]:
     return sorted(r[0] for r in rows.select("batch_id").distinct().collect())
 
 
-def _by_batch(rows: DataFrame, folder: str) -> dict[int, str]:
-    """Write rows into one sub-folder for each load batch; returns the folders by batch.
-
-    Dealing rows out by ranges of batch and reference keeps the files of small
-    batches few and spreads a large batch over several tasks.
-    """
-    dealt = rows.repartitionByRange("batch_id", "txn_ref").withColumn("batch", F.col("batch_id"))
-    dealt.write.partitionBy("batch").parquet(folder)
-    names = [n for n in fs_list_names(rows.sparkSession, folder) if n.startswith("batch=")]
-    return {int(n.removeprefix("batch=")): f"{folder}/{n}" for n in names}
-
-
 def merge_batches(table: LedgerTable, rows: DataFrame, batches: list[int] | None = None) -> list[int]:
-    """Merge load batches (default: all) one at a time in ascending order; returns those newly merged.
-
-    The feed is written once, split by batch, as each batch's latest versions;
-    its invalid versions go to the quarantine, split likewise.  Merging a batch
-    then only commits its folders, so the number of Spark jobs does not grow
-    with the number of batches.  A run that stops leaves whole batches merged,
-    and the next one goes on with the others.
+    """Merge load batches (default: all) in ascending order; returns those newly merged.
+
+    The feed is written once, in a folder for each batch, as the batch's latest
+    versions; its invalid versions go to the quarantine, split likewise.  One
+    marker then commits all these batches, so neither Spark jobs nor file
+    operations of the driver grow with their number.  The table can still be
+    read as of any batch.  A run that stops before the marker is written leaves
+    the table as it was, and the next one merges the same batches.
     """
     merged = set(table.steps())
     new = [b for b in (batch_ids(rows) if batches is None else sorted(batches)) if b not in merged]
     if not new:
         return []
-    columns = LEDGER_ROWS.fieldNames()
-    versions = latest_versions(rows.where(F.col("batch_id").isin(new)), columns, keys=("batch_id", "txn_ref"))
+    if merged or batches is not None:
+        wanted = table.spark.createDataFrame([(b,) for b in new], "batch_id long")
+        rows = rows.join(F.broadcast(wanted), "batch_id", "left_semi")
+    versions = latest_versions(rows, LEDGER_ROWS.fieldNames(), keys=("batch_id", "txn_ref"))
     staged = f"{table.folder}/staged/{uuid.uuid4().hex}"
-    version_folders = _by_batch(versions, f"{staged}/versions")
-    written = table.spark.read.schema(LEDGER_ROWS).parquet(*version_folders.values())
-    invalid = classify_versions(written).where(F.col("reason").isNotNull())
-    reject_folders = _by_batch(to_rejects(invalid, "batch_id"), f"{staged}/quarantine")
-    for batch in new:
-        if batch in reject_folders:
-            table.quarantine_log.adopt(batch, reject_folders[batch])
-        table.log.adopt(batch, version_folders[batch])
+    # ranges of batch and reference keep the files of small batches few and spread a large batch over several tasks
+    dealt = versions.repartitionByRange("batch_id", "txn_ref").withColumn("batch", F.col("batch_id"))
+    dealt.write.partitionBy("batch").parquet(f"{staged}/versions")
+    invalid = classify_versions(table._read([f"{staged}/versions"])).where(F.col("reason").isNotNull())
+    to_rejects(invalid, "batch_id").withColumn("batch", F.col("batch_id")).write.partitionBy("batch").parquet(f"{staged}/quarantine")
+    names = fs_list_names(table.spark, f"{staged}/quarantine")
+    known = set(table.quarantine_log.steps())  # of a run that stopped between the two markers
+    rejected = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+    table.quarantine_log.adopt_all([b for b in rejected if b not in known], f"{staged}/quarantine")
+    table.log.adopt_all(new, f"{staged}/versions")
     table.maybe_compact()
     return new
 
@@ -229,7 +223,8 @@ def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFra
     previous = features.latest()
     shared_dir(spark)
     if previous is None:
-        totals = customer_totals(table.current()).checkpoint(eager=True)
+        with small_partitions(spark):
+            totals = customer_totals(table.current()).checkpoint(eager=True)
         as_of = totals.agg(F.max("last_any")).first()[0]
         return features.write(last, customer_features_of(totals, borrowers), {"step": last, "as_of": str(as_of)})
     old, meta = previous
@@ -247,4 +242,5 @@ def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFra
     # labels and attributes change without a transaction, so every row takes them afresh
     kept = kept.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left")
     refreshed = kept.select(*recomputed.columns).unionByName(recomputed)
-    return features.write(last, refreshed, {"step": last, "as_of": str(as_of)})
+    with small_partitions(spark):
+        return features.write(last, refreshed, {"step": last, "as_of": str(as_of)})

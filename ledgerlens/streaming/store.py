@@ -16,6 +16,7 @@ works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -68,25 +69,58 @@ def fs_list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class CommitLog:
-    """A folder of steps; each committed step names the folder holding its rows."""
+    """A folder of steps; each committed step names the folder holding its rows.
+
+    Many steps can be committed at once: one marker then names them all and a
+    folder with a sub-folder ``batch=<step>`` for each.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._opened: dict[str, dict] = {}  # markers never change once they are whole
 
     def _marker(self, step: int) -> str:
         return f"{self.folder}/_commits/{step:020d}"
 
+    def _single_steps(self) -> list[int]:
+        return [int(name) for name in fs_list_names(self.spark, f"{self.folder}/_commits") if name.isdigit()]
+
+    def _groups(self) -> list[dict]:
+        """Steps and folder of every marker that commits many steps."""
+        names = fs_list_names(self.spark, f"{self.folder}/_groups")
+        for name in names:
+            if name not in self._opened:
+                try:
+                    self._opened[name] = json.loads(fs_read_text(self.spark, f"{self.folder}/_groups/{name}"))
+                except ValueError:  # its writer stopped half-way, so it commits nothing
+                    continue
+        return [self._opened[name] for name in names if name in self._opened]
+
     def committed(self, step: int) -> bool:
-        return fs_exists(self.spark, self._marker(step))
+        return fs_exists(self.spark, self._marker(step)) or any(step in group["steps"] for group in self._groups())
 
     def steps(self) -> list[int]:
-        return [int(name) for name in fs_list_names(self.spark, f"{self.folder}/_commits") if name.isdigit()]
+        return sorted({*self._single_steps(), *(s for group in self._groups() for s in group["steps"])})
+
+    def commits(self) -> list[int]:
+        """The last step of every commit, in order."""
+        return sorted([*self._single_steps(), *(max(group["steps"]) for group in self._groups())])
 
     def data_folders(self, steps: list[int] | None = None) -> list[str]:
-        """Folders of the given committed steps, or of all; opens only their markers."""
+        """A folder for each of the given committed steps, or of all; opens only their markers."""
+        grouped = {s: f"{group['folder']}/batch={s}" for group in self._groups() for s in group["steps"]}
         steps = self.steps() if steps is None else steps
-        return [fs_read_text(self.spark, self._marker(s)).strip() for s in steps]
+        return [grouped[s] if s in grouped else fs_read_text(self.spark, self._marker(s)).strip() for s in steps]
+
+    def covering_folders(self, steps: list[int]) -> list[str]:
+        """As few folders as hold exactly the given steps, to be read with their sub-folders."""
+        left, folders = set(steps), []
+        for group in self._groups():
+            if left.issuperset(group["steps"]):
+                folders.append(group["folder"])
+                left.difference_update(group["steps"])
+        return folders + self.data_folders(sorted(left))
 
     def commit(self, step: int, rows: DataFrame, note: str = "") -> bool:
         """Write ``rows`` for ``step`` and commit it; False if already committed."""
@@ -110,6 +144,12 @@ class CommitLog:
         fs_write_text(self.spark, self._marker(step), folder)
         return True
 
+    def adopt_all(self, steps: list[int], folder: str) -> None:
+        """Commit many new steps at once; ``folder`` holds ``batch=<step>`` for each of them and nothing else."""
+        if steps:
+            text = json.dumps({"folder": folder, "steps": steps})
+            fs_write_text(self.spark, f"{self.folder}/_groups/{uuid.uuid4().hex}", text)
+
     def read(self, schema) -> DataFrame:
         folders = self.data_folders()
         if not folders:

@@ -12,6 +12,7 @@ from ledgerlens.plans import merge
 from ledgerlens.sources import export, ledger, tables
 from ledgerlens.streaming import ledger as stream_ledger_mod
 from ledgerlens.streaming import scores as stream_scores
+from ledgerlens.streaming import store
 from tests.support import data_dir
 
 
@@ -264,3 +265,23 @@ def test_a_small_batch_changes_only_what_it_touches(spark):
     assert signed(0, 2) == [("1", "A", 10, -1), ("1", "A", 12, 1), ("3", "B", 7, -1), ("3", "D", 8, 1), ("4", "C", 1, 1)]
     own = table.current_of(spark.createDataFrame([("A",), ("B",)], "customer_id string"))
     assert sorted((r.txn_ref, int(r.transaction_amount)) for r in own.collect()) == [("1", 12), ("2", 5)]
+
+
+def test_many_batches_are_committed_by_one_marker(spark, raw):
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-merge-"))
+    merged = merge.merge_batches(table, raw)
+    assert len(merged) > 100 and table.steps() == merged
+    assert table.log.commits() == merged[-1:] and len(table.log.covering_folders(merged)) == 1
+    half = merged[len(merged) // 2]
+    versions = table.versions_through(half)
+    assert versions.agg(F.max("batch_id")).first()[0] == half
+    assert _rows(table.current()) == _rows(ledger.current_ledger(raw))
+
+
+def test_a_marker_that_was_not_finished_commits_nothing(spark, batched):
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-merge-"))
+    # made up for the test: what a writer leaves that stops half-way
+    store.fs_write_text(spark, f"{table.log.folder}/_groups/stopped", '{"folder": "somewhere", "steps": [0, 1')
+    assert table.steps() == []
+    assert merge.merge_batches(table, batched) == merge.batch_ids(batched)
+    assert _rows(table.rejects()) == _rows(ledger.ledger_rejects(batched))
