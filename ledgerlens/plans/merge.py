@@ -10,18 +10,19 @@ transaction.  Repeating or restarting a step leaves the table unchanged.
 
 from __future__ import annotations
 
-import datetime
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, customer_features, customer_features_of, customer_totals
-from ledgerlens.sources.ledger import classify_versions, latest_versions, to_current, to_rejects
+from ledgerlens.operators.cashflow import ATTRIBUTE_COLUMNS, DAY_SUMS, added_days, customer_features_of, signed_days, totals_of_days
+from ledgerlens.sources.ledger import ANALYTIC_COLUMNS, classify_versions, latest_versions, to_current, to_rejects
 from ledgerlens.sources.schemas import LEDGER_ROWS
-from ledgerlens.streaming.store import CommitLog, fs_list_names, fs_read_text
-from ledgerlens.workspace import new_run_dir, shared_dir, small_partitions
+from ledgerlens.streaming.store import CommitLog, Compacted, fs_list_names, fs_read_text
+from ledgerlens.workspace import new_run_dir, small_partitions
+
+DAYS_SCHEMA = "customer_id string, transaction_date date, " + ", ".join(f"{c} {kind}" for c, kind in DAY_SUMS.items())
 
 
 class LedgerTable:
@@ -58,17 +59,18 @@ class LedgerTable:
         versions and compared; the rest of the table is scanned, not shuffled,
         as long as the touched references fit a broadcast.
         """
-        new = latest_versions(self.versions([s for s in self.steps() if (after is None or s > after) and s <= upto]))
+        steps = [s for s in self.steps() if (after is None or s > after) and s <= upto]
+        new = latest_versions(self.versions(steps), ANALYTIC_COLUMNS)
         if after is None:
             return to_current(classify_versions(new)).withColumn("sign", F.lit(1))
         touched = self.versions_through(after).join(new.select("txn_ref"), "txn_ref", "left_semi")
-        old = latest_versions(touched)
-        older = old.select("txn_ref", F.col("loaded_at").alias("_before"))
-        new = new.join(older, "txn_ref", "left").where(F.col("_before").isNull() | (F.col("loaded_at") > F.col("_before")))
-        replaced = old.join(new.select("txn_ref"), "txn_ref", "left_semi")
-        signed = [(new.drop("_before"), 1), (replaced, -1)]
-        added, taken = (to_current(classify_versions(part)).withColumn("sign", F.lit(sign)) for part, sign in signed)
-        return added.unionByName(taken)
+        old = latest_versions(touched, ANALYTIC_COLUMNS)
+        whole = F.struct(*ANALYTIC_COLUMNS)
+        both = new.select("txn_ref", whole.alias("new")).join(old.select("txn_ref", whole.alias("old")), "txn_ref", "left")
+        both = both.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+        signed = [F.struct(f"{side}.*", F.lit(sign).alias("sign")) for side, sign in (("new", 1), ("old", -1))]
+        versions = both.select(F.inline(F.array(*signed))).where(F.col("txn_ref").isNotNull())
+        return to_current(classify_versions(versions), "sign")
 
     def current_of(self, customers: DataFrame) -> DataFrame:
         """The current ledger of some customers, without versioning anyone else's transactions."""
@@ -177,11 +179,16 @@ def ledger_merge_batches(spark: SparkSession, rows: DataFrame, folder: str | Non
 
 
 class FeatureTable:
-    """Successive versions of the features table with the step and date they cover."""
+    """Successive versions of the features table with the step and date they cover.
+
+    Beside them lie the sums of every customer's days, kept as signed changes
+    that add up, so that a refresh need not look up transactions again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.log = CommitLog(spark, folder)
+        self.days = Compacted(spark, f"{folder.rstrip('/')}/_days", DAYS_SCHEMA)
 
     def latest(self) -> tuple[DataFrame, dict] | None:
         folders = self.log.data_folders(self.log.steps()[-1:])
@@ -190,57 +197,54 @@ class FeatureTable:
         meta = json.loads(fs_read_text(self.spark, f"{folders[-1]}._note"))
         return self.spark.read.parquet(folders[-1]), meta
 
+    def changed_since(self, step: int) -> DataFrame:
+        """Customers whose days changed after ``step``."""
+        folders = self.days.log.data_folders([s for s in self.days.log.steps() if s > step])
+        return self.spark.read.schema(DAYS_SCHEMA).parquet(*folders).select("customer_id").distinct()
+
     def write(self, step: int, features: DataFrame, meta: dict) -> DataFrame:
         self.log.commit(step, features, json.dumps(meta))
         return self.latest()[0]
 
 
-def _latest_date(table: LedgerTable, changes: DataFrame, before: str) -> datetime.date | None:
-    """The ledger's latest transaction date, from the one before and what changed.
-
-    Only if a transaction of that very day was taken back is the ledger read.
-    """
-    sign, day = F.col("sign"), F.col("transaction_date")
-    before = None if before == "None" else datetime.date.fromisoformat(before)
-    added, taken = changes.agg(F.max(F.when(sign > 0, day)), F.max(F.when(sign < 0, day))).first()
-    if taken is not None and taken == before and (added is None or added < before):
-        return table.current().agg(F.max("transaction_date")).first()[0]
-    return max((d for d in (before, added) if d is not None), default=None)
-
-
 def refresh_features(spark: SparkSession, table: LedgerTable, borrowers: DataFrame, features: FeatureTable) -> DataFrame:
     """Bring the features table up to the ledger table's last step.
 
-    Only customers with changes since then (including the earlier owner of an
-    amended reference) are recomputed, from their own transactions; everyone
-    else keeps their row with recency moved by the shift of the ledger's latest
-    date.  The result equals a full rebuild on the current ledger.
+    What the steps since then changed is added to the stored days of customers.
+    Only customers with changes (including the earlier owner of an amended
+    reference) are recomputed, from their days; everyone else keeps their row
+    with recency moved by the shift of the ledger's latest date.  The result
+    equals a full rebuild on the current ledger.
     """
     steps = table.steps()
     if not steps:
         raise ValueError("the ledger table has no merged batches")
     last = steps[-1]
     previous = features.latest()
-    shared_dir(spark)
-    if previous is None:
-        with small_partitions(spark):
-            totals = customer_totals(table.current()).checkpoint(eager=True)
-        as_of = totals.agg(F.max("last_any")).first()[0]
-        return features.write(last, customer_features_of(totals, borrowers), {"step": last, "as_of": str(as_of)})
-    old, meta = previous
     attributes = borrowers.select("customer_id", *ATTRIBUTE_COLUMNS)
-    if meta["step"] == last:
+    if previous is not None and previous[1]["step"] == last:
+        old = previous[0]
         return old.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left").select(*old.columns)
-    changes = table.changes(meta["step"], last).select("customer_id", "transaction_date", "sign").checkpoint(eager=True)
-    as_of = _latest_date(table, changes, meta["as_of"])
-    touched = changes.select("customer_id").distinct()
-    recomputed = customer_features(table.current_of(touched), borrowers, F.lit(as_of))
-    shift = F.datediff(F.lit(as_of), F.to_date(F.lit(meta["as_of"])))
-    kept = old.join(touched, "customer_id", "left_anti").withColumn(
-        "recency", F.when(F.col("frequency") > 0, F.col("recency") + shift).otherwise(F.col("recency")).cast("int")
-    )
-    # labels and attributes change without a transaction, so every row takes them afresh
-    kept = kept.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left")
-    refreshed = kept.select(*recomputed.columns).unionByName(recomputed)
     with small_partitions(spark):
-        return features.write(last, refreshed, {"step": last, "as_of": str(as_of)})
+        known = features.days.log.steps()
+        if not known or known[-1] < last:
+            features.days.log.commit(last, signed_days(table.changes(known[-1] if known else None, last)))
+            features.days.compact(added_days)
+        days = features.days.rows()
+        by_day = days.groupBy("transaction_date").agg(F.sum(F.col("inc_n") + F.col("exp_n")).alias("n"))
+        as_of = by_day.where("n > 0").agg(F.max("transaction_date")).first()[0]
+        today = F.lit(as_of).cast("date")
+        meta = {"step": last, "as_of": str(as_of)}
+        if previous is None or previous[1]["step"] not in known:
+            return features.write(last, customer_features_of(totals_of_days(added_days(days)), borrowers, today), meta)
+        old, before = previous
+        touched = features.changed_since(before["step"])
+        own = days.join(touched, "customer_id", "left_semi")
+        recomputed = customer_features_of(totals_of_days(added_days(own)), borrowers, today)
+        shift = F.datediff(today, F.lit(before["as_of"]).try_cast("date"))
+        kept = old.join(touched, "customer_id", "left_anti").withColumn(
+            "recency", F.when(F.col("frequency") > 0, F.col("recency") + shift).otherwise(F.col("recency")).cast("int")
+        )
+        # labels and attributes change without a transaction, so every row takes them afresh
+        kept = kept.drop(*ATTRIBUTE_COLUMNS).join(attributes, "customer_id", "left")
+        return features.write(last, kept.select(*recomputed.columns).unionByName(recomputed), meta)

@@ -285,3 +285,20 @@ def test_a_marker_that_was_not_finished_commits_nothing(spark, batched):
     assert table.steps() == []
     assert merge.merge_batches(table, batched) == merge.batch_ids(batched)
     assert _rows(table.rejects()) == _rows(ledger.ledger_rejects(batched))
+
+
+def test_a_refresh_takes_changes_from_stored_days_not_from_transactions(spark, batched, monkeypatch):
+    borrowers = tables.borrowers(spark, data_dir("odd"))
+    table = merge.LedgerTable(spark, tempfile.mkdtemp(prefix="ledgerlens-t-"))
+    features = merge.FeatureTable(spark, tempfile.mkdtemp(prefix="ledgerlens-f-"))
+    batches = merge.batch_ids(batched)
+    merge.merge_batches(table, batched, batches[: len(batches) // 2])
+    merge.refresh_features(spark, table, borrowers, features)
+    merge.merge_batches(table, batched)
+    rebuilt = cashflow.customer_features(table.current(), borrowers)
+    for lookup in ("current", "current_of"):
+        monkeypatch.setattr(table, lookup, lambda *_: pytest.fail("transactions were looked up again"))
+    refreshed = merge.refresh_features(spark, table, borrowers, features)
+    assert _rows(refreshed.select("customer_id", "recency", "frequency", "monetary")) == _rows(
+        rebuilt.select("customer_id", "recency", "frequency", "monetary")
+    )

@@ -129,3 +129,10 @@ def test_features_aggregate_partially_before_shuffling(spark, small_root):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan and "BatchEvalPython" not in plan
+
+
+def test_only_whole_calendar_dates_are_parsed(spark):
+    good = ["2024-02-29", "0000-01-01", "9999-12-31"]
+    bad = ["2023-02-29", "2023-2-01", "2023-01-01\n", " 2023-01-01", "2023-01-1 ", "+023-01-01", "2023/01/01", "12023-01-1", "", None]
+    days = spark.createDataFrame([(d,) for d in good + bad], "raw string").select("raw", ledger.parsed_date(F.col("raw")).cast("string").alias("day"))
+    assert {r.raw: r.day for r in days.collect()} == {d: d for d in good} | dict.fromkeys(bad)
