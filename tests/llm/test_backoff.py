@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from collections import Counter
 
@@ -38,3 +39,42 @@ def test_words_whose_hashes_agree_in_32_bits_are_counted_apart(spark):
     docs = spark.createDataFrame([(1, "the w26419"), (2, "the w224579")], "doc_id long, text string")
     got = {r.doc_id: r.log_probability for r in backoff.backoff_scores(docs).collect()}
     assert got == {k: pytest.approx(math.log(0.4 / 4)) for k in (1, 2)}
+
+
+def test_common_pairs_and_rare_words_are_counted_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "SAMPLED", 1.0)
+    monkeypatch.setattr(backoff, "BYTES_PER_PART", 100)
+    monkeypatch.setattr(backoff, "COMMON_WORDS", 4)  # only "a" and "b" are looked up at once
+    rows = [(i, "a B") for i in range(40)] + [(40, "a b c d"), (41, "c d e"), (None, "a b"), (None, "e e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.log_probability for r in backoff.backoff_scores(docs).collect()}
+    total = 4 + 3 + 2 * 40 + 4
+    ab, cd = math.log(42 / 42), math.log(2 / 2)
+    assert got == {i: pytest.approx(ab) for i in range(40)} | {
+        40: pytest.approx(ab + math.log(0.4 * 2 / total) + cd),
+        41: pytest.approx(cd + math.log(0.4 * 3 / total)),
+    }
+
+
+def test_no_step_shuffles_more_than_twice_the_text(spark, monkeypatch):
+    """Shuffle files are dropped after each step, so the largest step decides how much disk is needed."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [f.getPath() for f in disk.localDirs()]
+
+    def shuffled():
+        files = [os.path.join(d, f) for top in folders for d, _, names in os.walk(top) for f in names]
+        return {f: os.path.getsize(f) for f in files if f.endswith(".data")}
+
+    def step(df, name):
+        before = shuffled()
+        out = df.localCheckpoint()
+        steps[name] = max(steps.get(name, 0), sum(n for f, n in shuffled().items() if f not in before))
+        return out
+
+    steps = {}
+    monkeypatch.setattr(backoff, "kept", step)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(300)) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").localCheckpoint()
+    step(backoff.backoff_scores(docs), "scores")
+    assert max(steps.values()) < 2 * sum(map(len, texts)), steps
