@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators import cashflow, cashflow_sql
-from ledgerlens.workspace import PARTITION_SIZE
+from ledgerlens.workspace import PARTITION_SIZE, SPLIT_SIZE, small_partitions
 from tests.support import assert_same, data_dir
 
 # Made-up edge-case ledger: A has a month without income and two identical
@@ -202,3 +202,11 @@ def test_customer_totals_are_grouped_in_small_partitions(spark, monkeypatch):
     finally:
         spark.conf.unset(PARTITION_SIZE)
     assert seen == ["16m", "5m"]
+
+
+def test_small_partitions_also_bound_what_a_task_reads_of_a_file(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(100).coalesce(1).write.parquet(path)
+    with small_partitions(spark, split="100b"):
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    assert spark.conf.get(SPLIT_SIZE, None) is None
